@@ -141,3 +141,27 @@ def parse_member_lines(raw: DataFrame, *, line_col: str = "line_no",
         member_id.alias("id"),
         F.get(fields, 1).alias("name"),
         age.alias("age")])
+
+
+def parse_member_lines_counted(raw: DataFrame, *, line_col: str = "line_no",
+                               value_col: str = "value",
+                               name: str = "member_lines") -> tuple[DataFrame, object]:
+    """:func:`parse_member_lines` plus a job-wide count of skipped lines.
+
+    Returns the parsed rows and an ``Observation`` whose ``get`` holds
+    ``lines`` and ``skipped`` once the rows have been consumed by an action.
+    The count rides along with that action; it needs no extra pass.
+    """
+    from pyspark.sql import Observation
+
+    fields = comma_fields(value_col)
+    member_id = strict_int(F.get(fields, 0))
+    age = strict_int(F.get(fields, 2))
+    ok = F.coalesce((F.size(fields) >= 3) & member_id.isNotNull() & age.isNotNull(), F.lit(False))
+    observation = Observation(name)
+    flagged = raw.withColumn("_ef_ok", ok).observe(
+        observation, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("_ef_ok")).alias("skipped"))
+    parsed = flagged.where(F.col("_ef_ok")).select(
+        F.col(line_col).alias("line_no"), member_id.alias("id"),
+        F.get(fields, 1).alias("name"), age.alias("age"))
+    return parsed, observation
