@@ -23,8 +23,16 @@ from eventflow.streaming.keyed import (
     running_count_stream,
     running_mean_stream,
 )
+from eventflow.operators.ingest import ingest_actions
+from eventflow.streaming.batch_state import StatefulBatches, run_batches
 from eventflow.streaming.replay import read_replay, stage_replay
 from eventflow.streaming.runner import read_output, run_to_files
+from eventflow.streaming.windows import (
+    arrival_windows,
+    event_time_windows,
+    last_n_arrival_windows,
+    lateness_windows,
+)
 
 REPLAY_SLICES = 8
 IP_CHANGE_WITHIN_US = 120 * 1_000_000
@@ -122,3 +130,47 @@ def member_csv_stream(spark: SparkSession, root: str) -> DataFrame:
     feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], arrival_time="line_no")
     parsed, _ = parse_member_lines_counted(feed, name="member_csv_skipped", streaming=True)
     return run_stream(spark, parsed, "member-csv")
+
+
+def run_stateful(spark: SparkSession, feed: DataFrame, job: StatefulBatches, label: str) -> StatefulBatches:
+    """Run a micro-batch job over ``feed`` to its end, then close what is open."""
+    run_batches(feed, job, fresh_path(spark, f"{label}-checkpoint"))
+    return job
+
+
+def word_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts per 5 s event-time window, each appended once when it closes."""
+    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
+    job = event_time_windows(spark, fresh_path(spark, "word-window"), key="word", event_ms="create_time",
+                             size_ms=5_000, delay_ms=5_000)
+    return run_stateful(spark, feed, job, "word-window").read("windows")
+
+
+def word_lateness_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Window firings and late rows under 5 s delay and 2 s allowed lateness."""
+    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
+    job = lateness_windows(spark, fresh_path(spark, "word-lateness"), key="word", event_ms="create_time",
+                           size_ms=5_000, delay_ms=5_000, allowed_ms=2_000)
+    run_stateful(spark, feed, job, "word-lateness")
+    return job.read("firings"), job.read("late")
+
+
+def word_lateness_stream(spark: SparkSession, root: str) -> DataFrame:
+    return word_lateness_stream_outputs(spark, root)[0]
+
+
+def sliding_window_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts in 2 s arrival-time windows sliding by 1 s."""
+    feed = replay_feed(spark, root, "word_events", ["word", "recv_time"])
+    job = arrival_windows(spark, fresh_path(spark, "word-sliding"), key="word", arrival="recv_time",
+                          size="2 seconds", slide="1 second", count_name="n")
+    return run_stateful(spark, feed, job, "word-sliding").read("windows")
+
+
+def action_window_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Last three actions per user and 3 s arrival window, each emitted once."""
+    use_utc(spark)
+    feed = replay_feed(spark, root, "action_log", ["seq", "value", "recv_time"])
+    job = last_n_arrival_windows(spark, fresh_path(spark, "action-window"), parse=ingest_actions,
+                                 key="user_id", size="3 seconds", n=3)
+    return run_stateful(spark, feed, job, "action-window").read("windows")

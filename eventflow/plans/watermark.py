@@ -34,12 +34,14 @@ LATE = "late"
 def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
                           arrival: tuple[str, str] = ("recv_time", "seq"),
                           bucket_seconds: float = DEFAULT_ARRIVAL_BUCKET_SECONDS,
-                          name: str = "watermark") -> DataFrame:
+                          name: str = "watermark", carried_max: int | None = None) -> DataFrame:
     """Add ``name``: greatest ``event_ms`` over earlier arrivals minus ``delay_ms``.
 
-    Null before the first row.  ``arrival`` names the arrival time column and
-    its tie-breaker; rows equal in both are copies and see each other in some
-    order, which cannot change any result because copies carry equal times.
+    Null before the first row.  ``carried_max`` is the greatest event time of
+    arrivals before ``df`` (earlier micro-batches of a stream), if any.
+    ``arrival`` names the arrival time column and its tie-breaker; rows equal
+    in both are copies and see each other in some order, which cannot change
+    any result because copies carry equal times.
     """
     time_col, tie_col = arrival
     out = ordered_prefix(
@@ -47,7 +49,10 @@ def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
         bucket=time_bucket(time_col, bucket_seconds),
         prefixes=[Prefix("_ef_max_before", "max", event_ms)],
         include_current=False)
-    return out.withColumn(name, F.col("_ef_max_before") - F.lit(delay_ms)).drop("_ef_max_before")
+    seen = F.col("_ef_max_before")
+    if carried_max is not None:
+        seen = F.greatest(seen, F.lit(carried_max))
+    return out.withColumn(name, seen - F.lit(delay_ms)).drop("_ef_max_before")
 
 
 def window_start_ms(event_ms: Column, size_ms: int) -> Column:
