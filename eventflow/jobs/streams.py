@@ -12,13 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventflow.functions.parse import strict_int, strict_utc_timestamp
 from eventflow.operators.ingest import ingest_word_events, parse_member_lines_counted
 from eventflow.session import fresh_path, use_utc
 from eventflow.sources.tables import read_table
+from eventflow.operators.text import tokens
+from eventflow.plans.prefix import number_bucket, time_bucket
+from eventflow.sinks.files import tuple_text, write_text
+from eventflow.sinks.key_value import key_value_table, read_store
 from eventflow.streaming.keyed import (
     adjacent_change_stream,
+    carried_running_count,
     retained_change_stream,
     running_count_stream,
     running_mean_stream,
@@ -27,6 +33,7 @@ from eventflow.operators.ingest import ingest_actions
 from eventflow.streaming.batch_state import StatefulBatches, run_batches
 from eventflow.streaming.replay import read_replay, stage_replay
 from eventflow.streaming.runner import read_output, run_to_files
+from eventflow.streaming.patterns import overheat_alarms, payment_timeouts
 from eventflow.streaming.windows import (
     arrival_windows,
     event_time_windows,
@@ -102,8 +109,14 @@ def word_event_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_running_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per arriving word event, its word's running count (totals carried as a table)."""
     feed = replay_feed(spark, root, "word_events", ["seq", "word", "recv_time"])
-    return run_stream(spark, word_running_counts(feed), "word-running-count")
+    schema = StructType([StructField("seq", LongType()), StructField("word", StringType()),
+                         StructField("n", LongType())])
+    job = carried_running_count(spark, fresh_path(spark, "word-running-count"), key="word",
+                                order=["recv_time", "seq"], out_schema=schema,
+                                bucket=time_bucket("recv_time", 60.0))
+    return run_stateful(spark, feed, job, "word-running-count").read("rows")
 
 
 def sensor_running_avg_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -174,3 +187,70 @@ def action_window_stream(spark: SparkSession, root: str) -> DataFrame:
     job = last_n_arrival_windows(spark, fresh_path(spark, "action-window"), parse=ingest_actions,
                                  key="user_id", size="3 seconds", n=3)
     return run_stateful(spark, feed, job, "action-window").read("windows")
+
+
+def order_timeout_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Timeouts (returned rows) and matched payments (second output)."""
+    feed = replay_feed(spark, root, "order_events",
+                       ["seq", "order_id", "status", "order_create_time", "price", "recv_time"])
+    job = payment_timeouts(spark, fresh_path(spark, "order-timeout"), delay_ms=5_000, within_ms=15 * 60_000)
+    run_stateful(spark, feed, job, "order-timeout")
+    return job.read("timeouts"), job.read("matches")
+
+
+def order_timeout_stream(spark: SparkSession, root: str) -> DataFrame:
+    return order_timeout_stream_outputs(spark, root)[0]
+
+
+def sensor_alarm_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Overheating alarms and the count of late readings dropped per batch."""
+    feed = replay_feed(spark, root, "sensor_readings",
+                       ["seq", "sensor_mac", "device_mac", "temperature", "date", "recv_time"])
+    job = overheat_alarms(spark, fresh_path(spark, "sensor-alarm"), hot_degrees=40, within_ms=5 * 60_000)
+    run_stateful(spark, feed, job, "sensor-alarm")
+    return job.read("alarms"), job.read("dropped")
+
+
+def sensor_alarm_stream(spark: SparkSession, root: str) -> DataFrame:
+    return sensor_alarm_stream_outputs(spark, root)[0]
+
+
+def file_word_count_stream_job(spark: SparkSession, root: str, text_out: str | None = None) -> DataFrame:
+    """Running count per token occurrence of the lines read as a finite stream.
+
+    With ``text_out``, the results are also written as ``(word,n)`` lines by
+    four parallel writers.
+    """
+    feed = replay_feed(spark, root, "text_lines", ["line_id", "value"], arrival_time="line_id")
+    occurrences = tokens(feed, keep=["line_id"], token_name="word")
+    schema = StructType([StructField("line_id", LongType()), StructField("pos", IntegerType()),
+                         StructField("word", StringType()), StructField("n", LongType())])
+    job = carried_running_count(spark, fresh_path(spark, "file-word-count"), key="word",
+                                order=["line_id", "pos"], out_schema=schema,
+                                bucket=number_bucket("line_id", 4096))
+    rows = run_stateful(spark, occurrences, job, "file-word-count").read("rows")
+    if text_out:
+        write_text(rows, text_out, tuple_text("word", "n"), partitions=4)
+    return rows
+
+
+def file_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    return file_word_count_stream_job(spark, root)
+
+
+def sensor_latest_kv_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The key-value store after upserting each batch's latest temperature per sensor."""
+    feed = replay_feed(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"])
+    job = key_value_table(spark, fresh_path(spark, "sensor-kv"), key="sensor_mac", value="temperature",
+                          order=["recv_time", "seq"])
+    run_stateful(spark, feed, job, "sensor-kv")
+    return read_store(job)
+
+
+def collection_source(spark: SparkSession, root: str) -> DataFrame:
+    """The member lines, as a literal list would be, read back as a finite stream in list order."""
+    feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], arrival_time="line_no")
+    return run_stream(spark, feed.select("value"), "collection")
+
+
+COLLECTION_SOURCE_SQL = "SELECT value FROM member_lines"

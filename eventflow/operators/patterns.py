@@ -21,15 +21,16 @@ from eventflow.plans.prefix import Prefix, ordered_prefix
 
 
 def earlier_within(rows: DataFrame, *, key: str, time_ms: str, order: list[str],
-                   within_ms: int, carried: list[str]) -> DataFrame:
+                   within_ms: int, carried: list[str], ends: DataFrame | None = None) -> DataFrame:
     """Pairs (``c``, row): ``c`` earlier than the row, ``time - c.time < within``.
 
     ``order`` (starting with ``time_ms``) must be a strict total order within
     a key.  The output keeps the row's columns and adds struct ``c`` holding
-    the earlier row's ``order`` and ``carried`` columns.
+    the earlier row's ``order`` and ``carried`` columns.  ``ends`` restricts
+    the rows that end a pair (default: all of ``rows``).
     """
     bucket = F.floor(F.col(time_ms) / F.lit(within_ms))
-    home = rows.withColumn("_ef_b", bucket)
+    home = (rows if ends is None else ends).withColumn("_ef_b", bucket)
     cand_fields = list(dict.fromkeys(order + carried))
     cands = rows.select(
         F.col(key).alias("_ef_ck"),

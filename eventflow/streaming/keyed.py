@@ -1,5 +1,11 @@
 """Per-key running state on streams: one output row per input row.
 
+Two plans are offered.  :func:`carried_running_count` keeps per-key totals
+as a table between micro-batches and computes everything inside a batch
+with JVM-side window plans; it suits keys with many distinct values (words,
+tokens).  The ``applyInPandasWithState`` operators below suit logic over a
+few fields per key (latest retained row, previous row, running mean).
+
 Spark's native streaming aggregates emit one row per key and micro-batch;
 these jobs need one row per event.  Each operator groups a micro-batch by key
 with ``applyInPandasWithState``: the key's rows arrive (possibly in several
@@ -21,7 +27,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DoubleType,
@@ -31,6 +38,9 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from eventflow.plans.prefix import Prefix, ordered_prefix
+from eventflow.streaming.batch_state import StatefulBatches
+
 _NO_TIMEOUT = "NoTimeout"
 
 # The state functions below run in Python workers.  Pickling this module by
@@ -172,3 +182,31 @@ def adjacent_change_stream(stream: DataFrame, *, key: str, value: str, arrival:
     return stream.select(*columns).groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", _NO_TIMEOUT)
 
+
+
+
+def carried_running_count(spark: SparkSession, root: str, *, key: str, order: list[str],
+                          out_schema: StructType, bucket: Column, name: str = "n") -> StatefulBatches:
+    """Micro-batch job: output ``rows`` (``out_schema``) with ``name``, the key's rows so far.
+
+    Inside a batch the running count is the bucketed prefix plan; the totals
+    of earlier batches are carried in state table ``totals`` and added by a
+    join, so hot keys never sit in one task and no Python runs per key.
+    ``out_schema`` lists the kept input columns followed by ``name``.
+    """
+    totals_schema = StructType([StructField(key, StringType()), StructField("total", LongType())])
+    keep = [f for f in out_schema.fieldNames() if f != name]
+
+    def step(batch, previous, _batch_id):
+        rows = batch.where(F.col(key).isNotNull())
+        counted = ordered_prefix(rows, keys=[key], order=[F.col(c) for c in order], bucket=bucket,
+                                 prefixes=[Prefix("_ef_in", "count")], include_current=True)
+        out = (counted.join(previous["totals"], key, "left")
+               .withColumn(name, F.col("_ef_in") + F.coalesce("total", F.lit(0))))
+        added = rows.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
+        totals = (previous["totals"].unionByName(added).groupBy(key)
+                  .agg(F.sum("total").cast("bigint").alias("total")))
+        return {"totals": totals}, {"rows": out.select(*keep, name)}
+
+    return StatefulBatches(spark, root, states={"totals": totals_schema},
+                           outputs={"rows": out_schema}, step=step)
