@@ -46,9 +46,10 @@ IP_CHANGE_WITHIN_US = 120 * 1_000_000
 
 
 def replay_feed(spark: SparkSession, root: str, table: str, columns: list[str], *,
-                arrival_time: str = "recv_time", slices: int = REPLAY_SLICES) -> DataFrame:
+                arrival_time: str = "recv_time", slices: int | None = None) -> DataFrame:
     """Stage ``table`` as arrival-ordered slices and open it as a stream."""
     use_utc(spark)
+    slices = slices or REPLAY_SLICES
     path = fresh_path(spark, f"replay-{table}")
     stage_replay(read_table(spark, root, table, columns), path, arrival_time=arrival_time, slices=slices)
     return read_replay(spark, path)
