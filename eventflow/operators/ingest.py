@@ -87,8 +87,12 @@ def ingest_order_events(raw: DataFrame) -> Split:
         "seq", "order_id", "status", t.alias("event_time"), "price", "recv_time"])
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+# The action fields, each kept as a variant so its JSON type can be checked.
+_ACTION_FIELDS = "struct<userID: variant, eventTime: variant, productID: variant, productPrice: variant>"
+
+
+def _variant_type(v: Column) -> Column:
+    return F.schema_of_variant(v)
 
 
 def ingest_actions(raw: DataFrame) -> Split:
@@ -99,28 +103,33 @@ def ingest_actions(raw: DataFrame) -> Split:
     Names match exactly (``userId`` is another field).  ``productID`` is kept
     when it is a string; ``productPrice`` is a JSON number or a number written
     as a JSON string, else null.
+
+    Every line is parsed once: all fields are derived in one projection
+    (where common subexpressions are shared) and the split into the two
+    outputs happens after a generator, which keeps the optimizer from
+    copying the parse into the filters.
     """
-    v = F.try_parse_json("value")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    user_is_text = _json_type(v, "$.userID") == "STRING"
-    time_is_text = _json_type(v, "$.eventTime") == "STRING"
-    event_time = strict_utc_timestamp(F.try_variant_get(v, "$.eventTime", "string"))
-    ok = is_object & user_is_text & time_is_text & event_time.isNotNull()
-
-    price_type = _json_type(v, "$.productPrice")
-    price = (F.when(price_type == "STRING",
-                    F.try_variant_get(v, "$.productPrice", "string").try_cast("double"))
-             .when(price_type.startswith("DECIMAL") | price_type.isin("BIGINT", "DOUBLE", "FLOAT"),
-                   F.try_variant_get(v, "$.productPrice", "double")))
-    product = F.when(_json_type(v, "$.productID") == "STRING",
-                     F.try_variant_get(v, "$.productID", "string"))
-    return _split(raw, F.coalesce(ok, F.lit(False)), [
-        "seq",
-        F.try_variant_get(v, "$.userID", "string").alias("user_id"),
+    fields = F.try_variant_get(F.try_parse_json("value"), "$", _ACTION_FIELDS)
+    user, when, item, cost = (fields[name] for name in ("userID", "eventTime", "productID", "productPrice"))
+    event_time = strict_utc_timestamp(F.try_variant_get(when, "$", "string"))
+    ok = F.coalesce(fields.isNotNull() & (_variant_type(user) == "STRING")
+                    & (_variant_type(when) == "STRING") & event_time.isNotNull(), F.lit(False))
+    cost_type = _variant_type(cost)
+    price = (F.when(cost_type == "STRING", F.try_variant_get(cost, "$", "string").try_cast("double"))
+             .when(cost_type.startswith("DECIMAL") | cost_type.isin("BIGINT", "DOUBLE", "FLOAT"),
+                   F.try_variant_get(cost, "$", "double")))
+    product = F.when(_variant_type(item) == "STRING", F.try_variant_get(item, "$", "string"))
+    typed = raw.select(
+        *raw.columns,
+        F.try_variant_get(user, "$", "string").alias("user_id"),
         event_time.alias("event_time"),
         product.alias("product_id"),
         price.alias("product_price"),
-        "recv_time"])
+        ok.alias("_ef_ok"))
+    fenced = typed.select(F.inline(F.array(F.struct(*typed.columns))))
+    valid = fenced.where(F.col("_ef_ok")).select(
+        "seq", "user_id", "event_time", "product_id", "product_price", "recv_time")
+    return Split(valid, fenced.where(~F.col("_ef_ok")).select(*raw.columns))
 
 
 def parse_member_lines(raw: DataFrame, *, line_col: str = "line_no",
