@@ -69,7 +69,7 @@ def key_value_table(spark: SparkSession, root: str, *, key: str, value: str,
                     order: list[str]) -> StatefulBatches:
     """A micro-batch job keeping table ``store`` (key, value) current."""
 
-    def step(batch, previous, batch_id):
+    def step(batch, previous, batch_id, hold):
         new = latest_pairs(batch, key=key, value=value, order=order).withColumn(
             "version", F.lit(batch_id).cast("bigint"))
         merged = (previous["store"].unionByName(new).groupBy("key")

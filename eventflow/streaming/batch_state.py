@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-Step = Callable[[DataFrame, dict[str, DataFrame], int], tuple[dict[str, DataFrame], dict[str, DataFrame]]]
+Hold = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame, dict[str, DataFrame], int, Hold],
+                tuple[dict[str, DataFrame], dict[str, DataFrame]]]
 Finish = Callable[[dict[str, DataFrame]], dict[str, DataFrame]]
 
 
@@ -74,16 +76,24 @@ class StatefulBatches:
 
     # -- driving ---------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        held: list[DataFrame] = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            """Keep ``df`` cached while this batch's outputs and state are written."""
+            held.append(df.persist())
+            return df
+
+        batch = hold(batch)
         try:
             previous = {name: self.load(name, batch_id - 1) for name in self.states}
-            new_states, outs = self.step(batch, previous, batch_id)
+            new_states, outs = self.step(batch, previous, batch_id, hold)
             self._write(outs, f"{batch_id:012d}")
             for name, df in new_states.items():
                 df.select(*self.states[name].fieldNames()).write.mode("overwrite").parquet(
                     self._state_path(name, batch_id))
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
 
     def _write(self, outs: dict[str, DataFrame], batch: str) -> None:
         for name, df in outs.items():

@@ -197,7 +197,7 @@ def carried_running_count(spark: SparkSession, root: str, *, key: str, order: li
     totals_schema = StructType([StructField(key, StringType()), StructField("total", LongType())])
     keep = [f for f in out_schema.fieldNames() if f != name]
 
-    def step(batch, previous, _batch_id):
+    def step(batch, previous, _batch_id, hold):
         rows = batch.where(F.col(key).isNotNull())
         counted = ordered_prefix(rows, keys=[key], order=[F.col(c) for c in order], bucket=bucket,
                                  prefixes=[Prefix("_ef_in", "count")], include_current=True)

@@ -79,7 +79,7 @@ def payment_timeouts(spark: SparkSession, root: str, *, delay_ms: int, within_ms
 
     in_time = F.col("pay.ms") < F.col("ms") + F.lit(within_ms)
 
-    def step(batch, previous, _batch_id):
+    def step(batch, previous, _batch_id, hold):
         timed = (batch.withColumn("event_time", strict_utc_timestamp("order_create_time"))
                  .where(F.col("event_time").isNotNull())
                  .withColumn("ms", F.unix_millis("event_time")))
@@ -89,12 +89,12 @@ def payment_timeouts(spark: SparkSession, root: str, *, delay_ms: int, within_ms
                 .where(F.col("status").isin(created, paid))
                 .select("order_id", "seq", "ms", "event_time", "price",
                         (F.col("status") == paid).alias("is_end")))
-        events = previous["events"].unionByName(kept)
+        events = hold(previous["events"].unionByName(kept))
         seen = _greater(seen, _scalar(timed, "ms"))
         if seen is None:
             return {"meta": _meta(spark, None), "events": events}, {}
         mark = seen - delay_ms
-        starts = pair(events)
+        starts = hold(pair(events))
         matched = F.col("pay").isNotNull() & in_time & (F.col("pay.ms") <= F.lit(mark))
         timed_out = (F.lit(mark) >= F.col("ms") + F.lit(within_ms)) & (F.col("pay").isNull() | ~in_time)
         undecided = starts.where(~matched & ~timed_out).select(*event.fieldNames())
@@ -134,13 +134,13 @@ def overheat_alarms(spark: SparkSession, root: str, *, hot_degrees: int, within_
             "sensor_mac", "device_mac", "temperature", F.col("first.seq").alias("first_seq"),
             F.col("second.seq").alias("second_seq"), F.col("seq").alias("third_seq"))
 
-    def step(batch, previous, batch_id):
+    def step(batch, previous, batch_id, hold):
         timed = (batch.withColumn("reading_time", strict_utc_timestamp("date"))
                  .where(F.col("reading_time").isNotNull())
                  .withColumn("ms", F.unix_millis("reading_time")))
         seen = _scalar(previous["meta"], "max_seen")
-        marked = with_watermark_before(timed, F.col("ms"), 0, carried_max=seen).withColumn(
-            "late", F.coalesce(F.col("ms") < F.col("watermark"), F.lit(False)))
+        marked = hold(with_watermark_before(timed, F.col("ms"), 0, carried_max=seen).withColumn(
+            "late", F.coalesce(F.col("ms") < F.col("watermark"), F.lit(False))))
         dropped = marked.agg(F.lit(batch_id).cast("bigint").alias("batch_id"),
                              F.count_if("late").alias("dropped"))
         hot = marked.where(~F.col("late") & (strict_int("temperature") >= hot_degrees))
@@ -150,7 +150,7 @@ def overheat_alarms(spark: SparkSession, root: str, *, hot_degrees: int, within_
         new = (hot.join(earlier_copies, ["sensor_mac", "seq", "ms"], "left")
                .withColumn("copy", F.row_number().over(copies) + F.coalesce("_copies", F.lit(0)))
                .withColumn("decided", F.lit(False)).select(*hot_schema.fieldNames()))
-        rows = previous["hot"].unionByName(new)
+        rows = hold(previous["hot"].unionByName(new))
         seen = _greater(seen, _scalar(timed, "ms"))
         outs = {"dropped": dropped}
         if seen is None:

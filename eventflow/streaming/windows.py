@@ -65,7 +65,7 @@ def event_time_windows(spark: SparkSession, root: str, *, key: str, event_ms: st
     out_schema = StructType([StructField(key, StringType()), StructField("window_start", TimestampType()),
                              StructField("window_end", TimestampType()), StructField("cnt", LongType())])
 
-    def step(batch, previous, _batch_id):
+    def step(batch, previous, _batch_id, hold):
         rows = batch.where(F.col(key).isNotNull() & F.col(event_ms).isNotNull())
         seen = _scalar_max(previous["meta"], "max_seen")
         classified = classify_lateness(rows, event_ms=event_ms, size_ms=size_ms, delay_ms=delay_ms,
@@ -73,8 +73,8 @@ def event_time_windows(spark: SparkSession, root: str, *, key: str, event_ms: st
         counts = (classified.where(F.col("class") != LATE)
                   .groupBy(key, F.col("window_start_ms").alias("ws"))
                   .agg(F.count(F.lit(1)).alias("cnt")))
-        merged = (previous["open"].unionByName(counts)
-                  .groupBy(key, "ws").agg(F.sum("cnt").cast("bigint").alias("cnt")))
+        merged = hold(previous["open"].unionByName(counts)
+                      .groupBy(key, "ws").agg(F.sum("cnt").cast("bigint").alias("cnt")))
         seen = _combine(seen, _scalar_max(rows, event_ms))
         if seen is None:
             return {"meta": _meta(spark, None), "open": merged}, {}
@@ -103,12 +103,12 @@ def lateness_windows(spark: SparkSession, root: str, *, key: str, event_ms: str,
                               StructField("watermark", LongType()), StructField("class", StringType())])
     group = [key, "ws"]
 
-    def step(batch, previous, _batch_id):
+    def step(batch, previous, _batch_id, hold):
         rows = batch.where(F.col(key).isNotNull() & F.col(event_ms).isNotNull())
         seen = _scalar_max(previous["meta"], "max_seen")
-        classified = classify_lateness(rows, event_ms=event_ms, size_ms=size_ms, delay_ms=delay_ms,
-                                       allowed_ms=allowed_ms, carried_max=seen).withColumn(
-            "ws", F.col("window_start_ms"))
+        classified = hold(classify_lateness(rows, event_ms=event_ms, size_ms=size_ms, delay_ms=delay_ms,
+                                            allowed_ms=allowed_ms, carried_max=seen).withColumn(
+            "ws", F.col("window_start_ms")))
         late = classified.where(F.col("class") == LATE).select(
             "seq", key, F.timestamp_millis("ws").alias("window_start"),
             F.col("watermark").cast("bigint").alias("watermark"), "class")
@@ -119,7 +119,7 @@ def lateness_windows(spark: SparkSession, root: str, *, key: str, event_ms: str,
         ok = ok.withColumn("_k", F.row_number().over(
             Window.partitionBy(*group).orderBy("recv_time", "seq")))
         ok_b = ok.groupBy(*group).agg(F.count(F.lit(1)).alias("b_ok"))
-        state = (previous["open"].join(on_b, group, "full").join(ok_b, group, "full")
+        state = hold(previous["open"].join(on_b, group, "full").join(ok_b, group, "full")
                  .select(*group,
                          (F.coalesce("n_on", F.lit(0)) + F.coalesce("b_on", F.lit(0))).alias("n_on"),
                          F.coalesce("n_late_ok", F.lit(0)).alias("_ok_before"),
@@ -163,15 +163,15 @@ def arrival_windows(spark: SparkSession, root: str, *, key: str, arrival: str, s
     open_schema = StructType([StructField(key, StringType()), StructField("window_start", TimestampType()),
                               StructField("window_end", TimestampType()),
                               StructField(count_name, LongType())])
-    def step(batch, previous, _batch_id):
+    def step(batch, previous, _batch_id, hold):
         rows = batch.where(F.col(key).isNotNull())
         w = F.window(arrival, size, slide) if slide else F.window(arrival, size)
         counts = (rows.groupBy(key, w.alias("w")).agg(F.count(F.lit(1)).alias(count_name))
                   .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           count_name))
-        merged = (previous["open"].unionByName(counts)
-                  .groupBy(key, "window_start", "window_end")
-                  .agg(F.sum(count_name).cast("bigint").alias(count_name)))
+        merged = hold(previous["open"].unionByName(counts)
+                      .groupBy(key, "window_start", "window_end")
+                      .agg(F.sum(count_name).cast("bigint").alias(count_name)))
         seen = _combine(_scalar_max(previous["meta"], "max_seen"),
                         _scalar_max(rows, F.unix_micros(arrival)))
         if seen is None:
@@ -208,15 +208,15 @@ def last_n_arrival_windows(spark: SparkSession, root: str, *, parse, key: str, s
                                     StructField("recv_time", TimestampType())])
     fields = [f.name for f in ACTION_ITEM.fields]
 
-    def step(batch, previous, _batch_id):
+    def step(batch, previous, _batch_id, hold):
         split = parse(batch)
         rows = (split.valid.withColumn("w", F.window("recv_time", size))
                 .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                         "recv_time", *fields))
         latest_first = Window.partitionBy(key, "window_start").orderBy(F.col("recv_time").desc(),
                                                                       F.col("seq").desc())
-        kept = (previous["open"].unionByName(rows)
-                .withColumn("_rn", F.row_number().over(latest_first)).where(F.col("_rn") <= n).drop("_rn"))
+        kept = hold(previous["open"].unionByName(rows)
+                    .withColumn("_rn", F.row_number().over(latest_first)).where(F.col("_rn") <= n).drop("_rn"))
         seen = _combine(_scalar_max(previous["meta"], "max_seen"),
                         _scalar_max(split.valid, F.unix_micros("recv_time")))
         outs = {"quarantine": split.quarantine}
