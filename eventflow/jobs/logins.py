@@ -19,8 +19,9 @@ from eventflow.plans.prefix import time_bucket
 from eventflow.session import use_utc
 from eventflow.sources.tables import read_table
 
-ARRIVAL_BUCKET_SECONDS = 3600.0
-LOGIN_TIME_BUCKET_SECONDS = 3600.0
+# Per-key arrival buckets; the global watermark uses its own 1 s default.
+ARRIVAL_BUCKET_SECONDS = 60.0
+LOGIN_TIME_BUCKET_SECONDS = 60.0
 IP_CHANGE_WITHIN_SECONDS = 120
 UNKNOWN_MEMBER_AGE = 20
 

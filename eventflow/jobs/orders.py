@@ -22,7 +22,8 @@ from eventflow.plans.watermark import with_watermark_before
 from eventflow.session import use_utc
 from eventflow.sources.tables import read_table
 
-ARRIVAL_BUCKET_SECONDS = 3600.0
+# Per-key arrival buckets; the global watermark uses its own 1 s default.
+ARRIVAL_BUCKET_SECONDS = 60.0
 EVENT_BUCKET_MS = 3600 * 1000
 WATERMARK_DELAY_MS = 5_000
 PAY_WITHIN_MS = 15 * 60 * 1000
@@ -54,8 +55,7 @@ def _paired_starts(spark: SparkSession, root: str) -> DataFrame:
     timed = (raw.withColumn("event_time", strict_utc_timestamp("order_create_time"))
              .where(F.col("event_time").isNotNull())
              .withColumn("ms", F.unix_millis("event_time")))
-    timed = with_watermark_before(timed, F.col("ms"), WATERMARK_DELAY_MS,
-                                  bucket_seconds=ARRIVAL_BUCKET_SECONDS)
+    timed = with_watermark_before(timed, F.col("ms"), WATERMARK_DELAY_MS)
     kept = timed.where(F.col("watermark").isNull() | (F.col("ms") > F.col("watermark")))
     paired = first_following(kept, keys=["order_id"], order=["ms", "seq"],
                              bucket=-F.floor(F.col("ms") / F.lit(EVENT_BUCKET_MS)),

@@ -24,7 +24,8 @@ from eventflow.plans.watermark import with_watermark_before
 from eventflow.session import use_utc
 from eventflow.sources.tables import read_table
 
-ARRIVAL_BUCKET_SECONDS = 3600.0
+# Per-key arrival buckets; the global watermark uses its own 1 s default.
+ARRIVAL_BUCKET_SECONDS = 60.0
 HOT_DEGREES = 40
 OVERHEAT_WITHIN_MS = 5 * 60 * 1000
 _ORDER = ["ms", "seq", "copy"]
@@ -74,8 +75,7 @@ def hot_readings(spark: SparkSession, root: str) -> DataFrame:
     timed = (raw.withColumn("reading_time", strict_utc_timestamp("date"))
              .where(F.col("reading_time").isNotNull())
              .withColumn("ms", F.unix_millis("reading_time")))
-    timed = with_watermark_before(timed, F.col("ms"), 0, bucket_seconds=ARRIVAL_BUCKET_SECONDS,
-                                  name="_seen_max")
+    timed = with_watermark_before(timed, F.col("ms"), 0, name="_seen_max")
     kept = timed.where(F.col("_seen_max").isNull() | (F.col("ms") >= F.col("_seen_max")))
     hot = kept.where(strict_int("temperature") >= HOT_DEGREES).drop("_seen_max", "date")
     copies = Window.partitionBy("sensor_mac", "seq", "ms").orderBy("recv_time")

@@ -30,7 +30,9 @@ from eventflow.session import use_utc
 from eventflow.sources.tables import read_table
 
 WINDOW_MS = 5_000
-ARRIVAL_BUCKET_SECONDS = 60.0
+# Arrival buckets: for the global watermark (all words) and per word.
+WATERMARK_BUCKET_SECONDS = 1.0
+WORD_BUCKET_SECONDS = 10.0
 
 
 def _timed_words(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +45,7 @@ def _timed_words(spark: SparkSession, root: str) -> DataFrame:
 def _classified(spark: SparkSession, root: str, delay_ms: int, allowed_ms: int = 0) -> DataFrame:
     return classify_lateness(_timed_words(spark, root), event_ms="create_time", size_ms=WINDOW_MS,
                              delay_ms=delay_ms, allowed_ms=allowed_ms,
-                             bucket_seconds=ARRIVAL_BUCKET_SECONDS)
+                             bucket_seconds=WATERMARK_BUCKET_SECONDS)
 
 
 def word_event_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +129,7 @@ def word_running_count(spark: SparkSession, root: str) -> DataFrame:
     words = (read_table(spark, root, "word_events", ["seq", "word", "recv_time"])
              .where(F.col("word").isNotNull()))
     out = running_count(words, ["word"], [F.col("recv_time"), F.col("seq")],
-                        time_bucket("recv_time", ARRIVAL_BUCKET_SECONDS), name="n")
+                        time_bucket("recv_time", WORD_BUCKET_SECONDS), name="n")
     return out.select("seq", "word", "n")
 
 

@@ -17,7 +17,9 @@ watermark with no key at all) then serialises the whole job.
    pre-aggregated (one row per key and bucket), a running window over that
    small table gives each bucket its carry, and an equi-join on
    ``(key, bucket)`` brings it back.  Adaptive execution broadcasts the carry
-   table when it is small and shuffles it otherwise.
+   table when it is small and shuffles it otherwise.  The running window
+   over the bucket table is computed the same way one level up, so it too
+   is spread over tasks.
 
 Only decomposable aggregates are supported (sum, count, max, min; max and min
 also work on structs, which gives "latest row" and "previous row").
@@ -65,11 +67,6 @@ def _row_agg(p: Prefix) -> Column:
     return {"sum": F.sum, "max": F.max, "min": F.min}[p.kind](p.value)
 
 
-def _carry_agg(p: Prefix, total: Column) -> Column:
-    # Totals of counts and sums are summed; extremes combine as extremes.
-    return {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}[p.kind](total)
-
-
 def _merge(p: Prefix, carry: Column, inner: Column) -> Column:
     if p.kind == "count":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0))
@@ -83,7 +80,7 @@ def _merge(p: Prefix, carry: Column, inner: Column) -> Column:
 
 def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
                    bucket: Column | None, prefixes: list[Prefix],
-                   include_current: bool) -> DataFrame:
+                   include_current: bool, levels: int = 1) -> DataFrame:
     """Add one column per ``Prefix``, aggregated over the row's key in ``order``.
 
     ``include_current`` selects "this and all earlier rows" (a running
@@ -95,29 +92,47 @@ def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
     :func:`time_bucket` of the first order column).  With ``bucket=None`` the
     plan is a single window per key, which is right only for keys known to
     be small.  Key columns must not be null.
+
+    The carry over earlier buckets is itself an ordered prefix over the
+    bucket totals, bucketed again by ``CARRY_FANOUT`` for ``levels`` more
+    levels, so neither a long span nor a hot key puts the bucket table of a
+    key into one task.
     """
+    return _prefix(df, keys, order, bucket, prefixes, include_current, levels, depth=0)
+
+
+# Buckets grouped into one bucket of the next level when carries are summed.
+CARRY_FANOUT = 1024
+
+
+def _prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | None,
+            prefixes: list[Prefix], include_current: bool, levels: int, depth: int) -> DataFrame:
     frame_end = Window.currentRow if include_current else -1
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.withColumns({p.name: _row_agg(p).over(w) for p in prefixes})
 
-    rows = df.withColumn(_BUCKET, bucket)
-    w_in = (Window.partitionBy(*keys, _BUCKET).orderBy(*order)
+    b = f"{_BUCKET}{depth}"
+    rows = df.withColumn(b, bucket)
+    w_in = (Window.partitionBy(*keys, b).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, frame_end))
-    rows = rows.withColumns({f"_in_{p.name}": _row_agg(p).over(w_in) for p in prefixes})
-
-    totals = (df.withColumn(_BUCKET, bucket)
-              .groupBy(*keys, _BUCKET)
-              .agg(*[_row_agg(p).alias(f"_tot_{p.name}") for p in prefixes]))
-    w_carry = (Window.partitionBy(*keys).orderBy(_BUCKET) if keys else Window.orderBy(_BUCKET))
-    w_carry = w_carry.rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *keys, _BUCKET,
-        *[_carry_agg(p, F.col(f"_tot_{p.name}")).over(w_carry).alias(f"_carry_{p.name}")
-          for p in prefixes])
-
-    out = rows.join(carry, on=[*keys, _BUCKET], how="left")
-    out = out.withColumns({p.name: _merge(p, F.col(f"_carry_{p.name}"), F.col(f"_in_{p.name}"))
+    rows = rows.withColumns({f"_in{depth}_{p.name}": _row_agg(p).over(w_in) for p in prefixes})
+
+    totals = (df.withColumn(b, bucket)
+              .groupBy(*keys, b)
+              .agg(*[_row_agg(p).alias(f"_tot{depth}_{p.name}") for p in prefixes]))
+    carry_prefixes = [Prefix(f"_carry{depth}_{p.name}", _CARRY_KIND[p.kind], F.col(f"_tot{depth}_{p.name}"))
+                      for p in prefixes]
+    coarse = F.floor(F.col(b) / F.lit(CARRY_FANOUT)) if levels > 0 else None
+    carry = _prefix(totals, keys, [F.col(b)], coarse, carry_prefixes, False, levels - 1, depth + 1)
+    carry = carry.select(*keys, b, *[p.name for p in carry_prefixes])
+
+    out = rows.join(carry, on=[*keys, b], how="left")
+    out = out.withColumns({p.name: _merge(p, F.col(f"_carry{depth}_{p.name}"), F.col(f"_in{depth}_{p.name}"))
                            for p in prefixes})
-    temps = [_BUCKET] + [f"_in_{p.name}" for p in prefixes] + [f"_carry_{p.name}" for p in prefixes]
+    temps = [b] + [f"_in{depth}_{p.name}" for p in prefixes] + [f"_carry{depth}_{p.name}" for p in prefixes]
     return out.drop(*temps)
+
+
+# How bucket totals of each kind combine into a carry.
+_CARRY_KIND = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from eventflow.plans.prefix import Prefix, ordered_prefix, time_bucket
 
-# Width of the arrival buckets the global prefix maximum is split into.
-DEFAULT_ARRIVAL_BUCKET_SECONDS = 60.0
+# Width of the arrival buckets the global prefix maximum is split into: one
+# task handles the arrivals of one bucket, so it is kept short.
+DEFAULT_ARRIVAL_BUCKET_SECONDS = 1.0
 
 ON_TIME = "on_time"
 ALLOWED_LATE = "allowed_late"

@@ -20,14 +20,17 @@ def _rows(seed=7, n=600):
     return rows
 
 
-def test_bucketed_prefix_equals_one_window_per_key(spark):
+def test_bucketed_prefix_equals_one_window_per_key(spark, monkeypatch):
+    import eventflow.plans.prefix as prefix_plan
+
+    monkeypatch.setattr(prefix_plan, "CARRY_FANOUT", 3)  # several carry buckets per key
     df = spark.createDataFrame(_rows(), "k string, t long, s long, v int")
     prefixes = [Prefix("n", "count"), Prefix("total", "sum", F.col("v")), Prefix("hi", "max", F.col("v")),
                 Prefix("lo", "min", F.col("v")),
                 Prefix("last", "max", F.struct("t", "s", "v"))]
     for include_current in (True, False):
         fast = ordered_prefix(df, keys=["k"], order=[F.col("t"), F.col("s")], bucket=number_bucket("t", 97),
-                              prefixes=prefixes, include_current=include_current)
+                              prefixes=prefixes, include_current=include_current, levels=2)
         end = 0 if include_current else -1
         w = Window.partitionBy("k").orderBy("t", "s").rowsBetween(Window.unboundedPreceding, end)
         slow = df.select("*", F.count(F.lit(1)).over(w).alias("n"), F.sum("v").over(w).alias("total"),
