@@ -213,3 +213,33 @@ def test_placement_and_connect(spark):
                   lambda m: m.select((F.col("n") * 2).alias("n")))
     assert _sorted(tuple(r) for r in out.collect()) == _sorted(
         [("aaaabc", None), ("cvvvabc", None), (None, 2), (None, 4)])
+
+
+def test_collection_as_table_and_stream(spark, tmp_path):
+    from eventflow.sources.collection import collection_stream, collection_table, in_list_order
+
+    rows = [("b",), ("a",), ("b",), (None,)]
+    assert [r.value for r in collection_table(spark, rows, "value string").collect()] == ["b", "a", "b", None]
+    stream = collection_stream(spark, rows, "value string", str(tmp_path / "feed"), slices=2)
+    query = stream.writeStream.format("memory").queryName("collection_feed").start()
+    query.processAllAvailable()
+    query.stop()
+    assert [r.value for r in in_list_order(spark.table("collection_feed")).collect()] == ["b", "a", "b", None]
+
+
+def test_delimited_lines(spark):
+    from eventflow.sources.delimited import parse_delimited
+
+    lines = spark.createDataFrame([("id|name|age",), ("1|a|30",), ("x|b|31",), ("3|c",), ("4|d|",),
+                                   ("5|e|33|extra",), ("6| f |2147483648",)], "value string")
+    split = parse_delimited(lines, [("id", "int"), ("name", "string"), ("age", "int")], sep="|")
+    assert sorted(tuple(r) for r in split.valid.collect()) == [(1, "a", 30), (5, "e", 33)]
+    assert split.quarantine.count() == 5
+
+
+def test_map_partitions_appends_text(spark):
+    from eventflow.operators.partitions import append_text, map_partitions
+
+    df = spark.createDataFrame([(1, "hello word1"), (2, "")], "line_id long, value string")
+    out = map_partitions(df, append_text("value", "result"), df.schema)
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "hello word1result"), (2, "result")]
