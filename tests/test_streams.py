@@ -85,3 +85,18 @@ def test_lateness_stream_is_independent_of_batch_cuts_and_restarts(spark, data_r
     run_batches(read_replay(spark, path), restarted, checkpoint)
     assert sorted(spark_rows(restarted.read("firings")), key=repr) == results[0]
     assert diff(restarted.read("firings"), root, words.WORD_ALLOWED_LATENESS_SQL) == ""
+
+
+def test_sql_filter_over_a_stream(spark, data_root):
+    from eventflow.operators.ingest import parse_member_lines
+    from eventflow.streaming.sql import sql_over_stream
+
+    root = os.path.join(data_root, "sf0.001")
+    path = fresh_path(spark, "member-replay")
+    stage_replay(read_table(spark, root, "member_lines"), path, arrival_time="line_no", slices=3)
+    parsed = parse_member_lines(read_replay(spark, path)).valid
+    adults = sql_over_stream(parsed, "member_stream", "SELECT id, name, age FROM member_stream WHERE age > 20")
+    query = adults.writeStream.format("memory").queryName("member_adults").outputMode("append").start()
+    query.processAllAvailable()
+    query.stop()
+    assert diff(spark.table("member_adults"), root, members.MEMBER_SQL_FILTER_SQL) == ""
