@@ -41,7 +41,7 @@ from eventflow.streaming.windows import (
     lateness_windows,
 )
 
-REPLAY_SLICES = 8
+REPLAY_SLICES = 4
 IP_CHANGE_WITHIN_US = 120 * 1_000_000
 
 
@@ -216,6 +216,35 @@ def sensor_alarm_stream(spark: SparkSession, root: str) -> DataFrame:
     return sensor_alarm_stream_outputs(spark, root)[0]
 
 
+def sensor_alarm_stream_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Total readings the alarm stream dropped as late (summed over its batches)."""
+    dropped = sensor_alarm_stream_outputs(spark, root)[1]
+    return dropped.agg(F.coalesce(F.sum("dropped"), F.lit(0)).cast("bigint").alias("dropped"))
+
+
+def order_timeout_stream_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The matched-payment output of the order timeout stream."""
+    return order_timeout_stream_outputs(spark, root)[1]
+
+
+def word_lateness_stream_late(spark: SparkSession, root: str) -> DataFrame:
+    """The late-row output of the lateness stream, with the watermark each row met."""
+    return word_lateness_stream_outputs(spark, root)[1]
+
+
+SENSOR_ALARM_STREAM_DROPPED_SQL = """
+WITH v AS (
+  SELECT recv_time, seq,
+         epoch_ms(CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END) AS ms
+  FROM sensor_readings),
+m AS (SELECT ms, max(ms) OVER (ORDER BY recv_time, seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx
+      FROM v WHERE ms IS NOT NULL)
+SELECT count(*) FILTER (WHERE ms < mx)::BIGINT AS dropped FROM m
+"""
+
+
 def file_word_count_stream_job(spark: SparkSession, root: str, text_out: str | None = None) -> DataFrame:
     """Running count per token occurrence of the lines read as a finite stream.
 

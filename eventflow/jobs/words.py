@@ -201,6 +201,11 @@ WORD_LATENESS_AUDIT_SQL = _CLASSIFIED_SQL.format(delay=5000, allowed=2000) + """
 SELECT seq, word, epoch_ms(ws) AS window_start, wm::BIGINT AS watermark, class FROM c
 """
 
+LATE_WORD_ROWS_SQL = _CLASSIFIED_SQL.format(delay=5000, allowed=2000) + """
+SELECT seq, word, epoch_ms(ws) AS window_start, wm::BIGINT AS watermark, class FROM c
+WHERE class = 'late'
+"""
+
 SLIDING_WINDOW_WORD_COUNT_SQL = """
 WITH r AS (
   SELECT word, date_trunc('second', recv_time) AS s FROM word_events

@@ -49,8 +49,9 @@ def test_second_outputs_of_streams(spark, data_root, monkeypatch):
     _, matches = streams.order_timeout_stream_outputs(spark, root)
     assert diff(matches, root, orders.ORDER_PAYMENT_MATCH_SQL) == ""
     _, late = streams.word_lateness_stream_outputs(spark, root)
-    assert diff(late, root, words.WORD_LATENESS_AUDIT_SQL.replace(
-        "class FROM c", "class FROM c WHERE class = 'late'")) == ""
+    assert diff(late, root, words.LATE_WORD_ROWS_SQL) == ""
+    dropped = streams.sensor_alarm_stream_dropped(spark, root)
+    assert diff(dropped, root, streams.SENSOR_ALARM_STREAM_DROPPED_SQL) == ""
 
 
 def _lateness_job(spark, root=None):
