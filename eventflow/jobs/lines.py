@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.routing import connect, place_by, route_labels, select_route, union_all
 from eventflow.operators.running import running_count
 from eventflow.operators.text import distinct_tokens as distinct_token_rows
-from eventflow.operators.text import matching_line_counts, tokens, word_counts
+from eventflow.operators.text import matching_line_counts, pass_through_counting, tokens, word_counts
 from eventflow.plans.prefix import number_bucket
 from eventflow.sinks.files import tuple_text, write_text
 from eventflow.sources.tables import read_table
@@ -37,6 +37,17 @@ def exception_line_count(spark: SparkSession, root: str) -> DataFrame:
     return matching_line_counts(_lines(spark, root, ["value"]), EXCEPTION)
 
 
+def export_lines_counting_exceptions(spark: SparkSession, root: str, out_path: str) -> dict:
+    """Write every line unchanged as text and return the job-wide counts.
+
+    The counts (``n_lines``, ``n_matching``) ride along with the write as an
+    observation; the lines are read once.
+    """
+    observed, observation = pass_through_counting(_lines(spark, root, ["value"]), EXCEPTION)
+    write_text(observed, out_path)
+    return observation.get
+
+
 def file_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every space-separated token over all lines."""
     return word_counts(_lines(spark, root, ["value"]))

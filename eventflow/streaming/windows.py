@@ -238,3 +238,20 @@ def _collect(rows: DataFrame, key: str, fields: list[str]) -> DataFrame:
     item = F.struct(F.struct("recv_time", "seq").alias("o"), F.struct(*fields).alias("v"))
     grouped = rows.groupBy(key, "window_start", "window_end").agg(F.array_sort(F.collect_list(item)).alias("a"))
     return grouped.select(key, "window_start", "window_end", F.transform("a", lambda x: x["v"]).alias("actions"))
+
+
+def native_window_counts(stream: DataFrame, *, key: str, event_time: str, size: str, delay: str,
+                         slide: str | None = None) -> DataFrame:
+    """Spark's own watermarked window count, for feeds that accept its rules.
+
+    Spark advances the watermark once per micro-batch (to the greatest event
+    time of earlier batches minus ``delay``) and drops rows behind it, so the
+    rows counted can depend on batch cuts; the jobs above instead apply the
+    watermark per arrival.  In exchange this plan needs no extra state
+    tables and runs in append mode straight into any sink.
+    """
+    w = F.window(event_time, size, slide) if slide else F.window(event_time, size)
+    return (stream.withWatermark(event_time, delay)
+            .groupBy(F.col(key), w.alias("w"))
+            .agg(F.count(F.lit(1)).alias("cnt"))
+            .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))

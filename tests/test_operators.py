@@ -1,6 +1,7 @@
 """Operators on small hand-built inputs with known answers."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -243,3 +244,51 @@ def test_map_partitions_appends_text(spark):
     df = spark.createDataFrame([(1, "hello word1"), (2, "")], "line_id long, value string")
     out = map_partitions(df, append_text("value", "result"), df.schema)
     assert sorted(tuple(r) for r in out.collect()) == [(1, "hello word1result"), (2, "result")]
+
+
+class FolderStore:
+    """Made-up key-value client for the test: one file per key in a folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def put_many(self, pairs):
+        import os
+
+        for key, value in pairs:
+            tmp = os.path.join(self.folder, f".{key}.tmp")
+            with open(tmp, "w", encoding="utf-8") as handle:
+                handle.write(value)
+            os.replace(tmp, os.path.join(self.folder, key))
+
+    def close(self):
+        pass
+
+
+def test_key_value_upsert_through_client(spark, tmp_path):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from eventflow.sinks.key_value import latest_pairs, upsert_with_client
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    readings = _arrivals(spark, [("s1", "20"), ("s2", "21"), ("s1", "22"), ("s2", None), ("s3", "x")],
+                         "sensor string, temperature string")
+    pairs = latest_pairs(readings, key="sensor", value="temperature", order=["recv_time", "seq"])
+    folder = str(tmp_path)
+    for _ in range(2):  # writing the same pairs again changes nothing
+        upsert_with_client(pairs, lambda: FolderStore(folder))
+    stored = {name: open(tmp_path / name, encoding="utf-8").read() for name in sorted(os.listdir(folder))}
+    assert stored == {"s1": "22", "s2": "21", "s3": "x"}
+
+
+def test_exception_lines_written_and_counted(spark, data_root, tmp_path):
+    from eventflow.jobs.lines import export_lines_counting_exceptions
+
+    root = os.path.join(data_root, "sf0.001")
+    counts = export_lines_counting_exceptions(spark, root, str(tmp_path / "lines"))
+    written = spark.read.text(str(tmp_path / "lines"))
+    assert counts["n_lines"] == written.count() == spark.read.parquet(f"{root}/text_lines.parquet").count()
+    expected = written.where(F.lower("value").contains("exception")).count()
+    assert counts["n_matching"] == expected

@@ -101,3 +101,22 @@ def test_sql_filter_over_a_stream(spark, data_root):
     query.processAllAvailable()
     query.stop()
     assert diff(spark.table("member_adults"), root, members.MEMBER_SQL_FILTER_SQL) == ""
+
+
+def test_native_watermark_windows_in_one_batch(spark, data_root):
+    from eventflow.streaming.windows import native_window_counts
+
+    root = os.path.join(data_root, "sf0.001")
+    path = fresh_path(spark, "native-replay")
+    stage_replay(read_table(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"]), path,
+                 arrival_time="recv_time", slices=1)
+    feed = read_replay(spark, path).where(F.col("word").isNotNull() & F.col("create_time").isNotNull())
+    counts = native_window_counts(feed.withColumn("event_time", F.timestamp_millis("create_time")),
+                                  key="word", event_time="event_time", size="5 seconds", delay="5 seconds")
+    query = counts.writeStream.format("memory").queryName("native_counts").outputMode("update").start()
+    query.processAllAvailable()
+    query.stop()
+    # One micro-batch: nothing is late yet, so every row is counted once.
+    total = spark.table("native_counts").agg(F.sum("cnt")).first()[0]
+    expected = read_table(spark, root, "word_events").where("word IS NOT NULL AND create_time IS NOT NULL")
+    assert total == expected.count()
