@@ -80,7 +80,7 @@ def _merge(p: Prefix, carry: Column, inner: Column) -> Column:
 
 def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
                    bucket: Column | None, prefixes: list[Prefix],
-                   include_current: bool, levels: int = 1) -> DataFrame:
+                   include_current: bool, levels: int | None = None) -> DataFrame:
     """Add one column per ``Prefix``, aggregated over the row's key in ``order``.
 
     ``include_current`` selects "this and all earlier rows" (a running
@@ -95,9 +95,14 @@ def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
 
     The carry over earlier buckets is itself an ordered prefix over the
     bucket totals, bucketed again by ``CARRY_FANOUT`` for ``levels`` more
-    levels, so neither a long span nor a hot key puts the bucket table of a
-    key into one task.
+    levels.  By default that happens once for a global prefix (no key: the
+    bucket table of the whole feed would otherwise sit in one task) and not
+    at all per key, where one key's bucket table stays small (a year of
+    minutes is half a million rows) and an extra level would only add
+    shuffles.
     """
+    if levels is None:
+        levels = 0 if keys else 1
     return _prefix(df, keys, order, bucket, prefixes, include_current, levels, depth=0)
 
 

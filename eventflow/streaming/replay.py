@@ -17,17 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Upper bound on the rows of one slice, which one task writes.
+MAX_ROWS_PER_SLICE = 5_000_000
+
+
 def stage_replay(df: DataFrame, path: str, *, arrival_time: str, slices: int = 8) -> str:
     """Write ``df`` under ``path`` as ``slices`` arrival-ordered slices.
 
     ``arrival_time`` is a timestamp or integer column giving arrival order.
     Returns ``path``.  ``path`` must not exist yet.  Each slice is one file
     (files written side by side would get arbitrary modification times), so
-    pick ``slices`` to keep slices to a size one task writes comfortably.
+    more slices are used when needed to keep each under
+    ``MAX_ROWS_PER_SLICE`` rows.
     """
     key = F.col(arrival_time)
     numeric = F.unix_micros(key) if dict(df.dtypes)[arrival_time].startswith("timestamp") else key
     keyed = df.withColumn("_ef_arrival", numeric.cast("double"))
+    slices = max(slices, -(-keyed.count() // MAX_ROWS_PER_SLICE))
     cuts = keyed.approxQuantile("_ef_arrival", [i / slices for i in range(1, slices)], 0.001) if slices > 1 else []
     bounds = sorted(set(cuts))
     edges = [None, *bounds, None]
