@@ -30,8 +30,7 @@ from eventflow.session import use_utc
 from eventflow.sources.tables import read_table
 
 WINDOW_MS = 5_000
-# Arrival buckets: for the global watermark (all words) and per word.
-WATERMARK_BUCKET_SECONDS = 1.0
+# Arrival buckets per word (the global watermark sizes its own from the data).
 WORD_BUCKET_SECONDS = 10.0
 
 
@@ -44,8 +43,7 @@ def _timed_words(spark: SparkSession, root: str) -> DataFrame:
 
 def _classified(spark: SparkSession, root: str, delay_ms: int, allowed_ms: int = 0) -> DataFrame:
     return classify_lateness(_timed_words(spark, root), event_ms="create_time", size_ms=WINDOW_MS,
-                             delay_ms=delay_ms, allowed_ms=allowed_ms,
-                             bucket_seconds=WATERMARK_BUCKET_SECONDS)
+                             delay_ms=delay_ms, allowed_ms=allowed_ms)
 
 
 def word_event_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ from eventflow.plans.watermark import (
 
 def classify_lateness(df: DataFrame, *, event_ms: str, size_ms: int, delay_ms: int,
                       allowed_ms: int = 0, arrival: tuple[str, str] = ("recv_time", "seq"),
-                      bucket_seconds: float = DEFAULT_ARRIVAL_BUCKET_SECONDS,
+                      bucket_seconds: float | str = DEFAULT_ARRIVAL_BUCKET_SECONDS,
                       carried_max: int | None = None) -> DataFrame:
     """Add ``watermark`` (ms), ``window_start_ms`` and ``class`` to every row.
 

@@ -24,32 +24,63 @@ from pyspark.sql import functions as F
 from eventflow.plans.prefix import Prefix, ordered_prefix, time_bucket
 
 # Width of the arrival buckets the global prefix maximum is split into: one
-# task handles the arrivals of one bucket, so it is kept short.
+# task sorts the arrivals of one bucket, so it is kept short.
 DEFAULT_ARRIVAL_BUCKET_SECONDS = 1.0
+# With bucket_seconds="auto" buckets are sized from the data instead: at
+# most this many rows per bucket ...
+MAX_ROWS_PER_BUCKET = 1_000_000
+# ... and at least this many buckets per shuffle partition, for parallelism.
+BUCKETS_PER_PARTITION = 2
+# Above this many buckets, the carry over buckets gets a level of its own.
+MAX_BUCKETS_ONE_LEVEL = 100_000
 
 ON_TIME = "on_time"
 ALLOWED_LATE = "allowed_late"
 LATE = "late"
 
 
+def arrival_buckets(df: DataFrame, time_col: str) -> tuple[float, int]:
+    """Bucket width (seconds) and carry levels for a global prefix over ``df``.
+
+    One pass over the arrival column gives row count and time span; buckets
+    hold at most ``MAX_ROWS_PER_BUCKET`` rows on average and there are at
+    least ``BUCKETS_PER_PARTITION`` per shuffle partition.  Only the count
+    and two numbers reach the driver.
+    """
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(time_col)).alias("lo"),
+                   F.max(F.unix_micros(time_col)).alias("hi")).first()
+    if not stats["n"]:
+        return 1.0, 0
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    buckets = max(BUCKETS_PER_PARTITION * partitions, -(-stats["n"] // MAX_ROWS_PER_BUCKET))
+    span_us = max(stats["hi"] - stats["lo"], 1)
+    width = max(span_us / buckets, 1.0) / 1_000_000
+    return width, (1 if buckets > MAX_BUCKETS_ONE_LEVEL else 0)
+
+
 def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
                           arrival: tuple[str, str] = ("recv_time", "seq"),
-                          bucket_seconds: float = DEFAULT_ARRIVAL_BUCKET_SECONDS,
+                          bucket_seconds: float | str = DEFAULT_ARRIVAL_BUCKET_SECONDS,
                           name: str = "watermark", carried_max: int | None = None) -> DataFrame:
     """Add ``name``: greatest ``event_ms`` over earlier arrivals minus ``delay_ms``.
 
-    Null before the first row.  ``carried_max`` is the greatest event time of
+    Null before the first row.  ``bucket_seconds="auto"`` sizes the arrival
+    buckets from the data (one extra pass over the arrival column) instead
+    of using a fixed width.  ``carried_max`` is the greatest event time of
     arrivals before ``df`` (earlier micro-batches of a stream), if any.
     ``arrival`` names the arrival time column and its tie-breaker; rows equal
     in both are copies and see each other in some order, which cannot change
     any result because copies carry equal times.
     """
     time_col, tie_col = arrival
+    levels = 1
+    if bucket_seconds == "auto":
+        bucket_seconds, levels = arrival_buckets(df, time_col)
     out = ordered_prefix(
         df, keys=[], order=[F.col(time_col), F.col(tie_col)],
         bucket=time_bucket(time_col, bucket_seconds),
         prefixes=[Prefix("_ef_max_before", "max", event_ms)],
-        include_current=False)
+        include_current=False, levels=levels)
     seen = F.col("_ef_max_before")
     if carried_max is not None:
         seen = F.greatest(seen, F.lit(carried_max))

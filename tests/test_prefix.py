@@ -48,3 +48,17 @@ def test_global_prefix_without_key(spark):
     w = Window.orderBy("t", "s").rowsBetween(Window.unboundedPreceding, -1)
     slow = df.withColumn("m", F.max("v").over(w))
     assert sorted(map(tuple, fast.collect()), key=repr) == sorted(map(tuple, slow.collect()), key=repr)
+
+
+def test_auto_sized_watermark_equals_fixed(spark):
+    import datetime as dt
+
+    from eventflow.plans.watermark import with_watermark_before
+
+    rows = _rows(11, 400)
+    t0 = dt.datetime(2026, 3, 2)
+    df = spark.createDataFrame([(s, t0 + dt.timedelta(milliseconds=37 * s), v or 0) for _, _, s, v in rows],
+                               "seq long, recv_time timestamp, ev long")
+    fixed = with_watermark_before(df, F.col("ev"), 5, bucket_seconds=1.0)
+    auto = with_watermark_before(df, F.col("ev"), 5, bucket_seconds="auto")
+    assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, auto.collect()))
