@@ -116,11 +116,11 @@ def login_ip_change_match(spark: SparkSession, root: str) -> DataFrame:
 def age_lookup_broadcast(spark: SparkSession, root: str) -> DataFrame:
     """Every login with the member's age by exact login name, 20 if unknown."""
     logins = read_table(spark, root, "logins", ["seq", "username"])
-    members = latest_per_key(read_table(spark, root, "members"), "username", ["age"],
-                             ["updated_at", "id"])
-    return lookup_with_default(logins, members, probe_key="username", dim_key="username",
-                               values=["age"], defaults={"age": UNKNOWN_MEMBER_AGE}
-                               ).select("seq", "username", "age")
+    members = read_table(spark, root, "members", ["id", "username", "age", "updated_at"])
+    latest = latest_per_key(members, "username", ["age"], ["updated_at", "id"])
+    return lookup_with_default(logins, latest, probe_key="username", dim_key="username",
+                               values=["age"], defaults={"age": UNKNOWN_MEMBER_AGE},
+                               size_bound=members.select("id")).select("seq", "username", "age")
 
 
 def login_member_join(spark: SparkSession, root: str) -> DataFrame:

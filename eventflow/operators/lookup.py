@@ -19,14 +19,18 @@ DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 _HIT = "_ef_hit"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check is a count that stops after ``max_rows + 1`` rows, so it costs
-    little even when the frame is large; beyond the bound the frame is
-    returned unchanged and the planner chooses a shuffle join.
+    The check counts ``bound`` (a frame with at least as many rows as
+    ``df``, typically the raw table ``df`` was derived from) and stops after
+    ``max_rows + 1`` rows, so it reads little even when the table is large.
+    Beyond the bound ``df`` is returned unchanged and the planner chooses a
+    shuffle join (adaptive execution may still broadcast it after measuring).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -39,14 +43,16 @@ def latest_per_key(dim: DataFrame, key: str, values: list[str], order: list[str]
 
 def lookup_with_default(probe: DataFrame, dim: DataFrame, *, probe_key: str, dim_key: str,
                         values: list[str], defaults: dict[str, object],
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                        max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                        size_bound: DataFrame | None = None) -> DataFrame:
     """Left lookup; a probe without a dimension row gets ``defaults``.
 
-    ``dim`` must already hold one row per key (see :func:`latest_per_key`).
+    ``dim`` must already hold one row per key (see :func:`latest_per_key`);
+    ``size_bound`` is the table it came from, used for the broadcast check.
     A matched row keeps the dimension's value even when that value is null.
     """
     side = dim.select(F.col(dim_key).alias("_ef_key"), *values, F.lit(True).alias(_HIT))
-    side = broadcast_if_small(side, max_broadcast_rows)
+    side = broadcast_if_small(side, max_broadcast_rows, size_bound)
     joined = probe.join(side, F.col(probe_key) == F.col("_ef_key"), "left")
     filled = {c: F.when(F.col(_HIT).isNull(), F.lit(defaults[c])).otherwise(F.col(c))
               for c in values if c in defaults}
@@ -62,7 +68,7 @@ def lookup_required(probe: DataFrame, dim: DataFrame, *, probe_key: str, dim_key
     (even by a bare ``count()``), and the error names the missing key.
     """
     side = dim.select(F.col(dim_key).alias("_ef_key"), *values, F.lit(True).alias(_HIT))
-    side = broadcast_if_small(side, max_broadcast_rows)
+    side = broadcast_if_small(side, max_broadcast_rows, dim)
     joined = probe.join(side, F.col(probe_key) == F.col("_ef_key"), "left")
     message = F.concat(F.lit(f"unknown {what}: "), F.col(probe_key).cast("string"))
     check: Column = F.when(F.col(_HIT).isNull(), F.raise_error(message)).otherwise(F.lit(True))
