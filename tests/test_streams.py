@@ -120,3 +120,27 @@ def test_native_watermark_windows_in_one_batch(spark, data_root):
     total = spark.table("native_counts").agg(F.sum("cnt")).first()[0]
     expected = read_table(spark, root, "word_events").where("word IS NOT NULL AND create_time IS NOT NULL")
     assert total == expected.count()
+
+
+def test_keyed_state_plans_agree(spark, data_root):
+    """Running counts by per-key pandas state and by a carried totals table agree."""
+    from eventflow.plans.prefix import time_bucket
+    from eventflow.streaming.keyed import carried_running_count
+    from eventflow.streaming.runner import read_output, run_to_files
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    root = os.path.join(data_root, "sf0.001")
+    path = fresh_path(spark, "word-replay")
+    stage_replay(read_table(spark, root, "word_events", ["seq", "word", "recv_time"]), path,
+                 arrival_time="recv_time", slices=3)
+    pandas_plan = streams.word_running_counts(read_replay(spark, path))
+    out = fresh_path(spark, "pandas-counts")
+    run_to_files(pandas_plan, out, fresh_path(spark, "ckpt"))
+    by_pandas = read_output(spark, out, pandas_plan)
+    schema = StructType([StructField("seq", LongType()), StructField("word", StringType()),
+                         StructField("n", LongType())])
+    job = carried_running_count(spark, fresh_path(spark, "carried"), key="word", order=["recv_time", "seq"],
+                                out_schema=schema, bucket=time_bucket("recv_time", 10.0))
+    run_batches(read_replay(spark, path), job, fresh_path(spark, "ckpt"))
+    assert sorted(spark_rows(by_pandas)) == sorted(spark_rows(job.read("rows")))
+    assert diff(by_pandas, root, words.WORD_RUNNING_COUNT_SQL) == ""
