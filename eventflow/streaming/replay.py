@@ -31,20 +31,24 @@ def stage_replay(df: DataFrame, path: str, *, arrival_time: str, slices: int = 8
     ``MAX_ROWS_PER_SLICE`` rows.
     """
     key = F.col(arrival_time)
-    numeric = F.unix_micros(key) if dict(df.dtypes)[arrival_time].startswith("timestamp") else key
-    keyed = df.withColumn("_ef_arrival", numeric.cast("double"))
-    slices = max(slices, -(-keyed.count() // MAX_ROWS_PER_SLICE))
-    cuts = keyed.approxQuantile("_ef_arrival", [i / slices for i in range(1, slices)], 0.001) if slices > 1 else []
-    bounds = sorted(set(cuts))
+    is_time = dict(df.dtypes)[arrival_time].startswith("timestamp")
+    numeric = F.unix_micros(key) if is_time else key
+    slices = max(slices, -(-df.count() // MAX_ROWS_PER_SLICE))
+    cuts = (df.select(numeric.cast("double").alias("_ef_arrival"))
+            .approxQuantile("_ef_arrival", [i / slices for i in range(1, slices)], 0.001)
+            if slices > 1 else [])
+    bounds = sorted({int(c) for c in cuts})
     edges = [None, *bounds, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
-        part = keyed
+        # Bounds compare against the arrival column itself, so the scan of
+        # each slice is pruned by Parquet statistics.
+        # Rows without an arrival time go to the first slice.
+        part = df
         if lo is not None:
-            part = part.where(F.col("_ef_arrival") > F.lit(lo))
+            part = part.where(key > (F.timestamp_micros(F.lit(lo)) if is_time else F.lit(lo)))
         if hi is not None:
-            part = part.where(F.col("_ef_arrival") <= F.lit(hi))
-        (part.drop("_ef_arrival").repartition(1)
-         .write.mode("append").parquet(path))
+            part = part.where(key.isNull() | (key <= (F.timestamp_micros(F.lit(hi)) if is_time else F.lit(hi))))
+        part.coalesce(1).write.mode("append").parquet(path)
     return path
 
 
