@@ -9,7 +9,6 @@ skipped and counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventflow.operators.ingest import parse_member_lines, parse_member_lines_counted
 from eventflow.operators.lookup import lookup_required
