@@ -32,7 +32,7 @@ from eventflow.streaming.keyed import (
 from eventflow.operators.ingest import ingest_actions
 from eventflow.streaming.batch_state import StatefulBatches, run_batches
 from eventflow.streaming.replay import read_replay, stage_replay
-from eventflow.streaming.runner import read_output, run_to_files
+from eventflow.streaming.runner import observed_per_batch, read_output, run_to_files
 from eventflow.streaming.patterns import overheat_alarms, payment_timeouts
 from eventflow.streaming.windows import (
     arrival_windows,
@@ -57,9 +57,14 @@ def replay_feed(spark: SparkSession, root: str, table: str, columns: list[str],
 
 def run_stream(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
     """Run ``stream`` to a checkpointed file sink and return what it committed."""
+    return run_stream_with_query(spark, stream, label)[0]
+
+
+def run_stream_with_query(spark: SparkSession, stream: DataFrame, label: str):
+    """Like :func:`run_stream`, also returning the finished query (for its progress)."""
     out = fresh_path(spark, f"{label}-out")
-    run_to_files(stream, out, fresh_path(spark, f"{label}-checkpoint"))
-    return read_output(spark, out, stream)
+    query = run_to_files(stream, out, fresh_path(spark, f"{label}-checkpoint"))
+    return read_output(spark, out, stream), query
 
 
 # --- plan builders: streaming DataFrame in, streaming DataFrame out ---------
@@ -141,9 +146,15 @@ def member_csv_stream(spark: SparkSession, root: str) -> DataFrame:
     The counts are a named observation: they appear per batch in the query
     progress as ``observedMetrics["member_csv_skipped"]``.
     """
+    return member_csv_stream_report(spark, root)[0]
+
+
+def member_csv_stream_report(spark: SparkSession, root: str) -> tuple[DataFrame, list[dict]]:
+    """Parsed member lines and, per micro-batch, ``lines`` and ``skipped``."""
     feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], arrival_time="line_no")
-    parsed, _ = parse_member_lines_counted(feed, name="member_csv_skipped", streaming=True)
-    return run_stream(spark, parsed, "member-csv")
+    parsed, name = parse_member_lines_counted(feed, name="member_csv_skipped", streaming=True)
+    rows, query = run_stream_with_query(spark, parsed, "member-csv")
+    return rows, observed_per_batch(query, name)
 
 
 def run_stateful(spark: SparkSession, feed: DataFrame, job: StatefulBatches, label: str) -> StatefulBatches:

@@ -26,12 +26,28 @@ def start_to_files(stream: DataFrame, out_path: str, checkpoint: str, *, fmt: st
     return writer.start()
 
 
-def run_to_files(stream: DataFrame, out_path: str, checkpoint: str, *, fmt: str = "parquet") -> None:
-    """Process everything available now, then stop."""
+def run_to_files(stream: DataFrame, out_path: str, checkpoint: str, *,
+                 fmt: str = "parquet") -> StreamingQuery:
+    """Process everything available now, then stop; returns the finished query."""
     query = start_to_files(stream, out_path, checkpoint, fmt=fmt)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
+
+
+def observed_per_batch(query: StreamingQuery, name: str) -> list[dict]:
+    """Metrics a named ``observe`` reported, one dict per micro-batch.
+
+    Read from the query's recent progress reports (the last
+    ``spark.sql.streaming.numRecentProgressUpdates`` batches).
+    """
+    found = []
+    for progress in query.recentProgress:
+        metrics = (progress.observedMetrics or {}).get(name)
+        if metrics is not None:
+            found.append({"batch_id": progress.batchId, **metrics.asDict()})
+    return found
 
 
 def read_output(spark: SparkSession, out_path: str, like: DataFrame) -> DataFrame:

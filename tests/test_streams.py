@@ -144,3 +144,13 @@ def test_keyed_state_plans_agree(spark, data_root):
     run_batches(read_replay(spark, path), job, fresh_path(spark, "ckpt"))
     assert sorted(spark_rows(by_pandas)) == sorted(spark_rows(job.read("rows")))
     assert diff(by_pandas, root, words.WORD_RUNNING_COUNT_SQL) == ""
+
+
+def test_member_stream_reports_skips_per_batch(spark, data_root, monkeypatch):
+    monkeypatch.setattr(streams, "REPLAY_SLICES", 3)
+    root = os.path.join(data_root, "sf0.001")
+    rows, report = streams.member_csv_stream_report(spark, root)
+    lines = read_table(spark, root, "member_lines").count()
+    assert len(report) >= 2
+    assert sum(r["lines"] for r in report) == lines
+    assert sum(r["skipped"] for r in report) == lines - rows.count()
