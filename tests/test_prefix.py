@@ -62,3 +62,17 @@ def test_auto_sized_watermark_equals_fixed(spark):
     fixed = with_watermark_before(df, F.col("ev"), 5, bucket_seconds=1.0)
     auto = with_watermark_before(df, F.col("ev"), 5, bucket_seconds="auto")
     assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, auto.collect()))
+
+
+def test_empty_inputs(spark):
+    from eventflow.operators.lateness import classify_lateness, counted_windows, window_firings
+    from eventflow.operators.patterns import earlier_within, ordered_triples
+
+    empty = spark.createDataFrame([], "seq long, recv_time timestamp, word string, create_time long")
+    classified = classify_lateness(empty, event_ms="create_time", size_ms=5000, delay_ms=5000, allowed_ms=2000)
+    assert classified.count() == 0
+    assert counted_windows(classified, ["word"], 5000).count() == 0
+    assert window_firings(classified, ["word"], 5000).count() == 0
+    rows = spark.createDataFrame([], "k string, ms long, seq long")
+    pairs = earlier_within(rows, key="k", time_ms="ms", order=["ms", "seq"], within_ms=1000, carried=[])
+    assert ordered_triples(pairs, row_id=["k", "ms", "seq"], order=["ms", "seq"]).count() == 0
