@@ -13,7 +13,7 @@ import pytest
 
 from oracle import diff
 
-MODULES = ["words", "logins", "members", "sensors", "orders", "actions", "lines", "sequences"]
+MODULES = ["words", "logins", "members", "sensors", "orders", "actions", "lines", "sequences", "events"]
 
 
 def _cases():
