@@ -154,3 +154,19 @@ def test_member_stream_reports_skips_per_batch(spark, data_root, monkeypatch):
     assert len(report) >= 2
     assert sum(r["lines"] for r in report) == lines
     assert sum(r["skipped"] for r in report) == lines - rows.count()
+
+
+def test_keyed_state_stream_resumes_after_restart(spark, data_root):
+    from eventflow.streaming.runner import read_output, run_to_files
+
+    root = os.path.join(data_root, "sf0.001")
+    logins_table = read_table(spark, root, "logins", ["seq", "ip", "username", "time", "recv_time"])
+    arrival = F.unix_micros("recv_time")
+    cut = logins_table.select(F.percentile_approx(arrival, 0.5)).first()[0]
+    path, out, checkpoint = fresh_path(spark, "replay"), fresh_path(spark, "out"), fresh_path(spark, "ckpt")
+    stage_replay(logins_table.where(arrival <= cut), path, arrival_time="recv_time", slices=2)
+    run_to_files(streams.login_ip_changes(read_replay(spark, path)), out, checkpoint)
+    stage_replay(logins_table.where(arrival > cut), path, arrival_time="recv_time", slices=2)
+    plan = streams.login_ip_changes(read_replay(spark, path))
+    run_to_files(plan, out, checkpoint)
+    assert diff(read_output(spark, out, plan), root, logins.LOGIN_IP_CHANGE_ALERT_SQL) == ""
