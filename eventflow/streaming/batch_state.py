@@ -75,7 +75,12 @@ class StatefulBatches:
         return -1 if found is None else int(found)
 
     # -- driving ---------------------------------------------------------
+    def _finished_marker(self) -> str:
+        return os.path.join(self.root, "state", "_finished")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self._is_finished():
+            raise RuntimeError(f"input of {self.root} already ended; start a new job folder")
         held: list[DataFrame] = []
 
         def hold(df: DataFrame) -> DataFrame:
@@ -107,6 +112,15 @@ class StatefulBatches:
         version = self.latest_version()
         state = {name: self.load(name, version) for name in self.states}
         self._write(self.final_step(state), "final")
+        self.spark.createDataFrame([(version,)], "last_batch long").write.mode("overwrite").parquet(
+            self._finished_marker())
+
+    def _is_finished(self) -> bool:
+        try:
+            self.spark.read.schema("last_batch long").parquet(self._finished_marker())
+        except AnalysisException:
+            return False
+        return True
 
     def read(self, name: str) -> DataFrame:
         """All committed rows of output ``name``."""
@@ -120,14 +134,23 @@ class StatefulBatches:
 
 
 def run_batches(stream: DataFrame, job: StatefulBatches, checkpoint: str, *,
-                available_now: bool = True) -> None:
-    """Run ``job`` over ``stream``; with ``available_now``, also finish it."""
+                available_now: bool = True, end_of_input: bool = True):
+    """Run ``job`` over ``stream``.
+
+    With ``available_now`` the query processes what is there and stops; with
+    ``end_of_input`` as well, the input is then taken to have ended and
+    :meth:`StatefulBatches.finish` closes what is open (after which the job
+    accepts no more batches).  Otherwise the running query is returned.
+    """
     writer = stream.writeStream.foreachBatch(job).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
-    if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+    if not available_now:
+        return query
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    if end_of_input:
         job.finish()
+    return query

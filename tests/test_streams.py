@@ -78,9 +78,7 @@ def test_lateness_stream_is_independent_of_batch_cuts_and_restarts(spark, data_r
     checkpoint = fresh_path(spark, "ckpt")
     stage_replay(words_table.where(arrival <= cut), path, arrival_time="recv_time", slices=3)
     job = _lateness_job(spark)
-    query = (read_replay(spark, path).writeStream.foreachBatch(job)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    run_batches(read_replay(spark, path), job, checkpoint, end_of_input=False)
     stage_replay(words_table.where(arrival > cut), path, arrival_time="recv_time", slices=3)
     restarted = _lateness_job(spark, job.root)
     run_batches(read_replay(spark, path), restarted, checkpoint)
@@ -170,3 +168,17 @@ def test_keyed_state_stream_resumes_after_restart(spark, data_root):
     plan = streams.login_ip_changes(read_replay(spark, path))
     run_to_files(plan, out, checkpoint)
     assert diff(read_output(spark, out, plan), root, logins.LOGIN_IP_CHANGE_ALERT_SQL) == ""
+
+
+def test_finished_job_accepts_no_more_input(spark, data_root):
+    import pytest
+
+    root = os.path.join(data_root, "sf0.001")
+    table = read_table(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
+    path, checkpoint = fresh_path(spark, "replay"), fresh_path(spark, "ckpt")
+    stage_replay(table.limit(50), path, arrival_time="recv_time", slices=1)
+    job = _lateness_job(spark)
+    run_batches(read_replay(spark, path), job, checkpoint)
+    stage_replay(table, path, arrival_time="recv_time", slices=1)
+    with pytest.raises(Exception, match="already ended"):
+        run_batches(read_replay(spark, path), _lateness_job(spark, job.root), checkpoint)
