@@ -102,3 +102,61 @@ def test_payment_pairing(spark, events):
     matched = {(r.seq, r.pay.seq) for r in ok}
     timed_out = {r.seq for r in starts} - {r.seq for r in ok}
     assert (matched, timed_out) == _simulate_orders(events)
+
+
+readings = st.lists(st.tuples(st.sampled_from(["s1", "s2"]), st.integers(0, 12).map(lambda m: m * 30_000),
+                              st.integers(0, 5)), min_size=1, max_size=25)
+
+
+@FAST
+@given(readings)
+def test_overheat_triples_match_enumeration(spark, raw):
+    from pyspark.sql import Window
+
+    from eventflow.operators.patterns import earlier_within, ordered_triples
+
+    # Each reading may appear twice as an exact copy (same seq).
+    rows = []
+    for i, (sensor, ms, copies) in enumerate(raw):
+        rows += [(sensor, ms, i)] * (2 if copies == 0 else 1)
+    df = spark.createDataFrame(rows, "sensor string, ms long, seq long")
+    df = df.withColumn("copy", F.row_number().over(Window.partitionBy("sensor", "seq", "ms").orderBy("ms")))
+    pairs = earlier_within(df, key="sensor", time_ms="ms", order=["ms", "seq", "copy"], within_ms=120_000,
+                           carried=[])
+    got = Counter((r.sensor, r.first.seq, r.second.seq, r.seq) for r in ordered_triples(
+        pairs, row_id=["sensor", "ms", "seq", "copy"], order=["ms", "seq", "copy"]).collect())
+
+    ordered = sorted((s, ms, seq, k) for k, (s, ms, seq) in enumerate(rows))
+    expected = Counter()
+    for a in ordered:
+        for b in ordered:
+            for c in ordered:
+                same = a[0] == b[0] == c[0]
+                if same and (a[1], a[2], a[3]) < (b[1], b[2], b[3]) < (c[1], c[2], c[3]) and c[1] - a[1] < 120_000:
+                    expected[(a[0], a[2], b[2], c[2])] += 1
+    assert got == expected
+
+
+logins_feed = st.lists(st.tuples(st.sampled_from(["u", "v"]), st.sampled_from(["A", "B", "C"]),
+                                 st.integers(0, 6)), min_size=1, max_size=30)
+
+
+@FAST
+@given(logins_feed)
+def test_retained_login_flags(spark, feed):
+    from eventflow.operators.running import retained_before
+    from eventflow.plans.prefix import number_bucket
+
+    rows = [(i, T0 + dt.timedelta(seconds=i), user, ip, T0 + dt.timedelta(minutes=t))
+            for i, (user, ip, t) in enumerate(feed)]
+    df = spark.createDataFrame(rows, "seq long, recv_time timestamp, user string, ip string, t timestamp")
+    out = retained_before(df, ["user"], ["recv_time", "seq"], ["t"], ["ip"], number_bucket("seq", 4), "kept")
+    got = {r.seq: (r.kept.ip if r.kept else None) for r in out.collect()}
+
+    kept, expected = {}, {}
+    for seq, _, user, ip, t in rows:
+        previous = kept.get(user)
+        expected[seq] = previous[1] if previous else None
+        if previous is None or t >= previous[0]:
+            kept[user] = (t, ip)
+    assert got == expected
