@@ -8,9 +8,10 @@ one hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventflow.operators.patterns import earlier_within, first_following, ordered_triples
 from eventflow.session import use_utc
 from eventflow.sources.tables import read_table
 
@@ -28,6 +29,56 @@ def _window_counts(df: DataFrame, key: str, size: str, slide: str | None = None)
             .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
 
 
+DAY_MS = 86_400_000
+CLICK_TO_PURCHASE_MS = 15 * 60_000
+
+
+def event_value_triples(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered triples of a user's events with value 40 or more within one day.
+
+    Events of a user are ordered by (time, event id); repeated rows are
+    numbered so the order is strict.  One row per triple, at its third event.
+    """
+    use_utc(spark)
+    high = (read_table(spark, root, "events", ["event_id", "ts", "user_id", "value"])
+            .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull() & (F.col("value") >= 40))
+            .withColumn("ms", F.unix_millis(F.col("ts").cast("timestamp"))))
+    high = high.withColumn("copy", F.row_number().over(
+        Window.partitionBy("user_id", "event_id", "ms").orderBy("value")))
+    order = ["ms", "event_id", "copy"]
+    pairs = earlier_within(high, key="user_id", time_ms="ms", order=order, within_ms=DAY_MS, carried=[])
+    return ordered_triples(pairs, row_id=["user_id", *order], order=order).select(
+        "user_id", F.col("first.event_id").alias("first_id"), F.col("second.event_id").alias("second_id"),
+        F.col("event_id").alias("third_id"))
+
+
+def _clicks_paired(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    events = (read_table(spark, root, "events", ["event_id", "ts", "user_id", "event_type"])
+              .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull()
+                     & F.col("event_type").isin("click", "purchase"))
+              .withColumn("ms", F.unix_millis(F.col("ts").cast("timestamp"))))
+    paired = first_following(events, keys=["user_id"], order=["ms", "event_id"],
+                             bucket=-F.floor(F.col("ms") / F.lit(DAY_MS)),
+                             is_match=F.col("event_type") == "purchase", carried=[], name="buy")
+    clicks = paired.where(F.col("event_type") == "click")
+    ok = F.coalesce(F.col("buy.ms") - F.col("ms") < F.lit(CLICK_TO_PURCHASE_MS), F.lit(False))
+    return clicks.withColumn("matched", ok)
+
+
+def event_click_purchase_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each click paired with the user's first later purchase within 15 minutes."""
+    return (_clicks_paired(spark, root).where("matched")
+            .select("user_id", F.col("event_id").alias("click_id"), F.col("buy.event_id").alias("purchase_id")))
+
+
+def event_click_purchase_timeout(spark: SparkSession, root: str) -> DataFrame:
+    """Clicks not followed by a purchase within 15 minutes, with the deadline."""
+    return (_clicks_paired(spark, root).where(~F.col("matched"))
+            .select("user_id", F.col("event_id").alias("click_id"),
+                    F.timestamp_millis(F.col("ms") + F.lit(CLICK_TO_PURCHASE_MS)).alias("deadline")))
+
+
 def event_type_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Events per type and UTC hour."""
     return _window_counts(_events(spark, root, "event_type"), "event_type", "1 hour")
@@ -63,3 +114,35 @@ WITH x AS (
 SELECT event_type, window_start, window_start + INTERVAL 2 HOUR AS window_end, count(*)::BIGINT AS n
 FROM x GROUP BY 1, 2
 """
+
+EVENT_VALUE_TRIPLES_SQL = """
+WITH h AS (
+  SELECT event_id, user_id, epoch_us(ts) // 1000 AS ms,
+         row_number() OVER (PARTITION BY user_id, event_id, epoch_us(ts) // 1000 ORDER BY value) AS cp
+  FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL AND value >= 40)
+SELECT c.user_id, a.event_id AS first_id, b.event_id AS second_id, c.event_id AS third_id
+FROM h a
+JOIN h b ON a.user_id = b.user_id AND [a.ms, a.event_id, a.cp] < [b.ms, b.event_id, b.cp]
+JOIN h c ON b.user_id = c.user_id AND [b.ms, b.event_id, b.cp] < [c.ms, c.event_id, c.cp]
+        AND c.ms - a.ms < 86400000
+"""
+
+_CLICKS_SQL = """
+WITH e AS (
+  SELECT event_id, user_id, event_type, epoch_us(ts) // 1000 AS ms FROM events
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL AND event_type IN ('click', 'purchase')),
+n AS (
+  SELECT *, min(CASE WHEN event_type = 'purchase' THEN {'ms': ms, 'id': event_id} END)
+              OVER (PARTITION BY user_id ORDER BY ms, event_id
+                    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS b
+  FROM e),
+c AS (SELECT *, coalesce(b.ms - ms < 900000, false) AS matched FROM n WHERE event_type = 'click')
+"""
+
+EVENT_CLICK_PURCHASE_MATCH_SQL = _CLICKS_SQL + """
+SELECT user_id, event_id AS click_id, b.id AS purchase_id FROM c WHERE matched
+"""
+
+EVENT_CLICK_PURCHASE_TIMEOUT_SQL = _CLICKS_SQL + """
+SELECT user_id, event_id AS click_id, make_timestamp((ms + 900000) * 1000) AS deadline FROM c WHERE NOT matched
+"""
