@@ -1,0 +1 @@
+"""The jobs, one function (spark, root) -> DataFrame each, grouped by feed."""

@@ -1,0 +1 @@
+"""Reusable plan shapes: bucketed ordered prefix aggregates and per-row watermarks."""

@@ -1,0 +1 @@
+"""Sinks: text, tab-separated, labelled and key-value outputs."""

@@ -1,0 +1 @@
+"""Sources: Parquet tables, JDBC, text lines, delimited text, literal collections, sequences."""
