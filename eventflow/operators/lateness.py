@@ -27,7 +27,7 @@ from eventflow.plans.watermark import (
 def classify_lateness(df: DataFrame, *, event_ms: str, size_ms: int, delay_ms: int,
                       allowed_ms: int = 0, arrival: tuple[str, str] = ("recv_time", "seq"),
                       bucket_seconds: float | str = DEFAULT_ARRIVAL_BUCKET_SECONDS,
-                      carried_max: int | None = None) -> DataFrame:
+                      carried_max: int | None = None, levels: int = 1) -> DataFrame:
     """Add ``watermark`` (ms), ``window_start_ms`` and ``class`` to every row.
 
     Rows must already be filtered to the ones that take part (for example
@@ -36,7 +36,7 @@ def classify_lateness(df: DataFrame, *, event_ms: str, size_ms: int, delay_ms: i
     """
     ev = F.col(event_ms)
     out = with_watermark_before(df, ev, delay_ms, arrival=arrival, bucket_seconds=bucket_seconds,
-                                carried_max=carried_max)
+                                carried_max=carried_max, levels=levels)
     start = window_start_ms(ev, size_ms)
     return (out.withColumn("window_start_ms", start)
             .withColumn("class", lateness_class(F.col("watermark"), start + F.lit(size_ms), allowed_ms)))

@@ -47,13 +47,23 @@ def arrival_buckets(df: DataFrame, time_col: str) -> tuple[float, int]:
     least ``BUCKETS_PER_PARTITION`` per shuffle partition.  Only the count
     and two numbers reach the driver.
     """
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(time_col)).alias("lo"),
-                   F.max(F.unix_micros(time_col)).alias("hi")).first()
-    if not stats["n"]:
-        return 1.0, 0
+    stats = df.agg(*arrival_stats(time_col)).first()
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    buckets = max(BUCKETS_PER_PARTITION * partitions, -(-stats["n"] // MAX_ROWS_PER_BUCKET))
-    span_us = max(stats["hi"] - stats["lo"], 1)
+    return buckets_for(stats["n"], stats["lo"], stats["hi"], partitions)
+
+
+def arrival_stats(time_col: str) -> list[Column]:
+    """Aggregates ``n``, ``lo`` and ``hi`` (arrival micros) that size buckets."""
+    return [F.count(F.lit(1)).alias("n"), F.min(F.unix_micros(time_col)).alias("lo"),
+            F.max(F.unix_micros(time_col)).alias("hi")]
+
+
+def buckets_for(n: int, lo_us: int | None, hi_us: int | None, partitions: int) -> tuple[float, int]:
+    """Bucket width (seconds) and carry levels for ``n`` rows over ``[lo, hi]``."""
+    if not n:
+        return 1.0, 0
+    buckets = max(BUCKETS_PER_PARTITION * partitions, -(-n // MAX_ROWS_PER_BUCKET))
+    span_us = max(hi_us - lo_us, 1)
     width = max(span_us / buckets, 1.0) / 1_000_000
     return width, (1 if buckets > MAX_BUCKETS_ONE_LEVEL else 0)
 
@@ -61,7 +71,8 @@ def arrival_buckets(df: DataFrame, time_col: str) -> tuple[float, int]:
 def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
                           arrival: tuple[str, str] = ("recv_time", "seq"),
                           bucket_seconds: float | str = DEFAULT_ARRIVAL_BUCKET_SECONDS,
-                          name: str = "watermark", carried_max: int | None = None) -> DataFrame:
+                          name: str = "watermark", carried_max: int | None = None,
+                          levels: int = 1) -> DataFrame:
     """Add ``name``: greatest ``event_ms`` over earlier arrivals minus ``delay_ms``.
 
     Null before the first row.  ``bucket_seconds="auto"`` sizes the arrival
@@ -70,10 +81,10 @@ def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
     arrivals before ``df`` (earlier micro-batches of a stream), if any.
     ``arrival`` names the arrival time column and its tie-breaker; rows equal
     in both are copies and see each other in some order, which cannot change
-    any result because copies carry equal times.
+    any result because copies carry equal times.  ``levels`` is the number
+    of carry levels above the buckets (see ``ordered_prefix``).
     """
     time_col, tie_col = arrival
-    levels = 1
     if bucket_seconds == "auto":
         bucket_seconds, levels = arrival_buckets(df, time_col)
     out = ordered_prefix(

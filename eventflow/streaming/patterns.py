@@ -30,6 +30,7 @@ from eventflow.functions.parse import strict_int, strict_utc_timestamp
 from eventflow.operators.patterns import earlier_within, first_following, ordered_triples
 from eventflow.plans.watermark import with_watermark_before
 from eventflow.streaming.batch_state import StatefulBatches
+from eventflow.streaming.windows import batch_profile
 
 _META = StructType([StructField("max_seen", LongType())])
 _EVENT_BUCKET_MS = 3600 * 1000
@@ -84,13 +85,15 @@ def payment_timeouts(spark: SparkSession, root: str, *, delay_ms: int, within_ms
                  .where(F.col("event_time").isNotNull())
                  .withColumn("ms", F.unix_millis("event_time")))
         seen = _scalar(previous["meta"], "max_seen")
-        marked = with_watermark_before(timed, F.col("ms"), delay_ms, carried_max=seen)
+        profile = batch_profile(timed, "ms")
+        marked = with_watermark_before(timed, F.col("ms"), delay_ms, carried_max=seen,
+                                       bucket_seconds=profile["bucket_seconds"], levels=profile["levels"])
         kept = (marked.where(F.col("watermark").isNull() | (F.col("ms") > F.col("watermark")))
                 .where(F.col("status").isin(created, paid))
                 .select("order_id", "seq", "ms", "event_time", "price",
                         (F.col("status") == paid).alias("is_end")))
         events = hold(previous["events"].unionByName(kept))
-        seen = _greater(seen, _scalar(timed, "ms"))
+        seen = _greater(seen, profile["max_ms"])
         if seen is None:
             return {"meta": _meta(spark, None), "events": events}, {}
         mark = seen - delay_ms
@@ -139,7 +142,10 @@ def overheat_alarms(spark: SparkSession, root: str, *, hot_degrees: int, within_
                  .where(F.col("reading_time").isNotNull())
                  .withColumn("ms", F.unix_millis("reading_time")))
         seen = _scalar(previous["meta"], "max_seen")
-        marked = hold(with_watermark_before(timed, F.col("ms"), 0, carried_max=seen).withColumn(
+        profile = batch_profile(timed, "ms")
+        marked = hold(with_watermark_before(timed, F.col("ms"), 0, carried_max=seen,
+                                            bucket_seconds=profile["bucket_seconds"],
+                                            levels=profile["levels"]).withColumn(
             "late", F.coalesce(F.col("ms") < F.col("watermark"), F.lit(False))))
         dropped = marked.agg(F.lit(batch_id).cast("bigint").alias("batch_id"),
                              F.count_if("late").alias("dropped"))
@@ -151,7 +157,7 @@ def overheat_alarms(spark: SparkSession, root: str, *, hot_degrees: int, within_
                .withColumn("copy", F.row_number().over(copies) + F.coalesce("_copies", F.lit(0)))
                .withColumn("decided", F.lit(False)).select(*hot_schema.fieldNames()))
         rows = hold(previous["hot"].unionByName(new))
-        seen = _greater(seen, _scalar(timed, "ms"))
+        seen = _greater(seen, profile["max_ms"])
         outs = {"dropped": dropped}
         if seen is None:
             return {"meta": _meta(spark, None), "hot": rows}, outs

@@ -32,7 +32,7 @@ from pyspark.sql.types import (
 )
 
 from eventflow.operators.lateness import classify_lateness
-from eventflow.plans.watermark import ALLOWED_LATE, LATE, ON_TIME
+from eventflow.plans.watermark import ALLOWED_LATE, LATE, ON_TIME, arrival_stats, buckets_for
 from eventflow.streaming.batch_state import StatefulBatches
 
 # The greatest event time (ms) or arrival time (us) seen so far.
@@ -52,6 +52,18 @@ def _combine(a: int | None, b: int | None) -> int | None:
     return max(known) if known else None
 
 
+def batch_profile(rows: DataFrame, event_ms: str, arrival: str = "recv_time") -> dict:
+    """One pass over a micro-batch: the greatest event time and how to bucket it.
+
+    Returns ``max_ms`` and the ``bucket_seconds`` and ``levels`` that size
+    the watermark plan for this batch.
+    """
+    stats = rows.agg(F.max(event_ms).alias("max_ms"), *arrival_stats(arrival)).first()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    width, levels = buckets_for(stats["n"], stats["lo"], stats["hi"], partitions)
+    return {"max_ms": stats["max_ms"], "bucket_seconds": width, "levels": levels}
+
+
 def _bounds(size_ms: int):
     return [F.timestamp_millis(F.col("ws")).alias("window_start"),
             F.timestamp_millis(F.col("ws") + F.lit(size_ms)).alias("window_end")]
@@ -68,14 +80,16 @@ def event_time_windows(spark: SparkSession, root: str, *, key: str, event_ms: st
     def step(batch, previous, _batch_id, hold):
         rows = batch.where(F.col(key).isNotNull() & F.col(event_ms).isNotNull())
         seen = _scalar_max(previous["meta"], "max_seen")
+        profile = batch_profile(rows, event_ms)
         classified = classify_lateness(rows, event_ms=event_ms, size_ms=size_ms, delay_ms=delay_ms,
-                                       carried_max=seen)
+                                       carried_max=seen, bucket_seconds=profile["bucket_seconds"],
+                                       levels=profile["levels"])
         counts = (classified.where(F.col("class") != LATE)
                   .groupBy(key, F.col("window_start_ms").alias("ws"))
                   .agg(F.count(F.lit(1)).alias("cnt")))
         merged = hold(previous["open"].unionByName(counts)
                       .groupBy(key, "ws").agg(F.sum("cnt").cast("bigint").alias("cnt")))
-        seen = _combine(seen, _scalar_max(rows, event_ms))
+        seen = _combine(seen, profile["max_ms"])
         if seen is None:
             return {"meta": _meta(spark, None), "open": merged}, {}
         closed = F.col("ws") + F.lit(size_ms - 1) <= F.lit(seen - delay_ms)
@@ -106,8 +120,11 @@ def lateness_windows(spark: SparkSession, root: str, *, key: str, event_ms: str,
     def step(batch, previous, _batch_id, hold):
         rows = batch.where(F.col(key).isNotNull() & F.col(event_ms).isNotNull())
         seen = _scalar_max(previous["meta"], "max_seen")
+        profile = batch_profile(rows, event_ms)
         classified = hold(classify_lateness(rows, event_ms=event_ms, size_ms=size_ms, delay_ms=delay_ms,
-                                            allowed_ms=allowed_ms, carried_max=seen).withColumn(
+                                            allowed_ms=allowed_ms, carried_max=seen,
+                                            bucket_seconds=profile["bucket_seconds"],
+                                            levels=profile["levels"]).withColumn(
             "ws", F.col("window_start_ms")))
         late = classified.where(F.col("class") == LATE).select(
             "seq", key, F.timestamp_millis("ws").alias("window_start"),
@@ -130,7 +147,7 @@ def lateness_windows(spark: SparkSession, root: str, *, key: str, event_ms: str,
             F.lit(ALLOWED_LATE).alias("kind"))
         state = state.withColumn("n_late_ok", F.col("_ok_before") + F.col("b_ok"))
 
-        seen = _combine(seen, _scalar_max(rows, event_ms))
+        seen = _combine(seen, profile["max_ms"])
         watermark = None if seen is None else seen - delay_ms
         if watermark is None:
             return {"meta": _meta(spark, None), "open": state}, {"late": late, "firings": refires}
