@@ -2,7 +2,7 @@
 
 Every function takes the raw frame (batch or streaming) and returns a
 :class:`Split`: ``valid`` holds the typed rows, ``quarantine`` the rejected
-rows exactly as they came (plus a ``reason`` where the contract of the feed
+rows exactly as they came (plus a ``reason`` where the feed
 names one).  Each input row lands in exactly one of the two.  Parsing is done
 with built-in column expressions, so it is pushed into the scan stage and
 runs the same way in batch and streaming plans.

@@ -9,7 +9,7 @@
 * :func:`first_following` finds, for every row, the first later row of its
   key that satisfies a predicate ("followed by" with the first match).
 
-Patterns never skip: matches overlap, as in the reference semantics.
+Patterns never skip: matches overlap.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Small literal inputs given with a job, as a table or a finite stream.
 
-Reference inputs and test feeds are often a handful of literal rows.  As a
+Small fixed inputs and test feeds are often a handful of literal rows.  As a
 table they are a ``createDataFrame`` with an explicit schema.  As a finite
 stream they are staged in list order (an ``order`` column is added and the
 rows are replayed slice by slice), so a streaming job sees them arrive in

@@ -1,4 +1,4 @@
-"""Reading the stored feeds and reference tables."""
+"""Reading the stored feeds and dimension tables."""
 
 from __future__ import annotations
 

@@ -137,6 +137,7 @@ def test_allowed_lateness_refires(spark):
 
 
 def test_lookups(spark):
+    # Names and ages are made up for the test.
     names = spark.createDataFrame([(1, "张三"), (2, "李四"), (3, "王五")], "id int, name string")
     ages = spark.createDataFrame([(1, "18"), (2, "35"), (3, "42")], "id int, age string")
     joined = names.join(ages, "id").orderBy("id")
@@ -189,7 +190,7 @@ def test_text_counts_and_routes(spark):
     counts = word_counts(spark.createDataFrame([("a  b  ",), ("a",), ("",)], "value string"))
     assert _sorted(tuple(r) for r in counts.collect()) == [("", 2), ("a", 2), ("b", 1)]
 
-    routed = route_labels(spark.createDataFrame([("hadoop hive",), ("spark flink",)], "value string"),
+    routed = route_labels(spark.createDataFrame([("hadoop hive",), ("spark storm",)], "value string"),
                           [("first", F.col("value").contains("hadoop"))], default="second")
     assert [r.routes for r in routed.collect()] == [["first"], ["second"]]
     assert select_route(routed, "second", ["first", "second"]).count() == 1
@@ -198,7 +199,7 @@ def test_text_counts_and_routes(spark):
 
 
 def test_placement_and_connect(spark):
-    lines = spark.createDataFrame([("hello laowang",), ("spark flink",), ("hello tony",), ("hive hadoop",)],
+    lines = spark.createDataFrame([("hello laowang",), ("spark storm",), ("hello tony",), ("hive hadoop",)],
                                   "value string")
     labelled = lines.withColumn("part", F.when(F.col("value").contains("hello"), 0).otherwise(1))
     placed = place_by(labelled, F.col("part"), 2).withColumn("pid", F.spark_partition_id())
