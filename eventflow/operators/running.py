@@ -15,17 +15,24 @@ from eventflow.plans.prefix import Prefix, ordered_prefix
 
 
 def running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | None,
-                  name: str = "n") -> DataFrame:
-    """``name``: rows of the key up to and including this one."""
+                  name: str = "n", collapse_copies: bool = False) -> DataFrame:
+    """``name``: rows of the key up to and including this one.
+
+    ``collapse_copies`` merges exact copies before sorting (see
+    :func:`eventflow.plans.prefix.ordered_prefix`), for feeds with heavy
+    redelivery.
+    """
     return ordered_prefix(df, keys=keys, order=order, bucket=bucket,
-                          prefixes=[Prefix(name, "count")], include_current=True)
+                          prefixes=[Prefix(name, "count")], include_current=True,
+                          collapse_copies=collapse_copies)
 
 
 def running_sum(df: DataFrame, keys: list[str], value: Column, order: list[Column],
-                bucket: Column | None, name: str = "total") -> DataFrame:
+                bucket: Column | None, name: str = "total", collapse_copies: bool = False) -> DataFrame:
     """``name``: sum of ``value`` over this and all earlier rows of the key."""
     return ordered_prefix(df, keys=keys, order=order, bucket=bucket,
-                          prefixes=[Prefix(name, "sum", value)], include_current=True)
+                          prefixes=[Prefix(name, "sum", value)], include_current=True,
+                          collapse_copies=collapse_copies)
 
 
 def running_mean(df: DataFrame, keys: list[str], value: Column, order: list[Column],

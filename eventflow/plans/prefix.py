@@ -80,7 +80,8 @@ def _merge(p: Prefix, carry: Column, inner: Column) -> Column:
 
 def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
                    bucket: Column | None, prefixes: list[Prefix],
-                   include_current: bool, levels: int | None = None) -> DataFrame:
+                   include_current: bool, levels: int | None = None,
+                   collapse_copies: bool = False) -> DataFrame:
     """Add one column per ``Prefix``, aggregated over the row's key in ``order``.
 
     ``include_current`` selects "this and all earlier rows" (a running
@@ -100,12 +101,72 @@ def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
     at all per key, where one key's bucket table stays small (a year of
     minutes is half a million rows) and an extra level would only add
     shuffles.
+
+    With ``collapse_copies`` exact copies (rows equal in every column) are
+    merged first, by partial aggregation inside each task before any
+    shuffle, the prefix runs over distinct rows weighted by their number of
+    copies, and the copies are re-created afterwards in chunks of
+    ``COPY_CHUNK`` spread over tasks.  That keeps a feed where one redelivered
+    row accounts for a large share of all rows from sorting them all in one
+    task, at the price of one more shuffle of the distinct rows.
     """
     if levels is None:
         levels = 0 if keys else 1
+    if collapse_copies:
+        return _collapsed_prefix(df, keys, order, bucket, prefixes, include_current, levels)
     return _prefix(df, keys, order, bucket, prefixes, include_current, levels, depth=0)
 
 
+# Copies re-created per task when collapsed copies are expanded again.
+COPY_CHUNK = 100_000
+_COPIES = "_ef_copies"
+
+
+def _collapsed_prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | None,
+                      prefixes: list[Prefix], include_current: bool, levels: int) -> DataFrame:
+    columns = df.columns
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COPIES))
+    m = F.col(_COPIES)
+
+    def weighted(p: Prefix) -> Prefix:
+        if p.kind == "count":
+            present = F.lit(1) if p.value is None else F.when(p.value.isNotNull(), F.lit(1)).otherwise(0)
+            return Prefix(f"_ef_x_{p.name}", "sum", present * m)
+        if p.kind == "sum":
+            return Prefix(f"_ef_x_{p.name}", "sum", p.value * m)
+        return Prefix(f"_ef_x_{p.name}", p.kind, p.value)
+
+    values = distinct.withColumns({f"_ef_v_{p.name}": (p.value if p.value is not None else F.lit(1))
+                                   for p in prefixes})
+    before = _prefix(values, keys, order, bucket, [weighted(p) for p in prefixes],
+                     False, levels, depth=0)
+
+    # Copy k (1-based) of a row sees the earlier copies of itself as well.
+    few = before.where(m <= COPY_CHUNK).withColumn("_ef_k", F.explode(F.sequence(F.lit(1), m)))
+    many = (before.where(m > COPY_CHUNK)
+            .withColumn("_ef_c", F.explode(F.sequence(F.lit(0), F.floor((m - 1) / COPY_CHUNK))))
+            .repartition("_ef_c", *keys)
+            .withColumn("_ef_k", F.explode(F.sequence(
+                F.col("_ef_c") * COPY_CHUNK + 1, F.least(m, (F.col("_ef_c") + 1) * COPY_CHUNK))))
+            .drop("_ef_c"))
+    rows = few.unionByName(many)
+    j = F.col("_ef_k") if include_current else F.col("_ef_k") - 1
+    out = {}
+    for p in prefixes:
+        earlier, v = F.col(f"_ef_x_{p.name}"), F.col(f"_ef_v_{p.name}")
+        if p.kind == "count":
+            present = F.lit(1) if p.value is None else F.when(v.isNotNull(), F.lit(1)).otherwise(0)
+            out[p.name] = F.coalesce(earlier, F.lit(0)) + j * present
+        elif p.kind == "sum":
+            out[p.name] = (F.when((j == 0) | v.isNull(), earlier)
+                           .otherwise(F.coalesce(earlier, F.lit(0)) + j * v))
+        else:
+            combine = F.greatest if p.kind == "max" else F.least
+            out[p.name] = F.when(j == 0, earlier).otherwise(combine(earlier, v))
+    temps = [_COPIES, "_ef_k"] + [f"_ef_x_{p.name}" for p in prefixes] + [f"_ef_v_{p.name}" for p in prefixes]
+    return rows.withColumns(out).drop(*temps)
+
+
 # Buckets grouped into one bucket of the next level when carries are summed.
 CARRY_FANOUT = 1024
 

@@ -72,7 +72,7 @@ def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
                           arrival: tuple[str, str] = ("recv_time", "seq"),
                           bucket_seconds: float | str = DEFAULT_ARRIVAL_BUCKET_SECONDS,
                           name: str = "watermark", carried_max: int | None = None,
-                          levels: int = 1) -> DataFrame:
+                          levels: int = 1, collapse_copies: bool = False) -> DataFrame:
     """Add ``name``: greatest ``event_ms`` over earlier arrivals minus ``delay_ms``.
 
     Null before the first row.  ``bucket_seconds="auto"`` sizes the arrival
@@ -82,7 +82,8 @@ def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
     ``arrival`` names the arrival time column and its tie-breaker; rows equal
     in both are copies and see each other in some order, which cannot change
     any result because copies carry equal times.  ``levels`` is the number
-    of carry levels above the buckets (see ``ordered_prefix``).
+    of carry levels above the buckets; ``collapse_copies`` merges exact
+    copies before sorting (both as in ``ordered_prefix``).
     """
     time_col, tie_col = arrival
     if bucket_seconds == "auto":
@@ -91,7 +92,7 @@ def with_watermark_before(df: DataFrame, event_ms: Column, delay_ms: int, *,
         df, keys=[], order=[F.col(time_col), F.col(tie_col)],
         bucket=time_bucket(time_col, bucket_seconds),
         prefixes=[Prefix("_ef_max_before", "max", event_ms)],
-        include_current=False, levels=levels)
+        include_current=False, levels=levels, collapse_copies=collapse_copies)
     seen = F.col("_ef_max_before")
     if carried_max is not None:
         seen = F.greatest(seen, F.lit(carried_max))

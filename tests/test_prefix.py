@@ -61,7 +61,10 @@ def test_auto_sized_watermark_equals_fixed(spark):
                                "seq long, recv_time timestamp, ev long")
     fixed = with_watermark_before(df, F.col("ev"), 5, bucket_seconds=1.0)
     auto = with_watermark_before(df, F.col("ev"), 5, bucket_seconds="auto")
-    assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, auto.collect()))
+    collapsed = with_watermark_before(df.union(df.limit(40)), F.col("ev"), 5, collapse_copies=True)
+    plain = with_watermark_before(df.union(df.limit(40)), F.col("ev"), 5)
+    assert sorted(map(tuple, fixed.collect()), key=repr) == sorted(map(tuple, auto.collect()), key=repr)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, collapsed.collect()), key=repr)
 
 
 def test_empty_inputs(spark):
@@ -76,3 +79,21 @@ def test_empty_inputs(spark):
     rows = spark.createDataFrame([], "k string, ms long, seq long")
     pairs = earlier_within(rows, key="k", time_ms="ms", order=["ms", "seq"], within_ms=1000, carried=[])
     assert ordered_triples(pairs, row_id=["k", "ms", "seq"], order=["ms", "seq"]).count() == 0
+
+
+def test_collapsed_copies_equal_plain_prefix(spark, monkeypatch):
+    import eventflow.plans.prefix as prefix_plan
+
+    monkeypatch.setattr(prefix_plan, "COPY_CHUNK", 2)  # exercise the chunked expansion
+    rows = _rows(5, 200)
+    rows += [rows[3]] * 6 + [rows[40]] * 2 + [rows[41]] * 3
+    df = spark.createDataFrame(rows, "k string, t long, s long, v int")
+    prefixes = [Prefix("n", "count"), Prefix("nv", "count", F.col("v")), Prefix("total", "sum", F.col("v")),
+                Prefix("hi", "max", F.col("v")), Prefix("lo", "min", F.col("v")),
+                Prefix("last", "max", F.struct("t", "s", "v"))]
+    for include_current in (True, False):
+        args = dict(keys=["k"], order=[F.col("t"), F.col("s")], bucket=number_bucket("t", 97),
+                    prefixes=prefixes, include_current=include_current)
+        plain = ordered_prefix(df, **args)
+        collapsed = ordered_prefix(df, collapse_copies=True, **args)
+        assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, collapsed.collect()), key=repr)
