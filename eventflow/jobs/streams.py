@@ -126,16 +126,19 @@ def word_running_count_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_running_avg_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Per usable reading, the sensor's cumulative mean temperature from its second reading on."""
     feed = replay_feed(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"])
     return run_stream(spark, sensor_running_means(feed), "sensor-running-avg")
 
 
 def login_ip_change_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid login, flagged when its address differs from the user's retained login."""
     feed = replay_feed(spark, root, "logins", ["seq", "ip", "username", "time", "recv_time"])
     return run_stream(spark, login_ip_changes(feed), "login-ip-change")
 
 
 def login_ip_match_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Adjacent logins of a user from different addresses within 120 s of arrival."""
     feed = replay_feed(spark, root, "logins", ["seq", "ip", "username", "recv_time"])
     return run_stream(spark, login_ip_matches(feed), "login-ip-match")
 
@@ -181,6 +184,7 @@ def word_lateness_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFr
 
 
 def word_lateness_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Window firings under allowed lateness (the late rows are a second output)."""
     return word_lateness_stream_outputs(spark, root)[0]
 
 
@@ -211,6 +215,7 @@ def order_timeout_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFr
 
 
 def order_timeout_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Creations not paid within 15 minutes, emitted once the watermark passes the deadline."""
     return order_timeout_stream_outputs(spark, root)[0]
 
 
@@ -224,6 +229,7 @@ def sensor_alarm_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFra
 
 
 def sensor_alarm_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Overheating triples, each emitted once no earlier peer can still arrive."""
     return sensor_alarm_stream_outputs(spark, root)[0]
 
 
@@ -276,6 +282,7 @@ def file_word_count_stream_job(spark: SparkSession, root: str, text_out: str | N
 
 
 def file_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Running count of every token occurrence of the lines read as a finite stream."""
     return file_word_count_stream_job(spark, root)
 
 
