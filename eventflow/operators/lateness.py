@@ -82,19 +82,16 @@ def window_firings(classified: DataFrame, keys: list[str], size_ms: int,
     allowed-late row then re-fires the window with the count of all its rows
     so far.  On-time rows always precede allowed-late rows of the same window
     because the watermark never decreases, so the count of the k-th
-    allowed-late firing is ``on_time + k``.
+    allowed-late firing is ``on_time + k``.  One pass: both window functions
+    partition by the window, so the rows are shuffled once.
     """
     group = [*keys, "window_start_ms"]
-    on_time = (classified.where(F.col("class") == ON_TIME)
-               .groupBy(*group).agg(F.count(F.lit(1)).alias("_on_time")))
-    first = on_time.select(*group, F.col("_on_time").alias("cnt"), F.lit(ON_TIME).alias("kind"))
-
-    late_ok = classified.where(F.col("class") == ALLOWED_LATE)
-    w = Window.partitionBy(*group).orderBy(*[F.col(c) for c in arrival])
-    refires = (late_ok.withColumn("_k", F.row_number().over(w))
-               .join(on_time, on=group, how="left")
-               .select(*group,
-                       (F.coalesce(F.col("_on_time"), F.lit(0)) + F.col("_k")).cast("bigint").alias("cnt"),
-                       F.lit(ALLOWED_LATE).alias("kind")))
-    return (first.unionByName(refires)
-            .select(*keys, *_bounds(size_ms), "cnt", "kind"))
+    kind = F.col("class")
+    per_window = Window.partitionBy(*group)
+    per_class = Window.partitionBy(*group, "class").orderBy(*[F.col(c) for c in arrival])
+    counted = (classified.where(kind != LATE)
+               .withColumn("_ef_on", F.count(F.when(kind == ON_TIME, F.lit(1))).over(per_window))
+               .withColumn("_ef_k", F.row_number().over(per_class)))
+    fires = counted.where(((kind == ON_TIME) & (F.col("_ef_k") == 1)) | (kind == ALLOWED_LATE))
+    cnt = F.when(kind == ON_TIME, F.col("_ef_on")).otherwise(F.col("_ef_on") + F.col("_ef_k"))
+    return fires.select(*keys, *_bounds(size_ms), cnt.cast("bigint").alias("cnt"), kind.alias("kind"))
