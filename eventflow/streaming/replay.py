@@ -33,10 +33,15 @@ def stage_replay(df: DataFrame, path: str, *, arrival_time: str, slices: int = 8
     key = F.col(arrival_time)
     is_time = dict(df.dtypes)[arrival_time].startswith("timestamp")
     numeric = F.unix_micros(key) if is_time else key
-    slices = max(slices, -(-df.count() // MAX_ROWS_PER_SLICE))
-    cuts = (df.select(numeric.cast("double").alias("_ef_arrival"))
-            .approxQuantile("_ef_arrival", [i / slices for i in range(1, slices)], 0.001)
-            if slices > 1 else [])
+    # Row count and candidate cut points in one pass; more cuts are taken
+    # than needed so that the slice count can still grow with the row count.
+    fractions = [i / 256 for i in range(1, 256)]
+    stats = df.agg(F.count(F.lit(1)).alias("n"),
+                   F.percentile_approx(numeric, fractions, 1000).alias("q")).first()
+    slices = max(slices, -(-stats["n"] // MAX_ROWS_PER_SLICE))
+    quantiles = stats["q"] or []
+    cuts = [quantiles[min(len(quantiles) - 1, round(i * 256 / slices) - 1)]
+            for i in range(1, slices)] if quantiles and slices > 1 else []
     bounds = sorted({int(c) for c in cuts})
     edges = [None, *bounds, None]
     for lo, hi in zip(edges[:-1], edges[1:]):
