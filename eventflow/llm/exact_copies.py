@@ -49,7 +49,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
         "content-runs")
     # At most SLICE_SHARE texts are in slices, so this table is small.
     joined = (runs.where("in_slices and place = 1").groupBy("text_sha256")
-              .agg(F.min_by("run_id", F.struct(-F.col("run_length"), "run_id")).alias("joined_id"),
+              .agg(F.min_by("run_id", F.struct(-F.col("run_length"), F.isnull("run_id"), "run_id")).alias("joined_id"),
                    F.sum("run_size").alias("joined_size")))
     keep_id = F.coalesce("joined_id", "run_id")
     return runs.join(F.broadcast(joined), "text_sha256", "left").select(
