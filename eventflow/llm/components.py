@@ -1,0 +1,35 @@
+"""Connected components of a link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventflow.llm.common import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The smallest node that each linked node reaches: ``node, component``.
+
+    ``links`` has columns ``a`` and ``b``, never null.  Every pass ties a node's
+    larger neighbours, then its smaller ones, to the smallest node among them.
+    Distances shrink fast, so a few passes do, and no component is gathered.
+    """
+    pairs = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    state = None
+    while True:
+        both = pairs.union(pairs.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+        large = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .where("a <> b").union(pairs.join(least, "a").select("a", F.col("least").alias("b")).where("a <> b"))
+                 .distinct())
+        least = large.groupBy("a").agg(F.min("b").alias("least"))
+        small = (large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+                 .union(least.select("a", F.col("least").alias("b"))).distinct())
+        pairs = stored(small, "links")
+        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                pairs.select("b", "b").distinct())
+        state = now

@@ -19,6 +19,10 @@ from eventflow.sources.tables import read_table
 #: about that share.  There can be no more such texts than this number.
 SLICE_SHARE = 1000
 
+#: Characters of a text that splitters hold.  Texts with the same beginning are
+#: told apart by a hash, so splitters stay small and templates are dealt out too.
+HEAD_CHARS = 24
+
 
 def find_copies(docs: DataFrame) -> DataFrame:
     """Say for each document which one stays of all that have its text.
@@ -36,12 +40,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
               .where(F.col("count") * SLICE_SHARE > total)
               .select("body_hash", F.ceil(F.col("count") * SLICE_SHARE / F.lit(max(total, 1))).alias("slices")))
     sliced = (rows.join(F.broadcast(common), F.xxhash64("body") == F.col("body_hash"), "left")
-              .select("doc_id", "length", "body", F.col("slices").isNotNull().alias("in_slices"),
+              .select("doc_id", "length", "body", F.substring("body", 1, HEAD_CHARS).alias("head"),
+                      F.xxhash64("body").alias("tail"), F.col("slices").isNotNull().alias("in_slices"),
                       F.coalesce(F.pmod(F.xxhash64("doc_id"), "slices"), F.lit(0)).alias("slice")))
-    equal = Window.partitionBy("body", "slice")
+    equal = Window.partitionBy("head", "tail", "slice", "body")
     best_first = equal.orderBy(F.desc("length"), F.asc_nulls_last("doc_id"))
     runs = stored(
-        sliced.repartitionByRange("body", "slice")
+        sliced.repartitionByRange("head", "tail", "slice")
         .select("doc_id", "in_slices", F.sha2("body", 256).alias("text_sha256"),
                 F.first("doc_id").over(best_first).alias("run_id"),
                 F.first("length").over(best_first).alias("run_length"),

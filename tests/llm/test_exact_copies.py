@@ -36,6 +36,6 @@ def test_sliced_and_whole_groups_agree(make_docs, monkeypatch):
 def test_odd_tables(make_docs):
     docs = make_docs([(1, "x"), (1, "x"), (None, "x"), (None, "y")]).withColumn("body", F.lit(1))
     found = sorted(exact_copies.find_copies(docs).select("doc_id", "keep_id", "group_size", "kept").collect(), key=str)
-    assert [tuple(r) for r in found] == [(1, 1, 3, True), (1, 1, 3, True), (None, None, 1, True), (None, 1, 3, False)]
+    assert [tuple(r) for r in found] == [(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True)]
     assert exact_copies.find_copies(docs.limit(0)).count() == 0
     assert {r.doc_id for r in exact_copies.drop_copies(make_docs(ROWS)).collect()} == {2, 8, 4, 6, 10, 11}
