@@ -21,7 +21,7 @@ from eventflow.llm.common import broadcast_value, slices, texts
 from eventflow.sources.tables import read_table
 
 WORDS = re.compile(r"\w+")
-PASSAGE_WORDS = 5
+PASSAGE_WORDS = 2
 LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 18
 DIMENSIONS = 4
@@ -32,6 +32,10 @@ RATE = 0.15
 LEAST_DOCUMENTS = 10
 #: Share of the steepest slope below which a value moves in proportion to its slope.
 DAMPING = 0.006
+#: Log-odds of a passage of which nothing is known.  As it is fixed, clean words stay near 0.
+BIAS = -3.0
+#: A passage whose probability is this near its label has no more to teach.
+SETTLED = 0.13
 
 #: Labelled documents of each class to learn from, and the longest of them.
 LEARN_DOCUMENTS = 1200
@@ -101,29 +105,30 @@ class ToxicityModel:
 
 
 def _train(words, starts, known, text_words, at, labels, seed) -> tuple[np.ndarray, float]:
-    """Fit vectors, classifier and bias to labelled passages by full-batch Adam steps."""
+    """Fit vectors and classifier to labelled passages by full-batch Adam steps."""
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (DIMENSIONS, BUCKETS)) * known
-    out, bias = np.ones(DIMENSIONS), np.array([-2.0])
+    out = np.ones(DIMENSIONS)
     sizes = np.diff(starts, append=len(words))
     lengths = np.diff(at, append=len(text_words))
     of_word, of_passage = np.repeat(np.arange(len(starts)), sizes), np.repeat(np.arange(len(at)), lengths)
     shares = np.where(labels == 1, 0.3 / max(1, (labels == 1).sum()), 0.7 / max(1, (labels == 0).sum())) * (labels >= 0)
-    values, momenta = [vectors, out, bias], None
+    values, momenta = [vectors, out], None
     for step in range(1, STEPS + 1):
         by_word = np.stack([np.add.reduceat(v[words], starts) / sizes for v in vectors])
         means = np.stack([np.add.reduceat(w[text_words], at) / PASSAGE_WORDS for w in by_word])
-        error = (1 / (1 + np.exp(-np.clip(out @ means + bias, -30, 30))) - labels) * shares
+        error = 1 / (1 + np.exp(-np.clip(out @ means + BIAS, -30, 30))) - labels
+        error = np.where(np.abs(error) > SETTLED, error, 0) * shares
         to_word = np.bincount(text_words, (error / PASSAGE_WORDS)[of_passage], len(starts))
         to_bucket = np.bincount(words, (to_word / sizes)[of_word], BUCKETS)
-        slopes = [out[:, None] * (to_bucket * known), means @ error, np.array([error.sum()])]
+        slopes = [out[:, None] * (to_bucket * known), means @ error]
         momenta = momenta or [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         for value, slope, (first, second) in zip(values, slopes, momenta, strict=True):
             first += 0.1 * (slope - first)
             second += 0.01 * (slope**2 - second)
             value -= RATE * (first / (1 - 0.9**step)) / (
                 np.sqrt(scale := second / (1 - 0.99**step)) + DAMPING * np.sqrt(scale.max()) + 1e-12)
-    return out @ vectors, float(bias[0])
+    return out @ vectors, BIAS
 
 
 def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
