@@ -12,7 +12,7 @@ SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of documents that Python code handles at once, which bounds its working memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:

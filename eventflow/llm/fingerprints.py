@@ -24,6 +24,9 @@ SAMPLES = 32
 DIGITS = 4
 NO_WORDS = "0" * (SAMPLES * DIGITS)
 
+#: Stands for a missing ``doc_id`` in joins.
+NO_ID = -(1 << 63)
+
 _HALF = 1 << 31
 
 
@@ -86,33 +89,29 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     document in descending order of ``doc_id``.  Returns ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``.  A
     null text is empty; texts without words are alike.  Rows that repeat a
-    ``doc_id`` are one document, with the last of their texts in code point
-    order; rows without ``doc_id`` are one document after the smallest.
+    ``doc_id`` are one document, with the longest of their texts; rows without
+    ``doc_id`` are one document after the smallest.
     """
-    whole = docs.groupBy("doc_id").agg(F.max(whole_text()).alias("text"))
-    order = stored(next_documents(docs.groupBy("doc_id").agg(
-        F.max(F.struct(whole_text().alias("text"), F.char_length(whole_text()).alias("n"))).getField("n").alias("n_chars"))),
-        "next-documents")
-    wanted = order.select(F.col("next_id").alias("from_id"), F.col("doc_id").alias("to_id"),
-                          F.floor(F.col("n_chars") / 3).alias("missing"))
-    heads = whole.join(wanted, F.col("doc_id").eqNullSafe(F.col("from_id"))).select(
-        "to_id", "missing", F.expr("substring(text, 1, cast(missing as int))").alias("head"))
-    kept = F.expr("substring(text, 1, cast(char_length(text) - missing as int))")
-    pairs = whole.join(heads, F.col("doc_id").eqNullSafe(F.col("to_id"))).select(
-        "doc_id", "text", F.concat(kept, "head").alias("edited"))
-    both = stored(pairs.select("doc_id", F.char_length("text").alias("n_chars"),
-                               F.sha2("edited", 256).alias("edited_sha256"), "text", "edited"), "edited-texts")
-    bodies = both.select("doc_id", F.posexplode(F.array("text", "edited")).alias("edition", "text"))
+    rows = docs.select(F.coalesce(F.col("doc_id"), F.lit(NO_ID)).alias("doc_id"), whole_text().alias("text"))
+    length = F.char_length("text")
+    order = stored(next_documents(rows.groupBy("doc_id").agg(F.max(length).alias("n_chars"))), "next-documents")
+    # From here to the fingerprints all joins and groups are by doc_id, so the texts are shuffled once.
+    whole = rows.groupBy("doc_id").agg(F.max(F.struct(length.alias("n"), "text")).getField("text").alias("text"))
+    wanted = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("to_id"),
+                          F.floor(F.col("n_chars") / 3).cast("int").alias("missing"))
+    heads = whole.join(wanted, "doc_id").select(
+        F.col("to_id").alias("doc_id"), "missing", F.substring("text", F.lit(1), F.col("missing")).alias("head"))
+    kept = F.substring("text", F.lit(1), length - F.col("missing"))
+    pairs = whole.join(heads, "doc_id").select("doc_id", "text", F.concat(kept, "head").alias("edited"))
+    bodies = pairs.select("doc_id", F.posexplode(F.array("text", "edited")).alias("edition", "text"))
     signed = fingerprints(bodies, ["doc_id", "edition"]).groupBy("doc_id").agg(
         F.max(F.when(F.col("edition") == 0, F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("edition") == 1, F.col("fingerprint"))).alias("edited_fingerprint"))
-    signed = stored(signed, "fingerprints")
-    found = (both.select("doc_id", "n_chars", "edited_sha256").join(order.select(F.col("doc_id").alias("id"), "next_id"),
-                                                                    F.col("doc_id").eqNullSafe(F.col("id")))
-             .join(signed.withColumnRenamed("doc_id", "own"), F.col("doc_id").eqNullSafe(F.col("own")), "left")
-             .join(signed.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("next_fingerprint")),
-                   F.col("next_id").eqNullSafe(F.col("other")), "left")
-             .fillna(NO_WORDS, ["fingerprint", "edited_fingerprint", "next_fingerprint"]))
+    signed = stored(pairs.select("doc_id", length.alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+                    .join(signed, "doc_id", "left").fillna(NO_WORDS), "fingerprints")
+    following = signed.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    found = (signed.join(order.select("doc_id", "next_id"), "doc_id").join(following, "next_id")
+             .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
     return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                         likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                         likeness("fingerprint", "next_fingerprint").alias("near_next"))
