@@ -17,7 +17,7 @@ from eventflow.llm.common import WORD, stored, whole_text
 from eventflow.sources.tables import read_table
 
 #: Rows in a piece of a source's random order; pieces are ordered side by side.
-PIECE_ROWS = 20_000
+PIECE_ROWS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_epochs: float) -> DataFrame:

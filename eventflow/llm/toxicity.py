@@ -38,15 +38,22 @@ BIAS = -3.0
 SETTLED = 0.13
 
 #: Labelled documents of each class to learn from, and the longest of them.
-LEARN_DOCUMENTS = 1200
+LEARN_DOCUMENTS = 1000
 LEARN_CHARS = 50_000
 
 #: Words a worker remembers the weights of; beyond it the memory starts anew.
 REMEMBERED_WORDS = 1_000_000
 
 
-def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def subwords(words: list[str], at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams of the words, end to end, and where each word starts."""
+    parts = [_subwords(words[start:start + at_once]) for start in range(0, len(words), at_once)]
+    ends = np.cumsum([0, *(len(buckets) for buckets, _ in parts)])
+    return (np.concatenate([buckets for buckets, _ in parts]),
+            np.concatenate([starts + end for (_, starts), end in zip(parts, ends[:-1], strict=True)]))
+
+
+def _subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(word) + 2 for word in words])
     letters = np.frombuffer(f"<{'><'.join(words)}>".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     word = np.repeat(np.arange(len(words)), sizes)
@@ -58,7 +65,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         for k in range(n):
             hashed = (hashed ^ letters[fits + k]) * np.uint64(0x9E3779B97F4A7C15)
             hashed ^= hashed >> np.uint64(29)
-        buckets.append((hashed % np.uint64(BUCKETS)).astype(np.int64))
+        buckets.append((hashed % np.uint64(BUCKETS)).astype(np.int32))
         owners.append(word[fits])
     buckets, owners = np.concatenate(buckets), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
@@ -111,7 +118,7 @@ def _train(words, starts, known, text_words, at, labels, seed) -> tuple[np.ndarr
     out = np.ones(DIMENSIONS)
     sizes = np.diff(starts, append=len(words))
     lengths = np.diff(at, append=len(text_words))
-    of_word, of_passage = np.repeat(np.arange(len(starts)), sizes), np.repeat(np.arange(len(at)), lengths)
+    of_passage = np.repeat(np.arange(len(at), dtype=np.int32), lengths)
     shares = np.where(labels == 1, 0.3 / max(1, (labels == 1).sum()), 0.7 / max(1, (labels == 0).sum())) * (labels >= 0)
     values, momenta = [vectors, out], None
     for step in range(1, STEPS + 1):
@@ -120,7 +127,7 @@ def _train(words, starts, known, text_words, at, labels, seed) -> tuple[np.ndarr
         error = 1 / (1 + np.exp(-np.clip(out @ means + BIAS, -30, 30))) - labels
         error = np.where(np.abs(error) > SETTLED, error, 0) * shares
         to_word = np.bincount(text_words, (error / PASSAGE_WORDS)[of_passage], len(starts))
-        to_bucket = np.bincount(words, (to_word / sizes)[of_word], BUCKETS)
+        to_bucket = np.bincount(words, np.repeat((to_word / sizes).astype(np.float32), sizes), BUCKETS)
         slopes = [out[:, None] * (to_bucket * known), means @ error]
         momenta = momenta or [(np.zeros_like(v), np.zeros_like(v)) for v in values]
         for value, slope, (first, second) in zip(values, slopes, momenta, strict=True):
@@ -145,12 +152,12 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
         return ToxicityModel(np.zeros(BUCKETS), 30.0 if len(toxic) and toxic.min() else -30.0)
     names = {word: n for n, word in enumerate(dict.fromkeys(word for words in split for word in words))}
     words, starts = subwords(list(names))
-    text_words = np.array([names[word] for one in split for word in one])
+    text_words = np.fromiter((names[word] for one in split for word in one), np.int32)
     begins = np.cumsum([0, *map(len, split)])
     at = np.concatenate([start + passages(len(one)) for start, one in zip(begins[:-1], split, strict=True)])
     text = np.repeat(np.arange(len(split)), [len(passages(len(one))) for one in split])
     labels = toxic[text].astype(float)
-    pairs = np.unique(np.repeat(np.arange(len(split)), np.diff(begins)) * len(names) + text_words)
+    pairs = np.unique(np.repeat(np.arange(len(split)), np.diff(begins)) * len(names) + text_words.astype(np.int64))
     found_in = np.bincount(pairs % len(names), minlength=len(names))
     known = np.bincount(words, np.repeat(found_in, np.diff(starts, append=len(words))), BUCKETS) >= LEAST_DOCUMENTS
     picked = np.full(len(at), -1.0)
