@@ -119,8 +119,7 @@ def age_lookup_broadcast(spark: SparkSession, root: str) -> DataFrame:
     members = read_table(spark, root, "members", ["id", "username", "age", "updated_at"])
     latest = latest_per_key(members, "username", ["age"], ["updated_at", "id"])
     return lookup_with_default(logins, latest, probe_key="username", dim_key="username",
-                               values=["age"], defaults={"age": UNKNOWN_MEMBER_AGE},
-                               size_bound=members.select("id")).select("seq", "username", "age")
+                               values=["age"], defaults={"age": UNKNOWN_MEMBER_AGE}).select("seq", "username", "age")
 
 
 def login_member_join(spark: SparkSession, root: str) -> DataFrame:

@@ -88,6 +88,8 @@ def ingest_order_events(raw: DataFrame) -> Split:
 
 
 # The action fields, each kept as a variant so its JSON type can be checked.
+#: A number as JSON writes it.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _ACTION_FIELDS = "struct<userID: variant, eventTime: variant, productID: variant, productPrice: variant>"
 
 
@@ -109,13 +111,17 @@ def ingest_actions(raw: DataFrame) -> Split:
     outputs happens after a generator, which keeps the optimizer from
     copying the parse into the filters.
     """
-    fields = F.try_variant_get(F.try_parse_json("value"), "$", _ACTION_FIELDS)
+    # The parser stops after a first value, so the line is parsed as a member that another must follow.
+    parsed = F.try_parse_json(F.concat(F.lit('{"line":'), F.col("value"), F.lit(',"end":1}')))
+    fields = F.when(F.try_variant_get(parsed, "$.end", "int") == 1, F.try_variant_get(parsed, "$.line", _ACTION_FIELDS))
     user, when, item, cost = (fields[name] for name in ("userID", "eventTime", "productID", "productPrice"))
     event_time = strict_utc_timestamp(F.try_variant_get(when, "$", "string"))
     ok = F.coalesce(fields.isNotNull() & (_variant_type(user) == "STRING")
                     & (_variant_type(when) == "STRING") & event_time.isNotNull(), F.lit(False))
     cost_type = _variant_type(cost)
-    price = (F.when(cost_type == "STRING", F.try_variant_get(cost, "$", "string").try_cast("double"))
+    price = (F.when(cost_type == "STRING", F.when(
+        F.try_variant_get(cost, "$", "string").rlike(JSON_NUMBER),
+        F.try_variant_get(cost, "$", "string").try_cast("double")))
              .when(cost_type.startswith("DECIMAL") | cost_type.isin("BIGINT", "DOUBLE", "FLOAT"),
                    F.try_variant_get(cost, "$", "double")))
     product = F.when(_variant_type(item) == "STRING", F.try_variant_get(item, "$", "string"))

@@ -2,10 +2,9 @@
 
 A lookup enriches every probe row with columns of at most one dimension row.
 Duplicate dimension keys are resolved *before* the join (last or first
-write wins), so they can never multiply probe rows.  The dimension side is
-broadcast only after a bounded count proves it small; otherwise the join is
-left to the planner (a shuffle join, with adaptive skew splitting for hot
-probe keys).
+write wins), so they can never multiply probe rows.  Spark picks the join: it
+broadcasts a dimension it measures as small, and shuffles a larger one with
+adaptive skew splitting for hot probe keys.
 """
 
 from __future__ import annotations
@@ -13,28 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) that is shipped to every task.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-
 _HIT = "_ef_hit"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                       bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
-
-    The check counts ``bound`` (a frame with at least as many rows as
-    ``df``, typically the raw table ``df`` was derived from) and stops after
-    ``max_rows + 1`` rows, so it reads little even when the table is large.
-    Beyond the bound ``df`` is returned unchanged and the planner chooses a
-    shuffle join (adaptive execution may still broadcast it after measuring).
-    """
-    probe = df if bound is None else bound
-    if probe.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_per_key(dim: DataFrame, key: str, values: list[str], order: list[str]) -> DataFrame:
     """One row per ``key``: the ``values`` of the row greatest in ``order``."""
     picked = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in order]))
@@ -42,17 +22,13 @@ def latest_per_key(dim: DataFrame, key: str, values: list[str], order: list[str]
 
 
 def lookup_with_default(probe: DataFrame, dim: DataFrame, *, probe_key: str, dim_key: str,
-                        values: list[str], defaults: dict[str, object],
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                        size_bound: DataFrame | None = None) -> DataFrame:
+                        values: list[str], defaults: dict[str, object]) -> DataFrame:
     """Left lookup; a probe without a dimension row gets ``defaults``.
 
-    ``dim`` must already hold one row per key (see :func:`latest_per_key`);
-    ``size_bound`` is the table it came from, used for the broadcast check.
+    ``dim`` must already hold one row per key (see :func:`latest_per_key`).
     A matched row keeps the dimension's value even when that value is null.
     """
     side = dim.select(F.col(dim_key).alias("_ef_key"), *values, F.lit(True).alias(_HIT))
-    side = broadcast_if_small(side, max_broadcast_rows, size_bound)
     joined = probe.join(side, F.col(probe_key) == F.col("_ef_key"), "left")
     filled = {c: F.when(F.col(_HIT).isNull(), F.lit(defaults[c])).otherwise(F.col(c))
               for c in values if c in defaults}
@@ -60,15 +36,13 @@ def lookup_with_default(probe: DataFrame, dim: DataFrame, *, probe_key: str, dim
 
 
 def lookup_required(probe: DataFrame, dim: DataFrame, *, probe_key: str, dim_key: str,
-                    values: list[str], what: str = "key",
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                    values: list[str], what: str = "key") -> DataFrame:
     """Left lookup that fails the job when a probe key has no dimension row.
 
     The check sits in a filter, so it runs however the result is consumed
     (even by a bare ``count()``), and the error names the missing key.
     """
     side = dim.select(F.col(dim_key).alias("_ef_key"), *values, F.lit(True).alias(_HIT))
-    side = broadcast_if_small(side, max_broadcast_rows, dim)
     joined = probe.join(side, F.col(probe_key) == F.col("_ef_key"), "left")
     message = F.concat(F.lit(f"unknown {what}: "), F.col(probe_key).cast("string"))
     check: Column = F.when(F.col(_HIT).isNull(), F.raise_error(message)).otherwise(F.lit(True))

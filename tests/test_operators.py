@@ -29,22 +29,23 @@ def _sorted(rows):
 
 
 def test_running_count_and_sum(spark):
-    words = _arrivals(spark, [("dada",), ("dad",), ("dada",), ("acvada",)], "word string")
+    words = _arrivals(spark, [("kiwi",), ("fig",), ("kiwi",), ("kiwi",), ("plum",)], "word string")
     out = running_count(words, ["word"], [F.col("recv_time"), F.col("seq")], number_bucket("seq", 2))
-    assert [(r.word, r.n) for r in out.orderBy("seq").collect()] == [("dada", 1), ("dad", 1), ("dada", 2), ("acvada", 1)]
-    pairs = _arrivals(spark, [("a", 1), ("a", 2), ("b", 2), ("a", 3), ("c", 2), ("c", 2)], "k string, n int")
+    assert [(r.word, r.n) for r in out.orderBy("seq").collect()] == [
+        ("kiwi", 1), ("fig", 1), ("kiwi", 2), ("kiwi", 3), ("plum", 1)]
+    pairs = _arrivals(spark, [("x", 7), ("y", 1), ("x", 10), ("y", 4), ("z", 0)], "k string, n int")
     out = running_sum(pairs, ["k"], F.col("n"), [F.col("seq")], number_bucket("seq", 3))
     assert [(r.k, r.total) for r in out.orderBy("seq").collect()] == [
-        ("a", 1), ("a", 3), ("b", 2), ("a", 6), ("c", 2), ("c", 4)]
+        ("x", 7), ("y", 1), ("x", 17), ("y", 5), ("z", 0)]
 
 
 def test_running_mean_from_second_and_third(spark):
-    one = _arrivals(spark, [(1, 3), (1, 5), (1, 7), (1, 4), (1, 2)], "k long, v int")
+    one = _arrivals(spark, [(8, 10), (8, 20), (8, 60), (8, 30)], "k long, v int")
     out = running_mean(one, ["k"], F.col("v"), [F.col("seq")], number_bucket("seq", 2), min_count=2)
-    assert [r.avg for r in out.orderBy("seq").collect()] == [4.0, 5.0, 4.75, 4.2]
-    two = _arrivals(spark, [(1, 3), (1, 5), (1, 7), (2, 4), (2, 2), (2, 6)], "k long, v int")
+    assert [r.avg for r in out.orderBy("seq").collect()] == [15.0, 30.0, 30.0]
+    two = _arrivals(spark, [(7, 2), (9, 1), (7, 4), (9, 1), (7, 12), (9, 10)], "k long, v int")
     out = running_mean(two, ["k"], F.col("v"), [F.col("seq")], None, min_count=3)
-    assert _sorted((r.k, r.avg) for r in out.collect()) == [(1, 5.0), (2, 4.0)]
+    assert _sorted((r.k, r.avg) for r in out.collect()) == [(7, 6.0), (9, 4.0)]
 
 
 def test_retained_login_change(spark):
@@ -104,7 +105,7 @@ def test_first_payment_after_creation(spark):
     assert _orders(spark, [("2", 0)]) == ([], [])
 
 
-BASE_MS = 1461756800000
+BASE_MS = 1700000000000
 
 
 def _second(ts):
@@ -113,46 +114,45 @@ def _second(ts):
 
 
 def _timed(spark, arrivals, base=BASE_MS):
-    data = [(i + 1, T0 + dt.timedelta(seconds=i), "000001", base + 1000 * s) for i, s in enumerate(arrivals)]
+    data = [(i + 1, T0 + dt.timedelta(seconds=i), "pear", base + 1000 * s) for i, s in enumerate(arrivals)]
     return spark.createDataFrame(data, "seq long, recv_time timestamp, word string, create_time long")
 
 
 def test_late_side_output(spark):
-    rows = _timed(spark, [62, 66, 68, 69, 70, 62, 71, 63])
+    rows = _timed(spark, [11, 14, 17, 19, 12, 24, 16, 21])
     classified = classify_lateness(rows, event_ms="create_time", size_ms=5000, delay_ms=3000, bucket_seconds=2)
     counts = {(_second(r.window_start), r.cnt) for r in counted_windows(classified, ["word"], 5000).collect()}
-    assert counts == {(60, 1), (65, 3), (70, 2)}
-    assert sorted(r.seq for r in late_rows(classified).collect()) == [6, 8]
+    assert counts == {(10, 2), (15, 2), (20, 2)}
+    assert sorted(r.seq for r in late_rows(classified).collect()) == [5, 7]
 
 
 def test_allowed_lateness_refires(spark):
-    rows = _timed(spark, [62, 66, 68, 69, 70, 62, 71, 63, 72, 61])
+    rows = _timed(spark, [31, 33, 38, 41, 32, 43, 46, 34])
     classified = classify_lateness(rows, event_ms="create_time", size_ms=5000, delay_ms=5000, allowed_ms=2000,
                                    bucket_seconds=3)
     fired = _sorted((_second(r.window_start), r.cnt, r.kind)
                     for r in window_firings(classified, ["word"], 5000).collect())
-    assert [f for f in fired if f[0] == 60] == [(60, 1, "on_time"), (60, 2, "allowed_late"), (60, 3, "allowed_late")]
-    assert (65, 3, "on_time") in fired and (70, 3, "on_time") in fired
-    assert [r.seq for r in late_rows(classified).collect()] == [10]
+    assert [f for f in fired if f[0] == 30] == [(30, 2, "on_time"), (30, 3, "allowed_late")]
+    assert (35, 1, "on_time") in fired and (40, 2, "on_time") in fired
+    assert [r.seq for r in late_rows(classified).collect()] == [8]
 
 
 def test_lookups(spark):
-    # Names and ages are made up for the test.
-    names = spark.createDataFrame([(1, "张三"), (2, "李四"), (3, "王五")], "id int, name string")
-    ages = spark.createDataFrame([(1, "18"), (2, "35"), (3, "42")], "id int, age string")
+    names = spark.createDataFrame([(4, "Ana"), (5, "Björn"), (8, "Chloé")], "id int, name string")
+    ages = spark.createDataFrame([(4, "51"), (8, "27")], "id int, age string")
     joined = names.join(ages, "id").orderBy("id")
-    assert [tuple(r) for r in joined.collect()] == [(1, "张三", "18"), (2, "李四", "35"), (3, "王五", "42")]
+    assert [tuple(r) for r in joined.collect()] == [(4, "Ana", "51"), (8, "Chloé", "27")]
 
-    dim = spark.createDataFrame([("zs", 10, 1), ("ls", 20, 1), ("ww", 30, 1), ("zs", 11, 2)],
+    dim = spark.createDataFrame([("ana", 51, 1), ("bo", 64, 1), ("cy", 27, 1), ("ana", 52, 2)],
                                 "name string, age int, version int")
-    probes = spark.createDataFrame([("zs",), ("ls",), ("ww",), ("nobody",), ("zs",)], "name string")
+    probes = spark.createDataFrame([("ana",), ("cy",), ("dee",), ("bo",), ("ana",)], "name string")
     out = lookup_with_default(probes, latest_per_key(dim, "name", ["age"], ["version"]),
                               probe_key="name", dim_key="name", values=["age"], defaults={"age": 20})
     assert _sorted(tuple(r) for r in out.collect()) == _sorted(
-        [("zs", 11), ("ls", 20), ("ww", 30), ("nobody", 20), ("zs", 11)])
+        [("ana", 52), ("cy", 27), ("dee", 20), ("bo", 64), ("ana", 52)])
 
-    scores = spark.createDataFrame([(1, "语文", 50), (9, "数学", 60)], "id int, subject string, score int")
-    with pytest.raises(Exception, match="unknown id: 9"):
+    scores = spark.createDataFrame([(4, "art", 71), (77, "music", 12)], "id int, subject string, score int")
+    with pytest.raises(Exception, match="unknown id: 77"):
         lookup_required(scores, names, probe_key="id", dim_key="id", values=["name"], what="id").count()
 
 
@@ -190,7 +190,7 @@ def test_text_counts_and_routes(spark):
     counts = word_counts(spark.createDataFrame([("a  b  ",), ("a",), ("",)], "value string"))
     assert _sorted(tuple(r) for r in counts.collect()) == [("", 2), ("a", 2), ("b", 1)]
 
-    routed = route_labels(spark.createDataFrame([("hadoop hive",), ("spark storm",)], "value string"),
+    routed = route_labels(spark.createDataFrame([("a job on hadoop",), ("nothing of note",)], "value string"),
                           [("first", F.col("value").contains("hadoop"))], default="second")
     assert [r.routes for r in routed.collect()] == [["first"], ["second"]]
     assert select_route(routed, "second", ["first", "second"]).count() == 1
@@ -199,22 +199,22 @@ def test_text_counts_and_routes(spark):
 
 
 def test_placement_and_connect(spark):
-    lines = spark.createDataFrame([("hello laowang",), ("spark storm",), ("hello tony",), ("hive hadoop",)],
+    lines = spark.createDataFrame([("say hello",), ("quiet",), ("hello again",), ("no greeting",), ("bye",)],
                                   "value string")
     labelled = lines.withColumn("part", F.when(F.col("value").contains("hello"), 0).otherwise(1))
     placed = place_by(labelled, F.col("part"), 2).withColumn("pid", F.spark_partition_id())
     assert all(r.part == r.pid for r in placed.collect())
-    numbers = spark.range(1, 101).where(F.col("id") > 10)
+    numbers = spark.range(0, 60).where(F.col("id") > 11)
     spread = tag_partition(spread_evenly(numbers, 4), "part")
     sizes = [r["count"] for r in spread.groupBy("part").count().collect()]
-    assert sum(sizes) == 90 and len(sizes) == 4 and max(sizes) - min(sizes) <= 4
+    assert sum(sizes) == 48 and len(sizes) == 4 and max(sizes) - min(sizes) <= 4
 
-    texts = spark.createDataFrame([("aaa",), ("cvvv",)], "value string")
-    nums = spark.createDataFrame([(1,), (2,)], "n int")
+    texts = spark.createDataFrame([("north ",), ("south ",)], "value string")
+    nums = spark.createDataFrame([(6,), (9,)], "n int")
     out = connect(texts, nums, lambda t: t.select(F.concat("value", F.lit("abc")).alias("s")),
                   lambda m: m.select((F.col("n") * 2).alias("n")))
     assert _sorted(tuple(r) for r in out.collect()) == _sorted(
-        [("aaaabc", None), ("cvvvabc", None), (None, 2), (None, 4)])
+        [("north abc", None), ("south abc", None), (None, 12), (None, 18)])
 
 
 def test_collection_as_table_and_stream(spark, tmp_path):
@@ -242,9 +242,9 @@ def test_delimited_lines(spark):
 def test_map_partitions_appends_text(spark):
     from eventflow.operators.partitions import append_text, map_partitions
 
-    df = spark.createDataFrame([(1, "hello word1"), (2, "")], "line_id long, value string")
+    df = spark.createDataFrame([(1, "left shoe "), (2, "")], "line_id long, value string")
     out = map_partitions(df, append_text("value", "result"), df.schema)
-    assert sorted(tuple(r) for r in out.collect()) == [(1, "hello word1result"), (2, "result")]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "left shoe result"), (2, "result")]
 
 
 class FolderStore:
@@ -293,3 +293,16 @@ def test_exception_lines_written_and_counted(spark, data_root, tmp_path):
     assert counts["n_lines"] == written.count() == spark.read.parquet(f"{root}/text_lines.parquet").count()
     expected = written.where(F.lower("value").contains("exception")).count()
     assert counts["n_matching"] == expected
+
+
+def test_action_lines_hold_one_object_and_json_numbers(spark):
+    from eventflow.operators import ingest
+
+    # Lines made up for the test; some are deliberately broken.
+    line = '{"userID":"u","eventTime":"2026-03-02 00:00:00","productID":"p","productPrice":%s}'
+    prices = {'"10.5"': 10.5, '"NaN"': None, '"10d"': None, '" 10 "': None, '"0x1p3"': None, "7": 7.0, '"1e2"': 100.0}
+    lines = [line % price for price in prices] + [line % 1 + " xyz", line % 1 + line % 2, "", None]
+    raw = spark.createDataFrame([(n, v, T0) for n, v in enumerate(lines)], "seq long, value string, recv_time timestamp")
+    split = ingest.ingest_actions(raw)
+    assert [r.product_price for r in split.valid.orderBy("seq").collect()] == list(prices.values())
+    assert split.quarantine.count() == 4
