@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import broadcast_value, slices, whole_text
+from eventflow.llm.common import broadcast_value, slices, stored, whole_text
 from eventflow.sources.tables import read_table
 
 DIMENSIONS = 1024
@@ -84,12 +84,13 @@ def fit_languages(docs: DataFrame, learn_from: Column | None = None) -> Language
     """Learn a prototype of each ``lang`` in ``docs`` among the rows that ``learn_from`` admits.
 
     A hash of the id picks about ``LEARN_DOCUMENTS`` documents of each language.
-    Rows without ``lang`` or text teach nothing.
+    Rows without ``doc_id``, ``lang`` or text teach nothing.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()
                        & (F.lit(True) if learn_from is None else learn_from)).select("doc_id", "text", "lang")
-    some = known.join(known.groupBy("lang").count(), "lang").where(
-        F.pmod(F.xxhash64("doc_id"), "count") < LEARN_DOCUMENTS).select("text", "lang")
+    picked = stored(known.select("doc_id", "lang").join(known.groupBy("lang").count(), "lang").where(
+        F.pmod(F.xxhash64("doc_id"), "count") < LEARN_DOCUMENTS).select("doc_id").distinct(), "language-examples")
+    some = known.join(picked, "doc_id").select("text", "lang")
 
     def bundle(batches):
         sums: dict[str, np.ndarray] = {}
