@@ -52,26 +52,34 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingles(text: str) -> np.ndarray:
-    """Hashes of the distinct shingles of a text, sorted.
-
-    A-Z are read as a-z.  A text with fewer than ``SHINGLE_WORDS`` words has
-    them all as its one shingle, a text without words has none.
-    """
-    letters = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8)
+def word_hashes(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words in UTF-8 bytes, and where each word starts."""
     blank = (letters == 32) | ((letters >= 9) & (letters <= 13))
     edges = np.flatnonzero(np.diff(np.concatenate([[True], blank, [True]])))
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts
     place = np.arange(len(letters)) - np.repeat(np.append(0, starts), np.diff(np.concatenate([[0], starts, [len(letters)]])))
     parts = np.where(blank, np.uint64(0), _mixed(_LETTERS[letters] + place.astype(np.uint64) * _GOLDEN))
-    words = _mixed(np.add.reduceat(parts, starts) + (ends - starts).astype(np.uint64))
-    n = min(SHINGLE_WORDS, len(words))
+    return _mixed(np.add.reduceat(parts, starts) + (ends - starts).astype(np.uint64)), starts
+
+
+def word_runs(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of each run of ``n`` words."""
     whole = np.full(len(words) - n + 1, n, np.uint64)
     for k in range(n):
         whole = _mixed(whole * _GOLDEN + words[k:len(words) - n + 1 + k])
-    return np.unique(whole)
+    return whole
+
+
+def shingles(text: str) -> np.ndarray:
+    """Hashes of the distinct shingles of a text, sorted.
+
+    A-Z are read as a-z.  A text with fewer than ``SHINGLE_WORDS`` words has
+    them all as its one shingle, a text without words has none.
+    """
+    words, _ = word_hashes(np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), np.uint8))
+    return np.unique(word_runs(words, min(SHINGLE_WORDS, len(words)))) if len(words) else words
 
 
 def signature(found: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -153,6 +161,17 @@ def _block_pairs(rows: DataFrame, group: str, blocks: DataFrame) -> DataFrame:
             .withColumn("one", F.least("mine", "other")).withColumn("two", F.greatest("mine", "other")))
 
 
+def confirmed_links(bodies: DataFrame) -> DataFrame:
+    """Links ``a, b`` between alike texts of a family, from a stored table ``id, family, text``.
+
+    Each text is tied to the smallest id that it reaches within two blocks.
+    """
+    blocks = bodies.groupBy("family").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("blocks"))
+    return (_block_pairs(bodies, "family", blocks).select("family", "one", "two", "id", "text")
+            .groupBy("family", "one", "two").applyInPandas(_links, "a bigint, b bigint"))
+
+
 def shingle_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_key, bands, sketch`` of every document."""
 
@@ -196,11 +215,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     families = stored(components(near), "families")
     bodies = texts(docs).join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
     bodies = stored(bodies.select(F.col("doc_id").alias("id"), "family", "text"), "family-texts")
-    blocks = bodies.groupBy("family").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("blocks"))
-    confirmed = (_block_pairs(bodies, "family", blocks).select("family", "one", "two", "id", "text")
-                 .groupBy("family", "one", "two").applyInPandas(_links, "a bigint, b bigint"))
-    groups = firsts.join(components(confirmed), F.col("id") == F.col("node"), "left").select(
+    groups = firsts.join(components(confirmed_links(bodies)), F.col("id") == F.col("node"), "left").select(
         "set_key", F.coalesce("component", "id").alias("group"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
     return sets.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").select(

@@ -1,44 +1,124 @@
 """Remove paragraphs that repeat within or across documents.
 
-Distinct paragraphs are compared by MinHash bands and confirmed on their full
-shingle sets; connected components of the links are the groups of repeats.  The
-first paragraph of each group stays where it is, the others are taken out.
+1. Each paragraph is hashed where its document lies: a key for its sequence of
+   words, and MinHash bands over its shingles.  No text is moved for that.
+2. Paragraphs that share a band are candidates.  Only their texts are fetched,
+   and links are confirmed by the exact Jaccard similarity of the shingle sets.
+3. Connected components of the links are the groups of repeats.  The first
+   paragraph of each group stays where it is, the others are taken out.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import WORD, stored, whole_text
-from eventflow.llm.near_copies import find_near_copies
+from eventflow.llm.common import slices, stored, whole_text
+from eventflow.llm.components import components
+from eventflow.llm.near_copies import SHINGLE_WORDS, confirmed_links, word_hashes, word_runs
 from eventflow.sources.tables import read_table
 
 #: Shorter paragraphs, such as headings, may repeat.
 LEAST_WORDS = 20
 
+#: 12 bands of 3 samples miss a pair at a similarity of 0.75 once in 700 times, at 0.9 once in 4 million.
+BANDS, ROWS = 12, 3
+
+_RNG = np.random.default_rng(21)
+_MULTIPLIERS = _RNG.integers(1, 1 << 63, BANDS * ROWS, np.uint64) | np.uint64(1)
+
+
+def describe(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The paragraphs of ``LEAST_WORDS`` or more words: text, line, key and bands of each.
+
+    Equal sequences of words have equal keys, whatever their case and spacing.
+    """
+    encoded = [text.encode("utf-8", "surrogatepass").lower() for text in texts]
+    letters = np.frombuffer(b"\n".join(encoded), np.uint8)
+    words, starts = word_hashes(letters)
+    line = np.searchsorted(np.flatnonzero(letters == 10), starts)
+    long = np.bincount(line, minlength=1) >= LEAST_WORDS
+    runs = word_runs(words, SHINGLE_WORDS) if len(words) >= SHINGLE_WORDS else words[:0]
+    inside = (line[:len(runs)] == line[len(words) - len(runs):]) & long[line[:len(runs)]]
+    runs, line = runs[inside], line[:len(runs)][inside]
+    lines, at = np.unique(line, return_index=True)
+    first_line = np.cumsum([0, *(text.count(b"\n") + 1 for text in encoded)])
+    owner = np.searchsorted(first_line, lines, side="right") - 1
+    if not len(lines):
+        return owner, lines, np.empty(0, np.int64), np.empty((0, BANDS), np.int64)
+    keys = np.add.reduceat(runs * (runs >> np.uint64(32) | np.uint64(1)), at)
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
+    for k, multiplier in enumerate(_MULTIPLIERS):
+        hashed = (runs ^ multiplier) * multiplier
+        hashed ^= hashed >> np.uint64(32)
+        band = bands[:, k // ROWS]
+        band += np.minimum.reduceat(hashed * multiplier, at)
+        band *= np.uint64(0x9E3779B97F4A7C15)
+        band ^= band >> np.uint64(29)
+    return owner, lines - first_line[owner], keys.view(np.int64), bands.view(np.int64)
+
+
+def _paragraphs(batches):
+    for part in slices(batches):
+        owner, line, keys, bands = describe(part.column("text").to_pylist())
+        chosen = part.select(["row", "doc_id"]).take(pa.array(owner))
+        yield pa.RecordBatch.from_arrays(
+            [*chosen.columns, pa.array(line.astype(np.int32)), pa.array(keys),
+             pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())],
+            ["row", "doc_id", "line", "key", "bands"])
+
+
+def _candidate_texts(batches):
+    for part in slices(batches):
+        found = [(place["key"], place["family"], lines[place["line"]])
+                 for text, places in zip(part.column("text").to_pylist(), part.column("places").to_pylist(), strict=True)
+                 for lines in [text.split("\n")] for place in places]
+        ids, families, texts = zip(*found, strict=True) if found else ((), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(families, pa.int64()), pa.array(texts, pa.string())], ["id", "family", "text"])
+
+
+def _without_repeats(batches):
+    for part in slices(batches):
+        removed = [set(lines or ()) for lines in part.column("removed").to_pylist()]
+        texts = ["\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone) if gone else text
+                 for text, gone in zip(part.column("text").to_pylist(), removed, strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), pa.array(texts, pa.string()), pa.array(map(len, removed), pa.int64())],
+            ["doc_id", "text", "n_removed"])
+
 
 def drop_repeated_paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, n_removed``: each document without paragraphs found earlier.
+    """``doc_id, text, n_removed``: each row of ``docs`` without paragraphs found earlier.
 
-    Paragraphs are lines.  Earlier means a smaller ``doc_id``, then an earlier
-    line.  A null text is empty.  Rows that repeat a ``doc_id`` are one
-    document, with the last of their texts in code point order.
+    Paragraphs are lines.  Earlier means a smaller ``doc_id`` (null first), then
+    an earlier line.  A null text is empty.  Rows equal in ``doc_id`` and text
+    are one document and are cleaned alike.
     """
-    whole = docs.groupBy("doc_id").agg(F.max(whole_text()).alias("text"))
-    lines = stored(whole.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-                   .withColumn("key", F.when(F.regexp_count("text", F.lit(WORD)) >= LEAST_WORDS, F.xxhash64("text"))),
+    rows = docs.select("doc_id", whole_text().alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    lines = stored(rows.mapInArrow(_paragraphs, f"row bigint, doc_id {id_type}, line int, key bigint, bands array<bigint>"),
                    "paragraphs")
-    distinct = lines.where("key is not null").groupBy(F.col("key").alias("doc_id")).agg(F.min("text").alias("text"))
-    groups = stored(find_near_copies(distinct).select(F.col("doc_id").alias("key"), F.col("component_id").alias("group")),
-                    "paragraph-groups")
-    known = lines.join(groups, "key", "left")
-    firsts = known.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    repeated = F.coalesce(F.col("first") != F.struct("doc_id", "line"), F.lit(False))
-    kept = F.sort_array(F.collect_list(F.when(~repeated, F.struct("line", "text"))))
-    return (known.join(firsts, "group", "left").groupBy("doc_id")
-            .agg(F.array_join(kept.getField("text"), "\n").alias("text"),
-                 F.count(F.when(repeated, 1)).alias("n_removed")))
+    in_bands = lines.select("key", F.explode("bands").alias("bucket"))
+    shared = in_bands.groupBy("bucket").agg(F.min("key").alias("b"), F.max("key").alias("most")).where("b <> most")
+    met = in_bands.join(shared, "bucket").where("key <> b").select(F.col("key").alias("a"), "b")
+    families = components(met).select(F.col("node").alias("key"), F.col("component").alias("family"))
+    places = (lines.select("row", "line", "key").join(families, "key")
+              .groupBy("key", "family").agg(F.min(F.struct("row", "line")).alias("place"))
+              .groupBy("place.row").agg(F.collect_list(F.struct("key", "family", "place.line")).alias("places")))
+    bodies = stored(rows.join(places, "row").select("text", "places")
+                    .mapInArrow(_candidate_texts, "id bigint, family bigint, text string"), "paragraph-texts")
+    groups = stored(components(confirmed_links(bodies)), "paragraph-groups")
+    known = (lines.select("row", "doc_id", "line", "key").join(groups, F.col("key") == F.col("node"), "left")
+             .select(F.coalesce("component", "key").alias("group"), F.struct("doc_id", "row", "line").alias("place")))
+    firsts = (known.groupBy("group").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+              .where("first <> last").select("group", "first"))
+    removed = (known.join(firsts, "group").where("place <> first")
+               .groupBy("place.row").agg(F.collect_set("place.line").alias("removed")))
+    return rows.join(removed, "row", "left").select("doc_id", "text", "removed").mapInArrow(
+        _without_repeats, f"doc_id {id_type}, text string, n_removed bigint")
 
 
 def document_paragraphs(spark: SparkSession, root: str) -> DataFrame:

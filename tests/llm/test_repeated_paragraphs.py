@@ -1,3 +1,8 @@
+import random
+
+from pyspark.sql import functions as F
+
+from eventflow.llm.near_copies import shingles
 from eventflow.llm.repeated_paragraphs import drop_repeated_paragraphs
 
 
@@ -8,3 +13,33 @@ def test_keeps_the_first_of_each_group(make_docs):
     found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_paragraphs(docs).collect()}
     assert found == {1: (f"title\n{long}\n{other}", 0), 2: ("title\nown", 1), 3: ("", 0), 4: ("", 2)}
     assert drop_repeated_paragraphs(docs.limit(0)).count() == 0
+
+
+def test_equals_a_brute_force_search(make_docs):
+    """Random words made up for the test; some paragraphs are copied with a few words changed."""
+    rng = random.Random(4)
+    pool = [[f"w{rng.randrange(5000)}" for _ in range(rng.randint(20, 70))] for _ in range(60)]
+    rows = []
+    for n in range(80):
+        lines = []
+        for words in rng.sample(pool, 3):
+            words = list(words)
+            for _ in range(rng.choice([0, 0, 1, 2])):
+                words[rng.randrange(len(words))] = "changed"
+            lines.append(" ".join(words))
+        rows.append((n, "\n".join(["short line", *lines, ""])))
+    rows += [(None, None), (80, "Word " * 20_000), (81, "wOrd\t" * 20_000), (82, "")]
+
+    places = [(i, n) for i, text in rows for n, line in enumerate((text or "").split("\n")) if len(line.split()) >= 20]
+    sets = [set(shingles(dict(rows)[i].split("\n")[n]).tolist()) for i, n in places]
+    group = list(range(len(places)))
+    for a in range(len(places)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    gone = {place for place, g, n in zip(places, group, range(len(places)), strict=True) if g != n}
+    expected = {i: "\n".join(line for n, line in enumerate((text or "").split("\n")) if (i, n) not in gone) for i, text in rows}
+    found = drop_repeated_paragraphs(make_docs(rows + rows[:2]).withColumn("row", F.lit("x"))).collect()
+    assert len(found) == len(rows) + 2 and len(gone) > 100
+    assert {r.doc_id: r.text for r in found} == expected
