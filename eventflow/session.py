@@ -9,6 +9,7 @@ skew-join splitting, Arrow transfer for the few pandas-backed steps).
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -53,11 +54,14 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables that every executor sees.
 
-    Taken from ``spark.checkpoint.dir``.  Only when the session has none (a
-    local run or a test) a private folder is created and registered.
+    Taken from ``spark.checkpoint.dir``.  When a local session has none, a
+    private folder is created and registered; on a cluster that is an error,
+    as each executor would write to its own disk.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="eventflow-shared-")
         spark.conf.set("spark.checkpoint.dir", current)
     try:

@@ -56,13 +56,14 @@ class StatefulBatches:
         return self.spark.createDataFrame([], self.states[name])
 
     def load(self, name: str, version: int) -> DataFrame:
-        """State ``name`` as left by batch ``version`` (empty before the first)."""
+        """State ``name`` as left by batch ``version`` (empty before the first).
+
+        A version that is missing is an error: going on without it would drop
+        open windows and totals.
+        """
         if version < 0:
             return self._empty(name)
-        try:
-            return self.spark.read.schema(self.states[name]).parquet(self._state_path(name, version))
-        except AnalysisException:
-            return self._empty(name)
+        return self.spark.read.schema(self.states[name]).parquet(self._state_path(name, version))
 
     def latest_version(self) -> int:
         """Id of the last batch that saved state, or -1."""
@@ -123,13 +124,15 @@ class StatefulBatches:
         return True
 
     def read(self, name: str) -> DataFrame:
-        """All committed rows of output ``name``."""
+        """All committed rows of output ``name`` (none before the first batch)."""
         path = os.path.join(self.root, "out", name)
         try:
             found = (self.spark.read.schema(self.outputs[name]).option("basePath", path)
                      .parquet(os.path.join(path, "batch=*")))
             return found.select(*self.outputs[name].fieldNames())
         except AnalysisException:
+            if self.latest_version() >= 0:
+                raise
             return self.spark.createDataFrame([], self.outputs[name])
 
 
