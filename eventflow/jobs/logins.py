@@ -69,13 +69,17 @@ def login_min_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def _ip_change_alerts(spark: SparkSession, root: str) -> DataFrame:
     logins = _valid_logins(spark, root).where(F.col("ip").isNotNull())
-    out = retained_before(logins, ["username"], arrival=["recv_time", "seq"],
-                          rank_fields=["login_time"], carried=["ip"],
-                          bucket=_arrival_bucket(), name="_kept")
+    return flag_ip_changes(retained_before(logins, ["username"], arrival=["recv_time", "seq"],
+                                           rank_fields=["login_time"], carried=["ip"],
+                                           bucket=_arrival_bucket(), name="_kept"))
+
+
+def flag_ip_changes(logins: DataFrame) -> DataFrame:
+    """Logins flagged when their address differs from that of the retained login ``_kept``."""
     prev_ip = F.col("_kept.ip")
-    return out.select("seq", "username", "ip", prev_ip.alias("prev_ip"),
-                      F.coalesce(prev_ip.isNotNull() & (prev_ip != F.col("ip")), F.lit(False)).alias("changed"),
-                      "login_time")
+    return logins.select("seq", "username", "ip", prev_ip.alias("prev_ip"),
+                         F.coalesce(prev_ip.isNotNull() & (prev_ip != F.col("ip")), F.lit(False)).alias("changed"),
+                         "login_time")
 
 
 def login_ip_change_alert(spark: SparkSession, root: str) -> DataFrame:
@@ -105,11 +109,15 @@ def login_ip_change_match(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     logins = (read_table(spark, root, "logins", ["seq", "ip", "username", "recv_time"])
               .where(F.col("ip").isNotNull()))
-    out = previous_row(logins, ["username"], ["recv_time", "seq"], ["ip"],
-                       _arrival_bucket(), name="_prev")
+    return quick_ip_changes(previous_row(logins, ["username"], ["recv_time", "seq"], ["ip"],
+                                         _arrival_bucket(), name="_prev"))
+
+
+def quick_ip_changes(logins: DataFrame) -> DataFrame:
+    """Logins within 120 s of the user's previous login ``_prev``, from another address."""
     gap_us = F.unix_micros("recv_time") - F.unix_micros("_prev.recv_time")
-    return (out.where((F.col("_prev.ip") != F.col("ip"))
-                      & (gap_us < F.lit(IP_CHANGE_WITHIN_SECONDS * 1_000_000)))
+    return (logins.where((F.col("_prev.ip") != F.col("ip"))
+                         & (gap_us < F.lit(IP_CHANGE_WITHIN_SECONDS * 1_000_000)))
             .select("seq", "username", F.col("_prev.ip").alias("prev_ip"), "ip", "recv_time"))
 
 

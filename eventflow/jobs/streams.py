@@ -1,39 +1,38 @@
 """Streaming jobs: the feeds read as streams in arrival order.
 
-Each job here builds a streaming plan over a feed, runs it through a
-checkpointed file sink and returns the committed output as a DataFrame.
-When run by these entry points the feed is a replay of the stored table
+Each job here builds a streaming plan over a feed, runs it with a checkpoint
+and returns the committed output as a DataFrame.  When run by these entry
+points the feed is a replay of the stored table
 (:mod:`eventflow.streaming.replay`), cut into micro-batches by arrival;
 the results equal those of the batch jobs over the same table, whatever the
 cuts.  In production the same plan-building functions take a live stream.
+
+Every job keeps its feed, checkpoint, state and output in one ``folder``, by
+default a new one under ``spark.checkpoint.dir``.  A job that was stopped
+goes on from there when it is given its folder again.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from eventflow.functions.parse import strict_int, strict_utc_timestamp
-from eventflow.operators.ingest import ingest_word_events, parse_member_lines_counted
-from eventflow.session import fresh_path, use_utc
-from eventflow.sources.tables import read_table
+from eventflow.jobs.logins import flag_ip_changes, quick_ip_changes
+from eventflow.operators.ingest import ingest_actions, ingest_word_events, parse_member_lines_counted
 from eventflow.operators.text import tokens
-from eventflow.plans.prefix import number_bucket, time_bucket
+from eventflow.plans.prefix import Prefix, number_bucket, time_bucket
+from eventflow.session import fresh_path, use_utc
 from eventflow.sinks.files import tuple_text, write_text
 from eventflow.sinks.key_value import key_value_table, read_store
-from eventflow.streaming.keyed import (
-    adjacent_change_stream,
-    carried_running_count,
-    retained_change_stream,
-    running_count_stream,
-    running_mean_stream,
-)
-from eventflow.operators.ingest import ingest_actions
+from eventflow.sources.tables import read_table
 from eventflow.streaming.batch_state import StatefulBatches, run_batches
-from eventflow.streaming.replay import read_replay, stage_replay
-from eventflow.streaming.runner import observed_per_batch, read_output, run_to_files
+from eventflow.streaming.keyed import carried_prefix
 from eventflow.streaming.patterns import overheat_alarms, payment_timeouts
+from eventflow.streaming.replay import Replay
+from eventflow.streaming.runner import observed_per_batch, read_output, run_to_files
 from eventflow.streaming.windows import (
     arrival_windows,
     event_time_windows,
@@ -42,213 +41,241 @@ from eventflow.streaming.windows import (
 )
 
 REPLAY_SLICES = 4
-IP_CHANGE_WITHIN_US = 120 * 1_000_000
+BUCKET_SECONDS = 60.0
+ARRIVAL = ["recv_time", "seq"]
 
 
-def replay_feed(spark: SparkSession, root: str, table: str, columns: list[str], *,
-                arrival_time: str = "recv_time", slices: int | None = None) -> DataFrame:
-    """Stage ``table`` as arrival-ordered slices and open it as a stream."""
+def replay_feed(spark: SparkSession, root: str, table: str, columns: list[str], folder: str, *,
+                arrival_time: str = "recv_time") -> Replay:
+    """``table`` as a stream in arrival order, kept in the job's ``folder``."""
     use_utc(spark)
-    slices = slices or REPLAY_SLICES
-    path = fresh_path(spark, f"replay-{table}")
-    stage_replay(read_table(spark, root, table, columns), path, arrival_time=arrival_time, slices=slices)
-    return read_replay(spark, path)
+    return Replay(read_table(spark, root, table, columns), os.path.join(folder, "feed"),
+                  arrival_time=arrival_time, slices=REPLAY_SLICES)
 
 
-def run_stream(spark: SparkSession, stream: DataFrame, label: str) -> DataFrame:
-    """Run ``stream`` to a checkpointed file sink and return what it committed."""
-    return run_stream_with_query(spark, stream, label)[0]
+def run_stream(feed: Replay, stream: DataFrame, folder: str) -> DataFrame:
+    """Run ``stream``, a plan over ``feed``, to files and return what it committed."""
+    out = os.path.join(folder, "out")
+    feed.run(lambda: run_to_files(stream, out, os.path.join(folder, "checkpoint")))
+    return read_output(feed.spark, out, stream)
 
 
-def run_stream_with_query(spark: SparkSession, stream: DataFrame, label: str):
-    """Like :func:`run_stream`, also returning the finished query (for its progress)."""
-    out = fresh_path(spark, f"{label}-out")
-    query = run_to_files(stream, out, fresh_path(spark, f"{label}-checkpoint"))
-    return read_output(spark, out, stream), query
+def run_stateful(feed: Replay, job: StatefulBatches) -> StatefulBatches:
+    """Run ``job`` over ``feed`` to its end, then close what is open."""
+    feed.run(lambda: run_batches(feed.stream, job, os.path.join(job.root, "checkpoint"), end_of_input=False))
+    job.finish()
+    return job
 
 
-# --- plan builders: streaming DataFrame in, streaming DataFrame out ---------
+# --- jobs that keep a value per key: the stream and the job's folder in, the job out ---
 
-def word_running_counts(words: DataFrame) -> DataFrame:
+def word_running_counts(words: DataFrame, folder: str) -> StatefulBatches:
     """Per arriving word event, the running count of its word."""
-    return running_count_stream(words.where(F.col("word").isNotNull()), key="word",
-                                order=["recv_time", "seq"], keep=["seq", "word"], name="n")
-
-
-def sensor_running_means(readings: DataFrame, min_count: int = 2) -> DataFrame:
-    """Per usable reading, the sensor's cumulative mean temperature."""
-    usable = readings.withColumn("temp", strict_int("temperature")).where(F.col("temp").isNotNull())
-    return running_mean_stream(usable, key="sensor_mac", value="temp", order=["recv_time", "seq"],
-                               keep=["seq", "sensor_mac"], min_count=min_count,
-                               count_name="n", mean_name="avg_temp")
-
-
-def login_ip_changes(logins: DataFrame) -> DataFrame:
+    return carried_prefix(words, folder, key="word", order=ARRIVAL,
+                          bucket=time_bucket("recv_time", BUCKET_SECONDS),
+                          prefixes=[Prefix("n", "count")], include_current=True,
+                          prepare=lambda rows: rows.where(F.col("word").isNotNull()),
+                          finish=lambda rows: rows.select("seq", "word", "n"))
+
+
+def token_running_counts(lines: DataFrame, folder: str) -> StatefulBatches:
+    """Per token occurrence, in line order, the running count of the token."""
+    return carried_prefix(lines, folder, key="word", order=["line_id", "pos"],
+                          bucket=number_bucket("line_id", 4096),
+                          prefixes=[Prefix("n", "count")], include_current=True,
+                          prepare=lambda rows: tokens(rows, keep=["line_id"], token_name="word"),
+                          finish=lambda rows: rows.select("line_id", "pos", "word", "n"))
+
+
+def sensor_running_means(readings: DataFrame, folder: str, min_count: int = 2) -> StatefulBatches:
+    """Per usable reading, the sensor's cumulative mean temperature from its ``min_count``-th on."""
+    mean = F.col("total").cast("double") / F.col("n")
+    return carried_prefix(readings, folder, key="sensor_mac", order=ARRIVAL,
+                          bucket=time_bucket("recv_time", BUCKET_SECONDS),
+                          prefixes=[Prefix("n", "count"), Prefix("total", "sum", F.col("temp"))],
+                          include_current=True,
+                          prepare=lambda rows: (rows.withColumn("temp", strict_int("temperature"))
+                                                .where(F.col("temp").isNotNull())),
+                          finish=lambda rows: (rows.where(F.col("n") >= min_count)
+                                               .select("seq", "sensor_mac", "n", mean.alias("avg_temp"))))
+
+
+def login_ip_changes(logins: DataFrame, folder: str) -> StatefulBatches:
     """Every valid login, flagged when its address differs from the retained login's."""
-    valid = (logins.withColumn("login_time", strict_utc_timestamp("time"))
-             .where(F.col("login_time").isNotNull() & F.col("ip").isNotNull()))
-    return retained_change_stream(valid, key="username", value="ip", rank_time="login_time",
-                                  arrival=("recv_time", "seq"), keep=["seq", "username", "ip"])
+    return carried_prefix(logins, folder, key="username", order=ARRIVAL,
+                          bucket=time_bucket("recv_time", BUCKET_SECONDS),
+                          prefixes=[Prefix("_kept", "max", F.struct("login_time", *ARRIVAL, "ip"))],
+                          include_current=False,
+                          prepare=lambda rows: (rows.withColumn("login_time", strict_utc_timestamp("time"))
+                                                .where(F.col("login_time").isNotNull() & F.col("ip").isNotNull())),
+                          finish=lambda rows: flag_ip_changes(rows).drop("login_time"))
 
 
-def login_ip_matches(logins: DataFrame) -> DataFrame:
+def login_ip_matches(logins: DataFrame, folder: str) -> StatefulBatches:
     """Adjacent logins of a user from different addresses within 120 s of arrival."""
-    with_ip = logins.where(F.col("ip").isNotNull())
-    out = adjacent_change_stream(with_ip, key="username", value="ip", arrival=("recv_time", "seq"),
-                                 within_us=IP_CHANGE_WITHIN_US,
-                                 keep=["seq", "username", "ip", "recv_time"])
-    return out.select("seq", "username", "prev_ip", "ip", "recv_time")
+    return carried_prefix(logins, folder, key="username", order=ARRIVAL,
+                          bucket=time_bucket("recv_time", BUCKET_SECONDS),
+                          prefixes=[Prefix("_prev", "max", F.struct(*ARRIVAL, "ip"))], include_current=False,
+                          prepare=lambda rows: rows.where(F.col("ip").isNotNull()), finish=quick_ip_changes)
 
 
 # --- registered jobs ----------------------------------------------------------
 
-def word_event_ingest_stream(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def word_event_ingest_stream(spark: SparkSession, root: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Typed events and quarantined rows, each through its own checkpointed sink."""
-    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
-    split = ingest_word_events(feed)
-    return run_stream(spark, split.valid, "word-events"), run_stream(spark, split.quarantine, "word-quarantine")
+    folder = folder or fresh_path(spark, "word-events")
+    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"], folder)
+    split = ingest_word_events(feed.stream)
+    outputs = {"events": split.valid, "quarantine": split.quarantine}
+
+    def write_both():
+        for name, rows in outputs.items():
+            run_to_files(rows, os.path.join(folder, name), os.path.join(folder, f"{name}-checkpoint"))
 
+    feed.run(write_both)
+    events, quarantine = [read_output(spark, os.path.join(folder, name), rows) for name, rows in outputs.items()]
+    return events, quarantine
 
-def word_event_ingest(spark: SparkSession, root: str) -> DataFrame:
+
+def word_event_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The typed word events appended by the ingest stream."""
-    return word_event_ingest_stream(spark, root)[0]
+    return word_event_ingest_stream(spark, root, folder)[0]
 
 
-def word_running_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per arriving word event, its word's running count (totals carried as a table)."""
-    feed = replay_feed(spark, root, "word_events", ["seq", "word", "recv_time"])
-    schema = StructType([StructField("seq", LongType()), StructField("word", StringType()),
-                         StructField("n", LongType())])
-    job = carried_running_count(spark, fresh_path(spark, "word-running-count"), key="word",
-                                order=["recv_time", "seq"], out_schema=schema,
-                                bucket=time_bucket("recv_time", 60.0))
-    return run_stateful(spark, feed, job, "word-running-count").read("rows")
+def word_running_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per arriving word event, its word's running count."""
+    folder = folder or fresh_path(spark, "word-running-count")
+    feed = replay_feed(spark, root, "word_events", ["seq", "word", "recv_time"], folder)
+    return run_stateful(feed, word_running_counts(feed.stream, folder)).read("rows")
 
 
-def sensor_running_avg_stream(spark: SparkSession, root: str) -> DataFrame:
+def sensor_running_avg_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Per usable reading, the sensor's cumulative mean temperature from its second reading on."""
-    feed = replay_feed(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"])
-    return run_stream(spark, sensor_running_means(feed), "sensor-running-avg")
+    folder = folder or fresh_path(spark, "sensor-running-avg")
+    feed = replay_feed(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"], folder)
+    return run_stateful(feed, sensor_running_means(feed.stream, folder)).read("rows")
 
 
-def login_ip_change_stream(spark: SparkSession, root: str) -> DataFrame:
+def login_ip_change_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Every valid login, flagged when its address differs from the user's retained login."""
-    feed = replay_feed(spark, root, "logins", ["seq", "ip", "username", "time", "recv_time"])
-    return run_stream(spark, login_ip_changes(feed), "login-ip-change")
+    folder = folder or fresh_path(spark, "login-ip-change")
+    feed = replay_feed(spark, root, "logins", ["seq", "ip", "username", "time", "recv_time"], folder)
+    return run_stateful(feed, login_ip_changes(feed.stream, folder)).read("rows")
 
 
-def login_ip_match_stream(spark: SparkSession, root: str) -> DataFrame:
+def login_ip_match_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Adjacent logins of a user from different addresses within 120 s of arrival."""
-    feed = replay_feed(spark, root, "logins", ["seq", "ip", "username", "recv_time"])
-    return run_stream(spark, login_ip_matches(feed), "login-ip-match")
+    folder = folder or fresh_path(spark, "login-ip-match")
+    feed = replay_feed(spark, root, "logins", ["seq", "ip", "username", "recv_time"], folder)
+    return run_stateful(feed, login_ip_matches(feed.stream, folder)).read("rows")
 
 
-def member_csv_stream(spark: SparkSession, root: str) -> DataFrame:
+def member_csv_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Parsed member lines; each micro-batch reports its skipped lines.
 
     The counts are a named observation: they appear per batch in the query
     progress as ``observedMetrics["member_csv_skipped"]``.
     """
-    return member_csv_stream_report(spark, root)[0]
-
+    return member_csv_stream_report(spark, root, folder)[0]
 
-def member_csv_stream_report(spark: SparkSession, root: str) -> tuple[DataFrame, list[dict]]:
-    """Parsed member lines and, per micro-batch, ``lines`` and ``skipped``."""
-    feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], arrival_time="line_no")
-    parsed, name = parse_member_lines_counted(feed, name="member_csv_skipped", streaming=True)
-    rows, query = run_stream_with_query(spark, parsed, "member-csv")
-    return rows, observed_per_batch(query, name)
 
-
-def run_stateful(spark: SparkSession, feed: DataFrame, job: StatefulBatches, label: str) -> StatefulBatches:
-    """Run a micro-batch job over ``feed`` to its end, then close what is open."""
-    run_batches(feed, job, fresh_path(spark, f"{label}-checkpoint"))
-    return job
+def member_csv_stream_report(spark: SparkSession, root: str, folder: str | None = None) -> tuple[DataFrame, list[dict]]:
+    """Parsed member lines and, per micro-batch of this run, ``lines`` and ``skipped``."""
+    folder = folder or fresh_path(spark, "member-csv")
+    feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], folder, arrival_time="line_no")
+    parsed, name = parse_member_lines_counted(feed.stream, name="member_csv_skipped", streaming=True)
+    out, report = os.path.join(folder, "out"), []
+    feed.run(lambda: report.extend(
+        observed_per_batch(run_to_files(parsed, out, os.path.join(folder, "checkpoint")), name)))
+    return read_output(spark, out, parsed), report
 
 
-def word_window_stream(spark: SparkSession, root: str) -> DataFrame:
+def word_window_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Word counts per 5 s event-time window, each appended once when it closes."""
-    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
-    job = event_time_windows(spark, fresh_path(spark, "word-window"), key="word", event_ms="create_time",
-                             size_ms=5_000, delay_ms=5_000)
-    return run_stateful(spark, feed, job, "word-window").read("windows")
+    folder = folder or fresh_path(spark, "word-window")
+    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"], folder)
+    job = event_time_windows(spark, folder, key="word", event_ms="create_time", size_ms=5_000, delay_ms=5_000)
+    return run_stateful(feed, job).read("windows")
 
 
-def word_lateness_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def word_lateness_stream_outputs(spark: SparkSession, root: str,
+                                 folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Window firings and late rows under 5 s delay and 2 s allowed lateness."""
-    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
-    job = lateness_windows(spark, fresh_path(spark, "word-lateness"), key="word", event_ms="create_time",
-                           size_ms=5_000, delay_ms=5_000, allowed_ms=2_000)
-    run_stateful(spark, feed, job, "word-lateness")
+    folder = folder or fresh_path(spark, "word-lateness")
+    feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"], folder)
+    job = run_stateful(feed, lateness_windows(spark, folder, key="word", event_ms="create_time",
+                                              size_ms=5_000, delay_ms=5_000, allowed_ms=2_000))
     return job.read("firings"), job.read("late")
 
 
-def word_lateness_stream(spark: SparkSession, root: str) -> DataFrame:
+def word_lateness_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Window firings under allowed lateness (the late rows are a second output)."""
-    return word_lateness_stream_outputs(spark, root)[0]
+    return word_lateness_stream_outputs(spark, root, folder)[0]
+
+
+def word_lateness_stream_late(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The late-row output of the lateness stream, with the watermark each row met."""
+    return word_lateness_stream_outputs(spark, root, folder)[1]
 
 
-def sliding_window_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
+def sliding_window_word_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Word counts in 2 s arrival-time windows sliding by 1 s."""
-    feed = replay_feed(spark, root, "word_events", ["word", "recv_time"])
-    job = arrival_windows(spark, fresh_path(spark, "word-sliding"), key="word", arrival="recv_time",
-                          size="2 seconds", slide="1 second", count_name="n")
-    return run_stateful(spark, feed, job, "word-sliding").read("windows")
+    folder = folder or fresh_path(spark, "word-sliding")
+    feed = replay_feed(spark, root, "word_events", ["word", "recv_time"], folder)
+    job = arrival_windows(spark, folder, key="word", arrival="recv_time", size="2 seconds", slide="1 second",
+                          count_name="n")
+    return run_stateful(feed, job).read("windows")
 
 
-def action_window_stream(spark: SparkSession, root: str) -> DataFrame:
+def action_window_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Last three actions per user and 3 s arrival window, each emitted once."""
-    use_utc(spark)
-    feed = replay_feed(spark, root, "action_log", ["seq", "value", "recv_time"])
-    job = last_n_arrival_windows(spark, fresh_path(spark, "action-window"), parse=ingest_actions,
-                                 key="user_id", size="3 seconds", n=3)
-    return run_stateful(spark, feed, job, "action-window").read("windows")
+    folder = folder or fresh_path(spark, "action-window")
+    feed = replay_feed(spark, root, "action_log", ["seq", "value", "recv_time"], folder)
+    job = last_n_arrival_windows(spark, folder, parse=ingest_actions, key="user_id", size="3 seconds", n=3)
+    return run_stateful(feed, job).read("windows")
 
 
-def order_timeout_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def order_timeout_stream_outputs(spark: SparkSession, root: str,
+                                 folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Timeouts (returned rows) and matched payments (second output)."""
+    folder = folder or fresh_path(spark, "order-timeout")
     feed = replay_feed(spark, root, "order_events",
-                       ["seq", "order_id", "status", "order_create_time", "price", "recv_time"])
-    job = payment_timeouts(spark, fresh_path(spark, "order-timeout"), delay_ms=5_000, within_ms=15 * 60_000)
-    run_stateful(spark, feed, job, "order-timeout")
+                       ["seq", "order_id", "status", "order_create_time", "price", "recv_time"], folder)
+    job = run_stateful(feed, payment_timeouts(spark, folder, delay_ms=5_000, within_ms=15 * 60_000))
     return job.read("timeouts"), job.read("matches")
 
 
-def order_timeout_stream(spark: SparkSession, root: str) -> DataFrame:
+def order_timeout_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Creations not paid within 15 minutes, emitted once the watermark passes the deadline."""
-    return order_timeout_stream_outputs(spark, root)[0]
+    return order_timeout_stream_outputs(spark, root, folder)[0]
+
+
+def order_timeout_stream_matches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The matched-payment output of the order timeout stream."""
+    return order_timeout_stream_outputs(spark, root, folder)[1]
 
 
-def sensor_alarm_stream_outputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def sensor_alarm_stream_outputs(spark: SparkSession, root: str,
+                                folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Overheating alarms and the count of late readings dropped per batch."""
+    folder = folder or fresh_path(spark, "sensor-alarm")
     feed = replay_feed(spark, root, "sensor_readings",
-                       ["seq", "sensor_mac", "device_mac", "temperature", "date", "recv_time"])
-    job = overheat_alarms(spark, fresh_path(spark, "sensor-alarm"), hot_degrees=40, within_ms=5 * 60_000)
-    run_stateful(spark, feed, job, "sensor-alarm")
+                       ["seq", "sensor_mac", "device_mac", "temperature", "date", "recv_time"], folder)
+    job = run_stateful(feed, overheat_alarms(spark, folder, hot_degrees=40, within_ms=5 * 60_000))
     return job.read("alarms"), job.read("dropped")
 
 
-def sensor_alarm_stream(spark: SparkSession, root: str) -> DataFrame:
+def sensor_alarm_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Overheating triples, each emitted once no earlier peer can still arrive."""
-    return sensor_alarm_stream_outputs(spark, root)[0]
+    return sensor_alarm_stream_outputs(spark, root, folder)[0]
 
 
-def sensor_alarm_stream_dropped(spark: SparkSession, root: str) -> DataFrame:
+def sensor_alarm_stream_dropped(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Total readings the alarm stream dropped as late (summed over its batches)."""
-    dropped = sensor_alarm_stream_outputs(spark, root)[1]
+    dropped = sensor_alarm_stream_outputs(spark, root, folder)[1]
     return dropped.agg(F.coalesce(F.sum("dropped"), F.lit(0)).cast("bigint").alias("dropped"))
 
 
-def order_timeout_stream_matches(spark: SparkSession, root: str) -> DataFrame:
-    """The matched-payment output of the order timeout stream."""
-    return order_timeout_stream_outputs(spark, root)[1]
-
-
-def word_lateness_stream_late(spark: SparkSession, root: str) -> DataFrame:
-    """The late-row output of the lateness stream, with the watermark each row met."""
-    return word_lateness_stream_outputs(spark, root)[1]
-
-
 SENSOR_ALARM_STREAM_DROPPED_SQL = """
 WITH v AS (
   SELECT recv_time, seq,
@@ -262,43 +289,32 @@ SELECT count(*) FILTER (WHERE ms < mx)::BIGINT AS dropped FROM m
 """
 
 
-def file_word_count_stream_job(spark: SparkSession, root: str, text_out: str | None = None) -> DataFrame:
-    """Running count per token occurrence of the lines read as a finite stream.
+def file_word_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Running count of every token occurrence of the lines read as a finite stream.
 
-    With ``text_out``, the results are also written as ``(word,n)`` lines by
-    four parallel writers.
+    The results are also written as ``(word,n)`` lines by four tasks, under
+    ``text`` in the job's folder.
     """
-    feed = replay_feed(spark, root, "text_lines", ["line_id", "value"], arrival_time="line_id")
-    occurrences = tokens(feed, keep=["line_id"], token_name="word")
-    schema = StructType([StructField("line_id", LongType()), StructField("pos", IntegerType()),
-                         StructField("word", StringType()), StructField("n", LongType())])
-    job = carried_running_count(spark, fresh_path(spark, "file-word-count"), key="word",
-                                order=["line_id", "pos"], out_schema=schema,
-                                bucket=number_bucket("line_id", 4096))
-    rows = run_stateful(spark, occurrences, job, "file-word-count").read("rows")
-    if text_out:
-        write_text(rows, text_out, tuple_text("word", "n"), partitions=4)
+    folder = folder or fresh_path(spark, "file-word-count")
+    feed = replay_feed(spark, root, "text_lines", ["line_id", "value"], folder, arrival_time="line_id")
+    rows = run_stateful(feed, token_running_counts(feed.stream, folder)).read("rows")
+    write_text(rows, os.path.join(folder, "text"), tuple_text("word", "n"), partitions=4)
     return rows
 
 
-def file_word_count_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Running count of every token occurrence of the lines read as a finite stream."""
-    return file_word_count_stream_job(spark, root)
-
-
-def sensor_latest_kv_stream(spark: SparkSession, root: str) -> DataFrame:
+def sensor_latest_kv_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The key-value store after upserting each batch's latest temperature per sensor."""
-    feed = replay_feed(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"])
-    job = key_value_table(spark, fresh_path(spark, "sensor-kv"), key="sensor_mac", value="temperature",
-                          order=["recv_time", "seq"])
-    run_stateful(spark, feed, job, "sensor-kv")
-    return read_store(job)
+    folder = folder or fresh_path(spark, "sensor-kv")
+    feed = replay_feed(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"], folder)
+    job = key_value_table(spark, folder, key="sensor_mac", value="temperature", order=ARRIVAL)
+    return read_store(run_stateful(feed, job))
 
 
-def collection_source(spark: SparkSession, root: str) -> DataFrame:
+def collection_source(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The member lines, as a literal list would be, read back as a finite stream in list order."""
-    feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], arrival_time="line_no")
-    return run_stream(spark, feed.select("value"), "collection")
+    folder = folder or fresh_path(spark, "collection")
+    feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], folder, arrival_time="line_no")
+    return run_stream(feed, feed.stream.select("value"), folder)
 
 
 COLLECTION_SOURCE_SQL = "SELECT value FROM member_lines"

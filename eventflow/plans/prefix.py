@@ -61,13 +61,15 @@ def number_bucket(n: Column | str, width: int) -> Column:
     return F.floor(c / F.lit(width))
 
 
-def _row_agg(p: Prefix) -> Column:
+def row_aggregate(p: Prefix) -> Column:
+    """The aggregate that ``p`` takes over rows."""
     if p.kind == "count":
         return F.count(p.value if p.value is not None else F.lit(1))
     return {"sum": F.sum, "max": F.max, "min": F.min}[p.kind](p.value)
 
 
-def _merge(p: Prefix, carry: Column, inner: Column) -> Column:
+def merge_carry(p: Prefix, carry: Column, inner: Column) -> Column:
+    """``p`` over two runs of rows, from its value over the earlier and the later one."""
     if p.kind == "count":
         return F.coalesce(carry, F.lit(0)) + F.coalesce(inner, F.lit(0))
     if p.kind == "sum":
@@ -176,29 +178,29 @@ def _prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Column
     frame_end = Window.currentRow if include_current else -1
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-        return df.withColumns({p.name: _row_agg(p).over(w) for p in prefixes})
+        return df.withColumns({p.name: row_aggregate(p).over(w) for p in prefixes})
 
     b = f"{_BUCKET}{depth}"
     rows = df.withColumn(b, bucket)
     w_in = (Window.partitionBy(*keys, b).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, frame_end))
-    rows = rows.withColumns({f"_in{depth}_{p.name}": _row_agg(p).over(w_in) for p in prefixes})
+    rows = rows.withColumns({f"_in{depth}_{p.name}": row_aggregate(p).over(w_in) for p in prefixes})
 
     totals = (df.withColumn(b, bucket)
               .groupBy(*keys, b)
-              .agg(*[_row_agg(p).alias(f"_tot{depth}_{p.name}") for p in prefixes]))
-    carry_prefixes = [Prefix(f"_carry{depth}_{p.name}", _CARRY_KIND[p.kind], F.col(f"_tot{depth}_{p.name}"))
+              .agg(*[row_aggregate(p).alias(f"_tot{depth}_{p.name}") for p in prefixes]))
+    carry_prefixes = [Prefix(f"_carry{depth}_{p.name}", CARRY_KIND[p.kind], F.col(f"_tot{depth}_{p.name}"))
                       for p in prefixes]
     coarse = F.floor(F.col(b) / F.lit(CARRY_FANOUT)) if levels > 0 else None
     carry = _prefix(totals, keys, [F.col(b)], coarse, carry_prefixes, False, levels - 1, depth + 1)
     carry = carry.select(*keys, b, *[p.name for p in carry_prefixes])
 
     out = rows.join(carry, on=[*keys, b], how="left")
-    out = out.withColumns({p.name: _merge(p, F.col(f"_carry{depth}_{p.name}"), F.col(f"_in{depth}_{p.name}"))
+    out = out.withColumns({p.name: merge_carry(p, F.col(f"_carry{depth}_{p.name}"), F.col(f"_in{depth}_{p.name}"))
                            for p in prefixes})
     temps = [b] + [f"_in{depth}_{p.name}" for p in prefixes] + [f"_carry{depth}_{p.name}" for p in prefixes]
     return out.drop(*temps)
 
 
 # How bucket totals of each kind combine into a carry.
-_CARRY_KIND = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}
+CARRY_KIND = {"count": "sum", "sum": "sum", "max": "max", "min": "min"}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventflow.streaming.replay import read_replay, stage_replay
+from eventflow.streaming.replay import Replay
 
 ORDER_COLUMN = "_ef_position"
 
@@ -26,8 +26,8 @@ def collection_table(spark: SparkSession, rows: Sequence[tuple], schema: StructT
 
 
 def collection_stream(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str,
-                      path: str, slices: int = 1) -> DataFrame:
-    """The literal ``rows`` as a finite stream delivering them in list order.
+                      path: str, slices: int = 1) -> Replay:
+    """The literal ``rows`` as a replay delivering them in list order.
 
     Rows are staged under ``path`` (which must not exist yet) in ``slices``
     consecutive slices; the stream's columns are the schema's plus the list
@@ -35,8 +35,7 @@ def collection_stream(spark: SparkSession, rows: Sequence[tuple], schema: Struct
     """
     table = collection_table(spark, [(*row, i) for i, row in enumerate(rows)],
                              _with_position(spark, schema))
-    stage_replay(table, path, arrival_time=ORDER_COLUMN, slices=slices)
-    return read_replay(spark, path)
+    return Replay(table, path, arrival_time=ORDER_COLUMN, slices=slices)
 
 
 def _with_position(spark: SparkSession, schema: StructType | str) -> StructType:

@@ -1,17 +1,10 @@
-"""Per-key running state on streams: one output row per input row.
-
-Two plans are offered.  :func:`carried_running_count` keeps per-key totals
-as a table between micro-batches and computes everything inside a batch
-with JVM-side window plans; it suits keys with many distinct values (words,
-tokens).  The ``applyInPandasWithState`` operators below suit logic over a
-few fields per key (latest retained row, previous row, running mean).
+"""Per-key running results on streams: one output row per input row.
 
 Spark's native streaming aggregates emit one row per key and micro-batch;
-these jobs need one row per event.  Each operator groups a micro-batch by key
-with ``applyInPandasWithState``: the key's rows arrive (possibly in several
-Arrow chunks) as pandas frames, are sorted by the arrival order, processed
-with vectorised numpy against the state carried from earlier batches, and
-the state is updated.  State per key is constant-size.
+these jobs need one row per event.  Inside a micro-batch the result is the
+bucketed prefix plan of the batch jobs (:mod:`eventflow.plans.prefix`); what
+earlier batches add per key is carried in a state table and joined in.  A hot
+key is therefore spread over tasks, and no Python runs per key.
 
 The input must deliver micro-batches in arrival order (every row of a batch
 arrived after every row of earlier batches), as a live feed or
@@ -21,192 +14,46 @@ Then the result does not depend on how the stream is cut into batches.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
-from eventflow.plans.prefix import Prefix, ordered_prefix
+from eventflow.plans.prefix import CARRY_KIND, Prefix, merge_carry, ordered_prefix, row_aggregate
 from eventflow.streaming.batch_state import StatefulBatches
 
-_NO_TIMEOUT = "NoTimeout"
-
-# The state functions below run in Python workers.  Pickling this module by
-# value ships them (and the helpers they call) with the task, so executors
-# need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _sorted(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    return pdf.sort_values(order, kind="mergesort", ignore_index=True)
-
-
-def _micros(series: pd.Series) -> np.ndarray:
-    return series.to_numpy(dtype="datetime64[us]").astype(np.int64)
-
-
-def _schema(df: DataFrame, columns: list[str], extra: list[StructField]) -> StructType:
-    fields = [df.schema[c] for c in columns]
-    return StructType([StructField(f.name, f.dataType, True) for f in fields] + extra)
-
-
-def running_count_stream(stream: DataFrame, *, key: str, order: list[str], keep: list[str],
-                         name: str = "n") -> DataFrame:
-    """``keep`` columns plus ``name``: the key's rows so far, including this one."""
-    columns = list(dict.fromkeys([key, *order, *keep]))
-    out_schema = _schema(stream, keep, [StructField(name, LongType())])
-
-    def step(_key, pdfs, state):
-        pdf = _sorted(pdfs, order)
-        base = state.get[0] if state.exists else 0
-        counts = base + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        state.update((int(counts[-1]),))
-        out = pdf[keep].copy()
-        out[name] = counts
-        yield out
-
-    return stream.select(*columns).groupBy(key).applyInPandasWithState(
-        step, out_schema, StructType([StructField("n", LongType())]), "append", _NO_TIMEOUT)
-
-
-def running_mean_stream(stream: DataFrame, *, key: str, value: str, order: list[str], keep: list[str],
-                        min_count: int, count_name: str = "n", mean_name: str = "avg") -> DataFrame:
-    """Cumulative mean of integer ``value`` per key, from the ``min_count``-th row."""
-    columns = list(dict.fromkeys([key, value, *order, *keep]))
-    out_schema = _schema(stream, keep, [StructField(count_name, LongType()),
-                                        StructField(mean_name, DoubleType())])
-    state_schema = StructType([StructField("n", LongType()), StructField("total", LongType())])
-
-    def step(_key, pdfs, state):
-        pdf = _sorted(pdfs, order)
-        n0, s0 = state.get if state.exists else (0, 0)
-        counts = n0 + np.arange(1, len(pdf) + 1, dtype=np.int64)
-        sums = s0 + np.cumsum(pdf[value].to_numpy(dtype=np.int64))
-        state.update((int(counts[-1]), int(sums[-1])))
-        out = pdf[keep].copy()
-        out[count_name] = counts
-        out[mean_name] = sums.astype(np.float64) / counts
-        yield out[out[count_name] >= min_count]
-
-    return stream.select(*columns).groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", _NO_TIMEOUT)
-
 
-def retained_change_stream(stream: DataFrame, *, key: str, value: str, rank_time: str,
-                           arrival: tuple[str, str], keep: list[str]) -> DataFrame:
-    """Flag rows whose ``value`` differs from the key's retained row.
+def carried_prefix(stream: DataFrame, root: str, *, key: str, order: list[str], bucket: Column,
+                   prefixes: list[Prefix], include_current: bool,
+                   prepare: Callable[[DataFrame], DataFrame],
+                   finish: Callable[[DataFrame], DataFrame]) -> StatefulBatches:
+    """Micro-batch job over ``stream`` with output ``rows``.
 
-    The retained row is the earlier arrival with the greatest ``rank_time``
-    (the newest arrival on a tie).  Adds ``prev_<value>`` and ``changed``.
+    Each row that ``prepare`` makes of the input gets the columns of :func:`eventflow.plans.prefix.ordered_prefix`,
+    over all rows of its key in this and earlier batches; ``finish`` then turns
+    them into the rows to write.  The state table ``carry`` has one row per key.
     """
-    time_col, tie_col = arrival
-    columns = list(dict.fromkeys([key, value, rank_time, time_col, tie_col, *keep]))
-    prev_name = f"prev_{value}"
-    out_schema = _schema(stream, keep, [StructField(prev_name, StringType()),
-                                        StructField("changed", BooleanType())])
-    state_schema = StructType([StructField("t", LongType()), StructField(value, StringType())])
-
-    def step(_key, pdfs, state):
-        pdf = _sorted(pdfs, [time_col, tie_col])
-        times = _micros(pdf[rank_time])
-        values = pdf[value].to_numpy(dtype=object)
-        if state.exists:
-            t0, v0 = state.get
-            times = np.concatenate([[t0], times])
-            values = np.concatenate([np.array([v0], dtype=object), values])
-            first = 1
-        else:
-            first = 0
-        # The retained row before position p is the last earlier row whose
-        # time reached the running maximum (ties: the later one).
-        reached = times == np.maximum.accumulate(times)
-        last = np.maximum.accumulate(np.where(reached, np.arange(len(times)), -1))
-        positions = np.arange(first, len(times))
-        before = np.where(positions > 0, last[np.maximum(positions - 1, 0)], -1)
-        prev = np.where(before >= 0, values[np.maximum(before, 0)], None)
-        state.update((int(times[last[-1]]), values[last[-1]]))
-        out = pdf[keep].copy()
-        out[prev_name] = prev
-        out["changed"] = (before >= 0) & (prev != values[first:])
-        yield out
-
-    return stream.select(*columns).groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", _NO_TIMEOUT)
-
-
-def adjacent_change_stream(stream: DataFrame, *, key: str, value: str, arrival: tuple[str, str],
-                           within_us: int, keep: list[str]) -> DataFrame:
-    """Rows whose ``value`` differs from the key's previous row less than ``within_us`` earlier.
-
-    Adds ``prev_<value>``.  The previous row of the first row in a batch is
-    the last row of the key in earlier batches, kept as state.
-    """
-    time_col, tie_col = arrival
-    columns = list(dict.fromkeys([key, value, time_col, tie_col, *keep]))
-    prev_name = f"prev_{value}"
-    out_schema = _schema(stream, keep, [StructField(prev_name, StringType())])
-    state_schema = StructType([StructField("t", LongType()), StructField(value, StringType())])
-
-    def step(_key, pdfs, state):
-        pdf = _sorted(pdfs, [time_col, tie_col])
-        times = _micros(pdf[time_col])
-        values = pdf[value].to_numpy(dtype=object)
-        if state.exists:
-            t0, v0 = state.get
-            prev_t = np.concatenate([[t0], times[:-1]])
-            prev_v = np.concatenate([np.array([v0], dtype=object), values[:-1]])
-            has_prev = np.ones(len(pdf), dtype=bool)
-        else:
-            prev_t = np.concatenate([[0], times[:-1]])
-            prev_v = np.concatenate([np.array([None], dtype=object), values[:-1]])
-            has_prev = np.arange(len(pdf)) > 0
-        state.update((int(times[-1]), values[-1]))
-        hit = has_prev & (prev_v != values) & (times - prev_t < within_us)
-        out = pdf[keep].copy()
-        out[prev_name] = prev_v
-        yield out[hit]
-
-    return stream.select(*columns).groupBy(key).applyInPandasWithState(
-        step, out_schema, state_schema, "append", _NO_TIMEOUT)
-
-
-
-
-def carried_running_count(spark: SparkSession, root: str, *, key: str, order: list[str],
-                          out_schema: StructType, bucket: Column, name: str = "n") -> StatefulBatches:
-    """Micro-batch job: output ``rows`` (``out_schema``) with ``name``, the key's rows so far.
-
-    Inside a batch the running count is the bucketed prefix plan; the totals
-    of earlier batches are carried in state table ``totals`` and added by a
-    join, so hot keys never sit in one task and no Python runs per key.
-    ``out_schema`` lists the kept input columns followed by ``name``.
-    """
-    totals_schema = StructType([StructField(key, StringType()), StructField("total", LongType())])
-    keep = [f for f in out_schema.fieldNames() if f != name]
-
-    def step(batch, previous, _batch_id, hold):
-        rows = batch.where(F.col(key).isNotNull())
-        counted = ordered_prefix(rows, keys=[key], order=[F.col(c) for c in order], bucket=bucket,
-                                 prefixes=[Prefix("_ef_in", "count")], include_current=True)
-        out = (counted.join(previous["totals"], key, "left")
-               .withColumn(name, F.col("_ef_in") + F.coalesce("total", F.lit(0))))
-        added = rows.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
-        totals = (previous["totals"].unionByName(added).groupBy(key)
-                  .agg(F.sum("total").cast("bigint").alias("total")))
-        return {"totals": totals}, {"rows": out.select(*keep, name)}
-
-    return StatefulBatches(spark, root, states={"totals": totals_schema},
-                           outputs={"rows": out_schema}, step=step)
+    names = {p.name: f"_ef_carry_{p.name}" for p in prefixes}
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[row_aggregate(p).alias(names[p.name]) for p in prefixes])
+
+    prepared = prepare(stream)
+    carry_schema = totals(prepared).schema
+    output_schema = finish(prepared.withColumns(
+        {p.name: F.lit(None).cast(carry_schema[names[p.name]].dataType) for p in prefixes})).schema
+
+    def step(batch, previous, _batch_id, _hold):
+        batch = prepare(batch)
+        within = ordered_prefix(batch, keys=[key], order=[F.col(c) for c in order], bucket=bucket,
+                                prefixes=prefixes, include_current=include_current)
+        earlier = previous["carry"].withColumnRenamed(key, "_ef_key")
+        rows = within.join(earlier, F.col(key).eqNullSafe(F.col("_ef_key")), "left").withColumns(
+            {p.name: merge_carry(p, F.col(names[p.name]), F.col(p.name)) for p in prefixes})
+        carry = previous["carry"].unionByName(totals(batch)).groupBy(key).agg(
+            *[row_aggregate(Prefix(p.name, CARRY_KIND[p.kind], F.col(names[p.name]))).alias(names[p.name])
+              for p in prefixes])
+        return {"carry": carry}, {"rows": finish(rows)}
+
+    return StatefulBatches(stream.sparkSession, root, states={"carry": carry_schema},
+                           outputs={"rows": output_schema}, step=step)

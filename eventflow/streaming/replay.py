@@ -1,11 +1,10 @@
 """Replaying a stored feed as a stream, in arrival order.
 
-A stored feed (a table with an arrival order) is staged as a folder of files,
-one per slice of arrival order, written one after another so that their
-modification times follow arrival.  A file stream over that folder with
-``maxFilesPerTrigger`` then delivers the feed slice by slice, each
-micro-batch holding rows that all arrived after those of earlier batches.
-Streaming jobs sort rows *within* a micro-batch themselves.
+A stored feed (a table with an arrival order) is cut into slices of arrival
+order.  Each slice is written by as many tasks as its scan has, and the
+streaming query processes it as one micro-batch before the next slice is
+written, so every batch holds rows that all arrived after those of earlier
+batches.  Streaming jobs sort rows *within* a micro-batch themselves.
 
 Slices are cut at arrival-time quantiles, so they have similar sizes, and
 rows with equal arrival time always share a slice.
@@ -13,53 +12,73 @@ rows with equal arrival time always share a slice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
-# Upper bound on the rows of one slice, which one task writes.
-MAX_ROWS_PER_SLICE = 5_000_000
+class Replay:
+    """``table`` delivered as ``stream``, in ``slices`` steps of arrival order.
 
+    ``arrival_time`` is a timestamp or integer column giving arrival order;
+    rows without one come first.  Slices are written under ``folder``, with a
+    record of the cuts and of the slices written.  A replay given the folder
+    of one that was stopped goes on with the slices still missing.  If it was
+    stopped while it wrote a slice, writing that slice again fails until its
+    unfinished folder is removed.
+    """
 
-def stage_replay(df: DataFrame, path: str, *, arrival_time: str, slices: int = 8) -> str:
-    """Write ``df`` under ``path`` as ``slices`` arrival-ordered slices.
+    def __init__(self, table: DataFrame, folder: str, *, arrival_time: str, slices: int = 8):
+        self.spark = table.sparkSession
+        self.table = table
+        self.folder = folder
+        self.arrival = F.col(arrival_time)
+        self.is_time = dict(table.dtypes)[arrival_time].startswith("timestamp")
+        self.written, self.cuts = self._progress() or (0, self._find_cuts(slices))
+        self.stream = self.spark.readStream.schema(table.schema).parquet(os.path.join(folder, "slice-*"))
 
-    ``arrival_time`` is a timestamp or integer column giving arrival order.
-    Returns ``path``.  ``path`` must not exist yet.  Each slice is one file
-    (files written side by side would get arbitrary modification times), so
-    more slices are used when needed to keep each under
-    ``MAX_ROWS_PER_SLICE`` rows.
-    """
-    key = F.col(arrival_time)
-    is_time = dict(df.dtypes)[arrival_time].startswith("timestamp")
-    numeric = F.unix_micros(key) if is_time else key
-    # Row count and candidate cut points in one pass; more cuts are taken
-    # than needed so that the slice count can still grow with the row count.
-    fractions = [i / 256 for i in range(1, 256)]
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(numeric, fractions, 1000).alias("q")).first()
-    slices = max(slices, -(-stats["n"] // MAX_ROWS_PER_SLICE))
-    quantiles = stats["q"] or []
-    cuts = [quantiles[min(len(quantiles) - 1, round(i * 256 / slices) - 1)]
-            for i in range(1, slices)] if quantiles and slices > 1 else []
-    bounds = sorted({int(c) for c in cuts})
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        # Bounds compare against the arrival column itself, so the scan of
-        # each slice is pruned by Parquet statistics.
-        # Rows without an arrival time go to the first slice.
-        part = df
-        if lo is not None:
-            part = part.where(key > (F.timestamp_micros(F.lit(lo)) if is_time else F.lit(lo)))
-        if hi is not None:
-            part = part.where(key.isNull() | (key <= (F.timestamp_micros(F.lit(hi)) if is_time else F.lit(hi))))
-        part.coalesce(1).write.mode("append").parquet(path)
-    return path
+    def run(self, process: Callable[[], object]) -> None:
+        """Call ``process``, which handles what ``stream`` has available, after each slice."""
+        if self.written:
+            process()
+        while self.written <= len(self.cuts):
+            self._write_next()
+            process()
+
+    def _find_cuts(self, slices: int) -> list[int]:
+        if slices < 2:
+            return []
+        position = F.unix_micros(self.arrival) if self.is_time else self.arrival
+        quantiles = self.table.agg(
+            F.percentile_approx(position, [i / slices for i in range(1, slices)], 1000)).first()[0]
+        return sorted({int(q) for q in quantiles or []})
+
+    def _write_next(self) -> None:
+        # Bounds compare against the arrival column itself, so the scan of a
+        # slice is pruned by Parquet statistics.
+        part = self.table
+        if self.written > 0:
+            part = part.where(self.arrival > self._bound(self.cuts[self.written - 1]))
+        if self.written < len(self.cuts):
+            part = part.where(self.arrival.isNull() | (self.arrival <= self._bound(self.cuts[self.written])))
+        part.write.parquet(os.path.join(self.folder, f"slice-{self.written:06d}"))
+        self.written += 1
+        cuts = F.array(*[F.lit(c) for c in self.cuts]).cast("array<bigint>")
+        (self.spark.range(0, 1, 1, 1).select(F.lit(self.written).alias("written"), cuts.alias("cuts"))
+         .write.mode("append").parquet(os.path.join(self.folder, "progress")))
 
+    def _bound(self, cut: int) -> Column:
+        return F.timestamp_micros(F.lit(cut)) if self.is_time else F.lit(cut)
 
-def read_replay(spark: SparkSession, path: str, *, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the staged slices of ``path``, ``max_files_per_trigger`` at a time."""
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(path))
+    def _progress(self) -> tuple[int, list[int]] | None:
+        """Slices written so far and the cuts between them; None for a new folder."""
+        try:
+            seen = self.spark.read.schema("written int, cuts array<bigint>").parquet(
+                os.path.join(self.folder, "progress"))
+        except AnalysisException:
+            return None
+        last = seen.agg(F.max(F.struct("written", "cuts"))).first()[0]
+        return None if last is None else (last["written"], list(last["cuts"]))

@@ -222,9 +222,9 @@ def test_collection_as_table_and_stream(spark, tmp_path):
 
     rows = [("b",), ("a",), ("b",), (None,)]
     assert [r.value for r in collection_table(spark, rows, "value string").collect()] == ["b", "a", "b", None]
-    stream = collection_stream(spark, rows, "value string", str(tmp_path / "feed"), slices=2)
-    query = stream.writeStream.format("memory").queryName("collection_feed").start()
-    query.processAllAvailable()
+    feed = collection_stream(spark, rows, "value string", str(tmp_path / "feed"), slices=2)
+    query = feed.stream.writeStream.format("memory").queryName("collection_feed").start()
+    feed.run(query.processAllAvailable)
     query.stop()
     assert [r.value for r in in_list_order(spark.table("collection_feed")).collect()] == ["b", "a", "b", None]
 

@@ -3,13 +3,14 @@ and after a stop and restart on the same checkpoint."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.jobs import actions, lines, logins, members, orders, sensors, streams, words
 from eventflow.session import fresh_path
 from eventflow.sources.tables import read_table
 from eventflow.streaming.batch_state import run_batches
-from eventflow.streaming.replay import read_replay, stage_replay
+from eventflow.streaming.replay import Replay
 from eventflow.streaming.windows import lateness_windows
 from oracle import diff, spark_rows
 
@@ -59,31 +60,49 @@ def _lateness_job(spark, root=None):
                             size_ms=5_000, delay_ms=5_000, allowed_ms=2_000)
 
 
-def test_lateness_stream_is_independent_of_batch_cuts_and_restarts(spark, data_root):
-    root = os.path.join(data_root, "sf0.001")
-    words_table = read_table(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
-    results = []
-    for slices in (2, 9):
-        path = fresh_path(spark, "replay")
-        stage_replay(words_table, path, arrival_time="recv_time", slices=slices)
-        job = _lateness_job(spark)
-        run_batches(read_replay(spark, path), job, fresh_path(spark, "ckpt"))
-        results.append(sorted(spark_rows(job.read("firings")), key=repr))
-    assert results[0] == results[1]
-
-    # Stop after the first part of the feed, then restart with the rest.
-    arrival = F.unix_micros("recv_time")
-    cut = words_table.select(F.percentile_approx(arrival, 0.5)).first()[0]
-    path = fresh_path(spark, "replay")
-    checkpoint = fresh_path(spark, "ckpt")
-    stage_replay(words_table.where(arrival <= cut), path, arrival_time="recv_time", slices=3)
-    job = _lateness_job(spark)
-    run_batches(read_replay(spark, path), job, checkpoint, end_of_input=False)
-    stage_replay(words_table.where(arrival > cut), path, arrival_time="recv_time", slices=3)
-    restarted = _lateness_job(spark, job.root)
-    run_batches(read_replay(spark, path), restarted, checkpoint)
-    assert sorted(spark_rows(restarted.read("firings")), key=repr) == results[0]
-    assert diff(restarted.read("firings"), root, words.WORD_ALLOWED_LATENESS_SQL) == ""
+class Stopped(Exception):
+    """Stands for a run that is cut off."""
+
+
+RESUMABLE = [*PAIRS, (streams.order_timeout_stream_matches, orders.ORDER_PAYMENT_MATCH_SQL),
+             (streams.word_lateness_stream_late, words.LATE_WORD_ROWS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", RESUMABLE, ids=[job.__name__ for job, _ in RESUMABLE])
+def test_stopped_job_goes_on_in_its_folder(spark, data_root, monkeypatch, job, sql):
+    """Other cuts than above, a stop after the second slice was staged, then a second run."""
+    monkeypatch.setattr(streams, "REPLAY_SLICES", 4)
+    root, folder = os.path.join(data_root, "sf0.001"), fresh_path(spark, "stopped")
+    write_next = Replay._write_next
+
+    def stop_after_two(feed):
+        write_next(feed)
+        if feed.written == 2:
+            raise Stopped
+
+    monkeypatch.setattr(Replay, "_write_next", stop_after_two)
+    with pytest.raises(Stopped):
+        job(spark, root, folder)
+    monkeypatch.setattr(Replay, "_write_next", write_next)
+    assert diff(job(spark, root, folder), root, sql) == ""
+
+
+def test_far_login_time_passes_the_stream(spark, tmp_path):
+    # Logins made up for the test; the second has the last time that can be written.
+    rows = [(1, "10.0.0.1", "ada", "2024-01-01 00:00:00", 0), (2, "10.0.0.2", "ada", "9999-12-31 23:59:59", 5),
+            (3, "10.0.0.1", "ada", "2024-01-01 00:00:09", 9)]
+    table = spark.createDataFrame(rows, "seq long, ip string, username string, time string, at int")
+    table.select("seq", "ip", "username", "time", F.timestamp_seconds("at").alias("recv_time")).write.parquet(
+        str(tmp_path / "logins.parquet"))
+    found = streams.login_ip_change_stream(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [(r.prev_ip, r.changed) for r in found] == [(None, False), ("10.0.0.1", True), ("10.0.0.2", True)]
+
+
+def test_word_counts_are_written_as_text(spark, data_root):
+    root, folder = os.path.join(data_root, "sf0.001"), fresh_path(spark, "word-text")
+    rows = streams.file_word_count_stream(spark, root, folder)
+    written = [r.value for r in spark.read.text(os.path.join(folder, "text")).collect()]
+    assert sorted(written) == sorted(f"({r.word},{r.n})" for r in rows.collect())
 
 
 def test_sql_filter_over_a_stream(spark, data_root):
@@ -91,12 +110,12 @@ def test_sql_filter_over_a_stream(spark, data_root):
     from eventflow.streaming.sql import sql_over_stream
 
     root = os.path.join(data_root, "sf0.001")
-    path = fresh_path(spark, "member-replay")
-    stage_replay(read_table(spark, root, "member_lines"), path, arrival_time="line_no", slices=3)
-    parsed = parse_member_lines(read_replay(spark, path)).valid
+    feed = Replay(read_table(spark, root, "member_lines"), fresh_path(spark, "member-replay"),
+                  arrival_time="line_no", slices=3)
+    parsed = parse_member_lines(feed.stream).valid
     adults = sql_over_stream(parsed, "member_stream", "SELECT id, name, age FROM member_stream WHERE age > 20")
     query = adults.writeStream.format("memory").queryName("member_adults").outputMode("append").start()
-    query.processAllAvailable()
+    feed.run(query.processAllAvailable)
     query.stop()
     assert diff(spark.table("member_adults"), root, members.MEMBER_SQL_FILTER_SQL) == ""
 
@@ -105,14 +124,13 @@ def test_native_watermark_windows_in_one_batch(spark, data_root):
     from eventflow.streaming.windows import native_window_counts
 
     root = os.path.join(data_root, "sf0.001")
-    path = fresh_path(spark, "native-replay")
-    stage_replay(read_table(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"]), path,
-                 arrival_time="recv_time", slices=1)
-    feed = read_replay(spark, path).where(F.col("word").isNotNull() & F.col("create_time").isNotNull())
+    replay = Replay(read_table(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"]),
+                    fresh_path(spark, "native-replay"), arrival_time="recv_time", slices=1)
+    feed = replay.stream.where(F.col("word").isNotNull() & F.col("create_time").isNotNull())
     counts = native_window_counts(feed.withColumn("event_time", F.timestamp_millis("create_time")),
                                   key="word", event_time="event_time", size="5 seconds", delay="5 seconds")
     query = counts.writeStream.format("memory").queryName("native_counts").outputMode("update").start()
-    query.processAllAvailable()
+    replay.run(query.processAllAvailable)
     query.stop()
     # One micro-batch: nothing is late yet, so every row is counted once.
     total = spark.table("native_counts").agg(F.sum("cnt")).first()[0]
@@ -120,30 +138,6 @@ def test_native_watermark_windows_in_one_batch(spark, data_root):
     assert total == expected.count()
 
 
-def test_keyed_state_plans_agree(spark, data_root):
-    """Running counts by per-key pandas state and by a carried totals table agree."""
-    from eventflow.plans.prefix import time_bucket
-    from eventflow.streaming.keyed import carried_running_count
-    from eventflow.streaming.runner import read_output, run_to_files
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    root = os.path.join(data_root, "sf0.001")
-    path = fresh_path(spark, "word-replay")
-    stage_replay(read_table(spark, root, "word_events", ["seq", "word", "recv_time"]), path,
-                 arrival_time="recv_time", slices=3)
-    pandas_plan = streams.word_running_counts(read_replay(spark, path))
-    out = fresh_path(spark, "pandas-counts")
-    run_to_files(pandas_plan, out, fresh_path(spark, "ckpt"))
-    by_pandas = read_output(spark, out, pandas_plan)
-    schema = StructType([StructField("seq", LongType()), StructField("word", StringType()),
-                         StructField("n", LongType())])
-    job = carried_running_count(spark, fresh_path(spark, "carried"), key="word", order=["recv_time", "seq"],
-                                out_schema=schema, bucket=time_bucket("recv_time", 10.0))
-    run_batches(read_replay(spark, path), job, fresh_path(spark, "ckpt"))
-    assert sorted(spark_rows(by_pandas)) == sorted(spark_rows(job.read("rows")))
-    assert diff(by_pandas, root, words.WORD_RUNNING_COUNT_SQL) == ""
-
-
 def test_member_stream_reports_skips_per_batch(spark, data_root, monkeypatch):
     monkeypatch.setattr(streams, "REPLAY_SLICES", 3)
     root = os.path.join(data_root, "sf0.001")
@@ -154,31 +148,16 @@ def test_member_stream_reports_skips_per_batch(spark, data_root, monkeypatch):
     assert sum(r["skipped"] for r in report) == lines - rows.count()
 
 
-def test_keyed_state_stream_resumes_after_restart(spark, data_root):
-    from eventflow.streaming.runner import read_output, run_to_files
-
-    root = os.path.join(data_root, "sf0.001")
-    logins_table = read_table(spark, root, "logins", ["seq", "ip", "username", "time", "recv_time"])
-    arrival = F.unix_micros("recv_time")
-    cut = logins_table.select(F.percentile_approx(arrival, 0.5)).first()[0]
-    path, out, checkpoint = fresh_path(spark, "replay"), fresh_path(spark, "out"), fresh_path(spark, "ckpt")
-    stage_replay(logins_table.where(arrival <= cut), path, arrival_time="recv_time", slices=2)
-    run_to_files(streams.login_ip_changes(read_replay(spark, path)), out, checkpoint)
-    stage_replay(logins_table.where(arrival > cut), path, arrival_time="recv_time", slices=2)
-    plan = streams.login_ip_changes(read_replay(spark, path))
-    run_to_files(plan, out, checkpoint)
-    assert diff(read_output(spark, out, plan), root, logins.LOGIN_IP_CHANGE_ALERT_SQL) == ""
-
-
 def test_finished_job_accepts_no_more_input(spark, data_root):
-    import pytest
-
     root = os.path.join(data_root, "sf0.001")
     table = read_table(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"])
-    path, checkpoint = fresh_path(spark, "replay"), fresh_path(spark, "ckpt")
-    stage_replay(table.limit(50), path, arrival_time="recv_time", slices=1)
+    checkpoint = fresh_path(spark, "ckpt")
     job = _lateness_job(spark)
-    run_batches(read_replay(spark, path), job, checkpoint)
-    stage_replay(table, path, arrival_time="recv_time", slices=1)
+
+    def run(rows):
+        feed = Replay(rows, fresh_path(spark, "replay"), arrival_time="recv_time", slices=1)
+        feed.run(lambda: run_batches(feed.stream, _lateness_job(spark, job.root), checkpoint))
+
+    run(table.limit(50))
     with pytest.raises(Exception, match="already ended"):
-        run_batches(read_replay(spark, path), _lateness_job(spark, job.root), checkpoint)
+        run(table)
