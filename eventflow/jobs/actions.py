@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.operators.ingest import ingest_actions
-from eventflow.session import use_utc
+from eventflow.session import fresh_path, use_utc
+from eventflow.sinks.files import write_outputs
 from eventflow.sources.tables import read_table
 
 WINDOW = "3 seconds"
@@ -25,15 +26,15 @@ def _actions(spark: SparkSession, root: str) -> DataFrame:
     return ingest_actions(read_table(spark, root, "action_log")).valid
 
 
-def action_json_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed actions from the JSON lines; unusable lines go to quarantine."""
-    return _actions(spark, root)
+def action_json_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Typed actions from the JSON lines; unusable lines go to quarantine.
 
-
-def action_json_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine output of :func:`action_json_ingest`."""
+    Written as ``rows`` and ``quarantine`` under ``folder`` (default: a new one).
+    """
     use_utc(spark)
-    return ingest_actions(read_table(spark, root, "action_log")).quarantine
+    split = ingest_actions(read_table(spark, root, "action_log"))
+    return write_outputs(folder or fresh_path(spark, "action-ingest"),
+                         rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def last_n_per_window(actions: DataFrame, *, key: str, ts: str, size: str, n: int,

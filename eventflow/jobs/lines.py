@@ -15,7 +15,8 @@ from eventflow.operators.running import running_count
 from eventflow.operators.text import distinct_tokens as distinct_token_rows
 from eventflow.operators.text import matching_line_counts, pass_through_counting, tokens, word_counts
 from eventflow.plans.prefix import number_bucket
-from eventflow.sinks.files import tuple_text, write_text
+from eventflow.session import fresh_path
+from eventflow.sinks.files import tuple_text, write_outputs, write_text
 from eventflow.sources.tables import read_table
 
 EXCEPTION = "exception"
@@ -32,9 +33,15 @@ def exception_lines_per_source(spark: SparkSession, root: str) -> DataFrame:
     return matching_line_counts(_lines(spark, root, ["source", "value"]), EXCEPTION, by=["source"])
 
 
-def exception_line_count(spark: SparkSession, root: str) -> DataFrame:
-    """All lines and lines mentioning an exception (any case), as one row."""
-    return matching_line_counts(_lines(spark, root, ["value"]), EXCEPTION)
+def exception_line_count(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """All lines and lines mentioning an exception (any case), as one row.
+
+    Every line is written as text to ``lines`` under ``folder`` (default: a new one).
+    """
+    counts = export_lines_counting_exceptions(
+        spark, root, f"{folder or fresh_path(spark, 'exception-lines')}/lines")
+    return spark.range(1).select(F.lit(counts["n_lines"]).cast("bigint").alias("n_lines"),
+                                 F.lit(counts["n_matching"]).cast("bigint").alias("n_exception"))
 
 
 def export_lines_counting_exceptions(spark: SparkSession, root: str, out_path: str) -> dict:
@@ -48,14 +55,16 @@ def export_lines_counting_exceptions(spark: SparkSession, root: str, out_path: s
     return observation.get
 
 
-def file_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Occurrences of every space-separated token over all lines."""
-    return word_counts(_lines(spark, root, ["value"]))
+def file_word_count(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Occurrences of every space-separated token over all lines.
 
-
-def write_word_counts(counts: DataFrame, path: str) -> None:
-    """Write ``(word,n)`` text lines, one file per task."""
-    write_text(counts, path, tuple_text("word", "n"))
+    Written under ``folder`` (default: a new one) as table ``rows`` and, in
+    ``text``, as ``(word,n)`` lines.
+    """
+    folder = folder or fresh_path(spark, "file-word-count")
+    counts = write_outputs(folder, rows=word_counts(_lines(spark, root, ["value"])))["rows"]
+    write_text(counts, f"{folder}/text", tuple_text("word", "n"))
+    return counts
 
 
 def file_word_count_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,8 @@ from eventflow.operators.ingest import ingest_logins
 from eventflow.operators.lookup import latest_per_key, lookup_with_default
 from eventflow.operators.running import previous_row, retained_before, running_count
 from eventflow.plans.prefix import time_bucket
-from eventflow.session import use_utc
+from eventflow.session import fresh_path, use_utc
+from eventflow.sinks.files import write_outputs
 from eventflow.sources.tables import read_table
 
 # Per-key arrival buckets; the global watermark uses its own 1 s default.
@@ -38,16 +39,15 @@ def _arrival_bucket():
     return time_bucket("recv_time", ARRIVAL_BUCKET_SECONDS)
 
 
-def login_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed logins; rows with a bad time or no address go to quarantine."""
-    use_utc(spark)
-    return ingest_logins(read_table(spark, root, "logins")).valid
-
+def login_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Typed logins; rows with a bad time or no address go to quarantine, with the reason.
 
-def login_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """The quarantine output of :func:`login_ingest`, with a reason per row."""
+    Written as ``rows`` and ``quarantine`` under ``folder`` (default: a new one).
+    """
     use_utc(spark)
-    return ingest_logins(read_table(spark, root, "logins")).quarantine
+    split = ingest_logins(read_table(spark, root, "logins"))
+    return write_outputs(folder or fresh_path(spark, "login-ingest"),
+                         rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def login_min_gap(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,12 @@ skipped and counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventflow.operators.ingest import parse_member_lines, parse_member_lines_counted
+from eventflow.operators.ingest import parse_member_lines_counted
 from eventflow.operators.lookup import lookup_required
-from eventflow.sinks.files import insert_positional, write_tsv
+from eventflow.session import fresh_path
+from eventflow.sinks.files import insert_positional, write_outputs, write_tsv
 from eventflow.sources.tables import read_table
 
 MEMBER_VIEW = "member_csv"
@@ -20,14 +22,19 @@ SINK_FIELDS = ["f1", "f2", "f3"]
 SINK_TYPES = ["int", "string", "int"]
 
 
-def member_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed ``line_no, id, name, age`` rows of the member export."""
-    return parse_member_lines(read_table(spark, root, "member_lines")).valid
+def member_csv_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Parsed ``line_no, id, name, age`` rows of the member export.
 
-
-def member_csv_ingest_counted(spark: SparkSession, root: str):
-    """Parsed rows and an observation reporting ``lines`` and ``skipped``."""
-    return parse_member_lines_counted(read_table(spark, root, "member_lines"))
+    Written as ``rows`` under ``folder`` (default: a new one), beside the
+    table ``report`` with the number of ``lines`` and of ``skipped`` ones.
+    """
+    folder = folder or fresh_path(spark, "member-csv")
+    parsed, counts = parse_member_lines_counted(read_table(spark, root, "member_lines"))
+    rows = write_outputs(folder, rows=parsed)["rows"]
+    found = counts.get
+    write_outputs(folder, report=spark.range(1).select(
+        F.lit(found["lines"]).alias("lines"), F.lit(found["skipped"]).alias("skipped")))
+    return rows
 
 
 def member_jdbc_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -40,28 +47,32 @@ def member_jdbc_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "members", ["username", "age"])
 
 
-def member_csv_table(spark: SparkSession, root: str) -> DataFrame:
+def member_csv_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Register the parsed export as table ``member_csv (id, name, age)``."""
-    parsed = member_csv_ingest(spark, root).select("id", "name", "age")
+    parsed = member_csv_ingest(spark, root, folder).select("id", "name", "age")
     parsed.createOrReplaceTempView(MEMBER_VIEW)
     return spark.table(MEMBER_VIEW)
 
 
-def member_csv_to_tsv(spark: SparkSession, root: str) -> DataFrame:
-    """Members older than 25, shaped for the ``(f1, f2, f3)`` sink."""
-    table = member_csv_table(spark, root)
-    return insert_positional(table.where("age > 25"), SINK_FIELDS, SINK_TYPES)
+def member_csv_to_tsv(spark: SparkSession, root: str, folder: str | None = None,
+                      single_file: bool = False) -> DataFrame:
+    """Members older than 25, written as tab-separated ``(f1, f2, f3)``.
 
+    The text goes to ``tsv`` under ``folder`` (default: a new one), beside the
+    outputs of :func:`member_csv_ingest`.
+    """
+    folder = folder or fresh_path(spark, "member-tsv")
+    rows = insert_positional(member_csv_table(spark, root, folder).where("age > 25"), SINK_FIELDS, SINK_TYPES)
+    write_tsv(rows, f"{folder}/tsv", single_file=single_file)
+    return rows
 
-def export_member_csv_to_tsv(spark: SparkSession, root: str, out_path: str,
-                             single_file: bool = False) -> None:
-    """Run :func:`member_csv_to_tsv` and overwrite the tab-separated output."""
-    write_tsv(member_csv_to_tsv(spark, root), out_path, single_file=single_file)
 
+def member_sql_filter(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Members older than 20, selected by SQL from the registered parsed lines.
 
-def member_sql_filter(spark: SparkSession, root: str) -> DataFrame:
-    """Members older than 20, selected by SQL from the registered parsed lines."""
-    member_csv_table(spark, root)
+    ``folder`` takes the outputs of :func:`member_csv_ingest`.
+    """
+    member_csv_table(spark, root, folder)
     return spark.sql(f"SELECT id, name, age FROM {MEMBER_VIEW} WHERE age > 20")
 
 

@@ -19,7 +19,8 @@ from eventflow.operators.patterns import first_following
 from eventflow.operators.running import running_sum
 from eventflow.plans.prefix import time_bucket
 from eventflow.plans.watermark import with_watermark_before
-from eventflow.session import use_utc
+from eventflow.session import fresh_path, use_utc
+from eventflow.sinks.files import write_outputs
 from eventflow.sources.tables import read_table
 
 # Per-key arrival buckets; the global watermark uses its own 1 s default.
@@ -31,10 +32,15 @@ CREATED = "1"
 PAID = "2"
 
 
-def order_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed order events; rows with an unusable time go to quarantine."""
+def order_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Typed order events; rows with an unusable time go to quarantine.
+
+    Written as ``rows`` and ``quarantine`` under ``folder`` (default: a new one).
+    """
     use_utc(spark)
-    return ingest_order_events(read_table(spark, root, "order_events")).valid
+    split = ingest_order_events(read_table(spark, root, "order_events"))
+    return write_outputs(folder or fresh_path(spark, "order-ingest"),
+                         rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def running_order_total(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +53,7 @@ def running_order_total(spark: SparkSession, root: str) -> DataFrame:
     return out.select("seq", "order_id", "total")
 
 
-def _paired_starts(spark: SparkSession, root: str) -> DataFrame:
+def paired_starts(spark: SparkSession, root: str) -> DataFrame:
     """Every creation that survived the watermark, with its first later payment."""
     use_utc(spark)
     raw = read_table(spark, root, "order_events",
@@ -66,25 +72,41 @@ def _paired_starts(spark: SparkSession, root: str) -> DataFrame:
     return starts.withColumn("matched", matched)
 
 
-def order_payment_match(spark: SparkSession, root: str) -> DataFrame:
+def _timeouts(starts: DataFrame) -> DataFrame:
+    return starts.where(~F.col("matched")).select(
+        "order_id", F.col("seq").alias("start_seq"), F.col("event_time").alias("created_time"),
+        (F.col("event_time") + F.expr("INTERVAL 15 MINUTES")).alias("deadline"))
+
+
+def order_payments(spark: SparkSession, root: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Payments matched with their creations, and the creations that timed out.
+
+    Orders are paired once; ``starts``, ``matches`` and ``timeouts`` are
+    written under ``folder`` (default: a new one).
+    """
+    folder = folder or fresh_path(spark, "order-payments")
+    starts = write_outputs(folder, starts=paired_starts(spark, root))["starts"]
+    matches = starts.where("matched").select(
+        "order_id", F.col("seq").alias("start_seq"), F.col("pay.seq").alias("pay_seq"),
+        F.col("event_time").alias("created_time"),
+        F.col("pay.event_time").alias("paid_time"), F.col("pay.price").alias("price"))
+    written = write_outputs(folder, matches=matches, timeouts=_timeouts(starts))
+    return written["matches"], written["timeouts"]
+
+
+def order_payment_match(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Creations paired with the first later payment within 15 minutes."""
-    return (_paired_starts(spark, root).where("matched")
-            .select("order_id", F.col("seq").alias("start_seq"), F.col("pay.seq").alias("pay_seq"),
-                    F.col("event_time").alias("created_time"),
-                    F.col("pay.event_time").alias("paid_time"), F.col("pay.price").alias("price")))
+    return order_payments(spark, root, folder)[0]
 
 
-def order_payment_timeout(spark: SparkSession, root: str) -> DataFrame:
+def order_payment_timeout(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """The side output: creations not paid within 15 minutes, with the deadline."""
-    return (_paired_starts(spark, root).where(~F.col("matched"))
-            .select("order_id", F.col("seq").alias("start_seq"),
-                    F.col("event_time").alias("created_time"),
-                    (F.col("event_time") + F.expr("INTERVAL 15 MINUTES")).alias("deadline")))
+    return order_payments(spark, root, folder)[1]
 
 
 def order_timeouts_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Unpaid-order timeouts per UTC hour of creation."""
-    timeouts = order_payment_timeout(spark, root)
+    timeouts = _timeouts(paired_starts(spark, root))
     return (timeouts.groupBy(F.date_trunc("hour", "created_time").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n")))
 

@@ -12,16 +12,20 @@ earlier arrival (of any sensor) is dropped as late first.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import strict_int, strict_utc_timestamp
 from eventflow.operators.ingest import ingest_sensor_readings
-from eventflow.operators.patterns import earlier_within, ordered_triples
+from eventflow.operators.patterns import count_earlier_within, earlier_within, ordered_triples
 from eventflow.operators.running import running_mean
 from eventflow.plans.prefix import time_bucket
 from eventflow.plans.watermark import with_watermark_before
-from eventflow.session import use_utc
+from eventflow.session import fresh_path, use_utc
+from eventflow.sinks.files import write_outputs
+from eventflow.sinks.key_value import KeyValueClient, latest_pairs, upsert_with_client
 from eventflow.sources.tables import read_table
 
 # Per-key arrival buckets; the global watermark uses its own 1 s default.
@@ -31,10 +35,15 @@ OVERHEAT_WITHIN_MS = 5 * 60 * 1000
 _ORDER = ["ms", "seq", "copy"]
 
 
-def sensor_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed readings; rows with an unusable ``date`` go to quarantine."""
+def sensor_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Typed readings; rows with an unusable ``date`` go to quarantine.
+
+    Written as ``rows`` and ``quarantine`` under ``folder`` (default: a new one).
+    """
     use_utc(spark)
-    return ingest_sensor_readings(read_table(spark, root, "sensor_readings")).valid
+    split = ingest_sensor_readings(read_table(spark, root, "sensor_readings"))
+    return write_outputs(folder or fresh_path(spark, "sensor-ingest"),
+                         rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def _usable_temperatures(spark: SparkSession, root: str) -> DataFrame:
@@ -82,14 +91,11 @@ def hot_readings(spark: SparkSession, root: str) -> DataFrame:
     return hot.withColumn("copy", F.row_number().over(copies))
 
 
-def _pairs(spark: SparkSession, root: str) -> DataFrame:
-    return earlier_within(hot_readings(spark, root), key="sensor_mac", time_ms="ms", order=_ORDER,
-                          within_ms=OVERHEAT_WITHIN_MS, carried=[])
-
-
 def sensor_overheat_alarm(spark: SparkSession, root: str) -> DataFrame:
     """Every overheating triple, reported at its third reading."""
-    triples = ordered_triples(_pairs(spark, root),
+    pairs = earlier_within(hot_readings(spark, root), key="sensor_mac", time_ms="ms", order=_ORDER,
+                           within_ms=OVERHEAT_WITHIN_MS, carried=[])
+    triples = ordered_triples(pairs,
                               row_id=["sensor_mac", "ms", "seq", "copy", "device_mac", "temperature"],
                               order=_ORDER)
     return triples.select("sensor_mac", "device_mac", "temperature",
@@ -99,10 +105,8 @@ def sensor_overheat_alarm(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _overheat_counts(spark: SparkSession, root: str) -> DataFrame:
-    m = (_pairs(spark, root)
-         .groupBy("sensor_mac", "ms", "seq", "copy", "device_mac", "reading_time")
-         .agg(F.count(F.lit(1)).alias("m"))
-         .where(F.col("m") >= 2))
+    m = count_earlier_within(hot_readings(spark, root), key="sensor_mac", time_ms="ms", order=_ORDER,
+                             within_ms=OVERHEAT_WITHIN_MS, name="m").where(F.col("m") >= 2)
     return m.withColumn("n_matches", (F.col("m") * (F.col("m") - 1) / 2).cast("bigint"))
 
 
@@ -119,12 +123,17 @@ def sensor_alarms_per_device_hour(spark: SparkSession, root: str) -> DataFrame:
                  F.count_distinct("sensor_mac").alias("n_sensors")))
 
 
-def sensor_latest_key_value(spark: SparkSession, root: str) -> DataFrame:
-    """Per sensor, the temperature text of its last reading by arrival."""
+def sensor_latest_key_value(spark: SparkSession, root: str,
+                            client_factory: Callable[[], KeyValueClient] | None = None) -> DataFrame:
+    """Per sensor, the temperature text of its last reading by arrival.
+
+    With ``client_factory`` the pairs are also written to its store.
+    """
     raw = read_table(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"])
-    return (raw.where(F.col("temperature").isNotNull())
-            .groupBy(F.col("sensor_mac").alias("key"))
-            .agg(F.max_by("temperature", F.struct("recv_time", "seq")).alias("value")))
+    pairs = latest_pairs(raw, key="sensor_mac", value="temperature", order=["recv_time", "seq"])
+    if client_factory:
+        upsert_with_client(pairs, client_factory)
+    return pairs
 
 
 # ---------------------------------------------------------------------------

@@ -26,7 +26,8 @@ from eventflow.operators.lateness import (
 )
 from eventflow.operators.running import running_count
 from eventflow.plans.prefix import time_bucket
-from eventflow.session import use_utc
+from eventflow.session import fresh_path, use_utc
+from eventflow.sinks.files import write_outputs, write_tagged
 from eventflow.sources.tables import read_table
 
 WINDOW_MS = 5_000
@@ -85,22 +86,37 @@ def word_window_summary(spark: SparkSession, root: str) -> DataFrame:
     return window_summaries(_classified(spark, root, delay_ms=3_000), ["word"], WINDOW_MS)
 
 
-def word_late_side_output(spark: SparkSession, root: str) -> DataFrame:
-    """Rows that arrived after their window closed under a 3 s delay."""
-    late = late_rows(_classified(spark, root, delay_ms=3_000))
-    return late.select("seq", "word", "create_time",
-                       F.timestamp_millis("window_start_ms").alias("window_start"))
+def _late_words(classified: DataFrame) -> DataFrame:
+    return late_rows(classified).select("seq", "word", "create_time",
+                                        F.timestamp_millis("window_start_ms").alias("window_start"))
 
 
-def word_late_side_output_main(spark: SparkSession, root: str) -> DataFrame:
-    """The main output beside the late rows: counts of rows that were not late."""
-    return counted_windows(_classified(spark, root, delay_ms=3_000), ["word"], WINDOW_MS)
+def word_late_side_output(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Rows that arrived after their window closed under a 3 s delay.
+
+    They are written as ``late`` under ``folder`` (default: a new one); the
+    main output, ``counts``, has the other rows per word and window.
+    """
+    classified = _classified(spark, root, delay_ms=3_000)
+    return write_outputs(folder or fresh_path(spark, "word-late"), late=_late_words(classified),
+                         counts=counted_windows(classified, ["word"], WINDOW_MS))["late"]
 
 
-def word_allowed_lateness(spark: SparkSession, root: str) -> DataFrame:
+def lateness_firings(spark: SparkSession, root: str) -> DataFrame:
     """Window firings with 5 s delay and 2 s allowed lateness."""
-    return window_firings(_classified(spark, root, delay_ms=5_000, allowed_ms=2_000),
-                          ["word"], WINDOW_MS)
+    return window_firings(_classified(spark, root, delay_ms=5_000, allowed_ms=2_000), ["word"], WINDOW_MS)
+
+
+def word_allowed_lateness(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """:func:`lateness_firings`, written with tag ``ok`` beside the late rows, tagged ``late``.
+
+    Both go to ``folder`` (default: a new one).
+    """
+    folder = folder or fresh_path(spark, "word-allowed-lateness")
+    firings = lateness_firings(spark, root)
+    write_tagged(firings, folder, "ok")
+    write_tagged(_late_words(_classified(spark, root, delay_ms=5_000, allowed_ms=2_000)), folder, "late")
+    return spark.read.schema(firings.schema).parquet(f"{folder}/tag=ok")
 
 
 def word_lateness_audit(spark: SparkSession, root: str) -> DataFrame:

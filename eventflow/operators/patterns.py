@@ -5,6 +5,7 @@
   The span is cut into buckets as wide as the span; each row meets only its
   own bucket and the one before, so a hot key is spread over many tasks and
   no pair is missed.
+* :func:`count_earlier_within` only counts those earlier rows, without pairing.
 * :func:`ordered_triples` lists every ordered triple ending at a row.
 * :func:`first_following` finds, for every row, the first later row of its
   key that satisfies a predicate ("followed by" with the first match).
@@ -14,7 +15,7 @@ Patterns never skip: matches overlap.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.plans.prefix import Prefix, ordered_prefix
@@ -42,24 +43,39 @@ def earlier_within(rows: DataFrame, *, key: str, time_ms: str, order: list[str],
     return home.join(cands, cond, "inner").drop("_ef_b", "_ef_ck", "_ef_cb")
 
 
+def count_earlier_within(rows: DataFrame, *, key: str, time_ms: str, order: list[str],
+                         within_ms: int, name: str) -> DataFrame:
+    """``name``: how many earlier rows of the key lie less than ``within_ms`` before the row.
+
+    The rows and ``order`` are those of :func:`earlier_within`.  Each row is
+    placed in its own bucket and the next; there, its position less the
+    number of rows that are too old gives the count.
+    """
+    home = F.floor(F.col(time_ms) / F.lit(within_ms))
+    placed = rows.withColumn("_ef_b", F.explode(F.array(home, home + F.lit(1))))
+    bucket = Window.partitionBy(key, "_ef_b")
+    position = F.row_number().over(bucket.orderBy(*order))
+    too_old = F.count(F.lit(1)).over(
+        bucket.orderBy(time_ms).rangeBetween(Window.unboundedPreceding, -within_ms))
+    return (placed.withColumn(name, position - F.lit(1) - too_old)
+            .where(F.col("_ef_b") == home).drop("_ef_b"))
+
+
 def ordered_triples(pairs: DataFrame, *, row_id: list[str], order: list[str]) -> DataFrame:
     """Every (first, second, row) with first < second among a row's partners.
 
     ``pairs`` comes from :func:`earlier_within`.  Partners are gathered per
-    ending row (they all lie within one span of it), sorted by ``order`` and
-    expanded to all ordered pairs with array functions on the JVM side.
+    ending row (they all lie within one span of it) and sorted by ``order``;
+    each in turn is the second, and the ones before it are the first.
     """
     sort_key = F.struct(*[F.col(f"c.{o}") for o in order]).alias("k")
     grouped = (pairs.groupBy(*row_id)
                .agg(F.array_sort(F.collect_list(F.struct(sort_key, F.col("c").alias("c")))).alias("_ef_p"))
                .where(F.size("_ef_p") >= 2))
-    p = F.col("_ef_p")
-    combos = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size(p) - 2),
-        lambda i: F.transform(F.sequence(i + 1, F.size(p) - 1),
-                              lambda j: F.struct(p[i]["c"].alias("first"), p[j]["c"].alias("second")))))
-    return grouped.select(*row_id, F.explode(combos).alias("_ef_t")).select(
-        *row_id, F.col("_ef_t.first").alias("first"), F.col("_ef_t.second").alias("second"))
+    seconds = grouped.select(*row_id, "_ef_p", F.posexplode("_ef_p").alias("_ef_i", "_ef_s")).where("_ef_i > 0")
+    firsts = F.explode(F.slice("_ef_p", F.lit(1), F.col("_ef_i")))
+    return seconds.select(*row_id, "_ef_s", firsts.alias("_ef_f")).select(
+        *row_id, F.col("_ef_f.c").alias("first"), F.col("_ef_s.c").alias("second"))
 
 
 def first_following(df: DataFrame, *, keys: list[str], order: list[str], bucket: Column,

@@ -82,7 +82,7 @@ def merge_carry(p: Prefix, carry: Column, inner: Column) -> Column:
 
 def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
                    bucket: Column | None, prefixes: list[Prefix],
-                   include_current: bool, levels: int | None = None,
+                   include_current: bool, levels: int = 1,
                    collapse_copies: bool = False) -> DataFrame:
     """Add one column per ``Prefix``, aggregated over the row's key in ``order``.
 
@@ -98,11 +98,8 @@ def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
 
     The carry over earlier buckets is itself an ordered prefix over the
     bucket totals, bucketed again by ``CARRY_FANOUT`` for ``levels`` more
-    levels.  By default that happens once for a global prefix (no key: the
-    bucket table of the whole feed would otherwise sit in one task) and not
-    at all per key, where one key's bucket table stays small (a year of
-    minutes is half a million rows) and an extra level would only add
-    shuffles.
+    levels.  By default that happens once, so that no task holds all buckets
+    of the feed or of a hot key.
 
     With ``collapse_copies`` exact copies (rows equal in every column) are
     merged first, by partial aggregation inside each task before any
@@ -112,8 +109,6 @@ def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
     row accounts for a large share of all rows from sorting them all in one
     task, at the price of one more shuffle of the distinct rows.
     """
-    if levels is None:
-        levels = 0 if keys else 1
     if collapse_copies:
         return _collapsed_prefix(df, keys, order, bucket, prefixes, include_current, levels)
     return _prefix(df, keys, order, bucket, prefixes, include_current, levels, depth=0)

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from eventflow.jobs import actions, lines, logins, members, orders, sensors, words
+from eventflow.jobs import actions, lines, logins, orders, sensors, words
 
 
 def _plan(df):
@@ -18,10 +18,10 @@ def root(data_root):
     return os.path.join(data_root, "sf0.001")
 
 
-BATCH_JOBS = [words.word_allowed_lateness, words.word_running_count, logins.login_ip_change_alert,
+BATCH_JOBS = [words.lateness_firings, words.word_running_count, logins.login_ip_change_alert,
               logins.login_min_gap, sensors.sensor_overheat_alarm, sensors.running_avg_from_second,
-              orders.order_payment_timeout, actions.user_action_window_last3, lines.file_word_count_stream,
-              members.member_csv_ingest]
+              orders.paired_starts, actions.user_action_window_last3, lines.file_word_count_stream,
+              sensors.sensor_overheat_count]
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
