@@ -64,8 +64,10 @@ class Stopped(Exception):
     """Stands for a run that is cut off."""
 
 
-RESUMABLE = [*PAIRS, (streams.order_timeout_stream_matches, orders.ORDER_PAYMENT_MATCH_SQL),
-             (streams.word_lateness_stream_late, words.LATE_WORD_ROWS_SQL)]
+RESUMABLE = [(streams.login_ip_change_stream, logins.LOGIN_IP_CHANGE_ALERT_SQL),
+             (streams.word_event_ingest, words.WORD_EVENT_INGEST_SQL),
+             (streams.word_lateness_stream, words.WORD_ALLOWED_LATENESS_SQL),
+             (streams.order_timeout_stream, orders.ORDER_PAYMENT_TIMEOUT_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", RESUMABLE, ids=[job.__name__ for job, _ in RESUMABLE])
