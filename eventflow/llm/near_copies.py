@@ -64,11 +64,11 @@ def word_hashes(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(np.add.reduceat(parts, starts) + (ends - starts).astype(np.uint64)), starts
 
 
-def word_runs(words: np.ndarray, n: int) -> np.ndarray:
-    """A hash of each run of ``n`` words."""
-    whole = np.full(len(words) - n + 1, n, np.uint64)
-    for k in range(n):
-        whole = _mixed(whole * _GOLDEN + words[k:len(words) - n + 1 + k])
+def word_runs(words: np.ndarray, n: int, step: int = 1) -> np.ndarray:
+    """A hash of each run of ``n`` words, or of ``n`` shorter runs that begin ``step`` words apart."""
+    whole = np.full(max(0, len(words) - (n - 1) * step), n, np.uint64)
+    for k in range(0, n * step, step):
+        whole = _mixed(whole * _GOLDEN + words[k:len(whole) + k])
     return whole
 
 

@@ -15,6 +15,26 @@ def test_keeps_the_first_of_each_group(make_docs):
     assert drop_repeated_paragraphs(docs.limit(0)).count() == 0
 
 
+def test_passages_go_wherever_they_stand(make_docs):
+    """Numbered words made up for the test."""
+    def words(name, n):
+        return [f"{name}{k}" for k in range(n)]
+
+    passage = words("p", 60)
+    text = " ".join(passage)
+    short_lines = "\n".join(" ".join(passage[k:k + 6]) for k in range(0, 60, 6))
+    one, two, three = (" ".join(words(name, 80)) for name in ("one", "two", "three"))
+    docs = make_docs([(1, f"{one} {text} é {one[:9]}"), (2, f"{two} {text} after\nnext"), (3, f"head\n{short_lines}\nend"),
+                      (4, f"{three} {' '.join(passage[:40])}"), (5, f"x {text.upper()} {three[:20]} {' '.join(words('q', 55))} "
+                                                                  f"{three[:30]} {' '.join(words('q', 55))} z"),
+                      (6, "again " * 300)])
+    found = {r.doc_id: (r.text, r.n_removed) for r in drop_repeated_paragraphs(docs).collect()}
+    assert found == {
+        1: (f"{one} {text} é {one[:9]}", 0), 2: (f"{two} after\nnext", 1), 3: ("head\nend", 1),
+        4: (f"{three} {' '.join(passage[:40])}", 0), 5: (f"x {three[:20]} {' '.join(words('q', 55))} {three[:30]} z", 2),
+        6: ("again " * 300, 0)}
+
+
 def test_equals_a_brute_force_search(make_docs):
     """Random words made up for the test; some paragraphs are copied with a few words changed."""
     rng = random.Random(4)
