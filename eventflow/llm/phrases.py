@@ -6,10 +6,11 @@ null at the end of a piece of text.  A rollup over the window's columns then
 sums the counts of all shorter phrases, so no text is cut into n-grams of each
 length.
 
-Most windows are unique, so the ones that cannot matter are cut short first: a
-pass over hashes of neighbouring words finds the pairs that are frequent enough.
-They are kept as bits of a table of fixed size.  Pairs that share a bit only
-leave a window longer than needed; counts stay exact.
+Most windows are unique, so the ones that cannot matter are cut short first.  A
+pass over hashes of neighbouring words finds the pairs that are frequent enough,
+another one the runs of three made of such pairs, and so on.  They are kept as
+bits of tables of fixed size.  Runs that share a bit only leave a window longer
+than needed; counts stay exact.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ BREAK = r"[.,;:!?\x0A-\x0D]"
 BLANKS = r"[\x20\x09]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: The table of frequent pairs: 64 bits each, 8 MB in all, whatever the size of the corpus.
-PAIR_CELLS = 1 << 20
+#: Cells of 64 bits in a table of frequent runs: 8 MB, whatever the size of the corpus.
+TABLE_CELLS = 1 << 20
 
 
 def word_windows(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
@@ -43,23 +44,39 @@ def word_windows(docs: DataFrame, longest: int = LONGEST) -> DataFrame:
     return words.select("lang", F.inline(F.arrays_zip("words", *ahead)).alias(*[f"w{k}" for k in range(1, longest + 1)]))
 
 
-def _pair(first: str, second: str) -> Column:
-    return F.xxhash64("lang", first, second)
+def _cell(run: Column) -> Column:
+    return F.shiftright(run, 6).bitwiseAND(F.lit(TABLE_CELLS - 1)).cast("int")
 
 
-def _cell(pair: Column) -> Column:
-    return F.shiftright(pair, 6).bitwiseAND(F.lit(PAIR_CELLS - 1)).cast("int")
+def _place(run: Column) -> Column:
+    return run.bitwiseAND(F.lit(63)).cast("int")
 
 
-def frequent_pairs(windows: DataFrame, least_count: int) -> Column:
-    """The bits of all pairs of neighbouring words that occur ``least_count`` times or more."""
-    pairs = (windows.where("w2 is not null").groupBy(_pair("w1", "w2").alias("pair")).count()
-             .where(F.col("count") >= least_count))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("pair").bitwiseAND(F.lit(63)).cast("int"))
-    cells = pairs.groupBy(_cell(F.col("pair")).alias("cell")).agg(F.bit_or(bit).alias("bits"))
+def cut_short(windows: DataFrame, tables: list[Column], longest: int = LONGEST) -> DataFrame:
+    """Windows that end before the first run of words that is not in its table.
+
+    ``tables`` holds the bits of frequent runs of two words, three words, and so on.
+    """
+    kept, going_on = [F.col("w1")], F.lit(True)
+    for last in range(2, longest + 1):
+        going_on = going_on & F.col(f"w{last}").isNotNull()
+        if tables:
+            length = min(last, len(tables) + 1)
+            run = F.xxhash64("lang", *[f"w{k}" for k in range(last - length + 1, last + 1)])
+            going_on = going_on & (F.call_function("getbit", F.get(tables[length - 2], _cell(run)), _place(run)) == 1)
+        kept.append(F.when(going_on, F.col(f"w{last}")).alias(f"w{last}"))
+    return windows.select("lang", *kept)
+
+
+def frequent_runs(windows: DataFrame, length: int, least_count: int) -> Column:
+    """The bits of all runs of ``length`` words that start a window ``least_count`` times or more."""
+    run = F.xxhash64("lang", *[f"w{k}" for k in range(1, length + 1)]).alias("run")
+    runs = windows.where(f"w{length} is not null").groupBy(run).count().where(F.col("count") >= least_count)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(F.col("run")))
+    cells = runs.groupBy(_cell(F.col("run")).alias("cell")).agg(F.bit_or(bit).alias("bits"))
     numbered = F.sort_array(F.collect_list(F.struct("cell", F.coalesce("bits", F.lit(0)).alias("bits"))))
-    every = windows.sparkSession.range(PAIR_CELLS).select(F.col("id").cast("int").alias("cell"))
-    return every.join(cells, "cell", "left").agg(numbered["bits"].alias("bits")).scalar()
+    every = windows.sparkSession.range(TABLE_CELLS).select(F.col("id").cast("int").alias("cell"))
+    return stored(every.join(cells, "cell", "left").agg(numbered["bits"].alias("bits")), "frequent-runs").scalar()
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -67,16 +84,11 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least_count: int = LE
 
     The empty phrase counts all words of a language.
     """
-    windows = word_windows(docs, longest)
-    bits = frequent_pairs(windows, least_count)
+    windows, tables = word_windows(docs, longest), []
+    for length in range(2, longest):
+        tables.append(frequent_runs(cut_short(windows, tables, longest), length, least_count))
     columns = [f"w{k}" for k in range(1, longest + 1)]
-    kept, frequent = [F.col("w1")], F.lit(True)
-    for before, word in zip(columns, columns[1:]):
-        pair = _pair(before, word)
-        in_table = F.call_function("getbit", F.get(bits, _cell(pair)), pair.bitwiseAND(F.lit(63)).cast("int")) == 1
-        frequent = frequent & F.col(word).isNotNull() & in_table
-        kept.append(F.when(frequent, F.col(word)).alias(word))
-    counted = windows.select("lang", *kept).groupBy("lang", *columns).agg(F.count(F.lit(1)).alias("n"))
+    counted = cut_short(windows, tables, longest).groupBy("lang", *columns).agg(F.count(F.lit(1)).alias("n"))
     summed = counted.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed_over"))
     words = F.array_compact(F.array(*columns))
     # A null that pads a window is not a word: such a row repeats the sum of a shorter phrase.

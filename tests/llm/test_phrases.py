@@ -9,8 +9,8 @@ from eventflow.llm import phrases
 
 
 def test_equals_counting_each_length(spark, tmp_path, make_docs, monkeypatch):
-    """Made-up texts in which some phrases repeat, over a pair table so small that pairs share its bits."""
-    monkeypatch.setattr(phrases, "PAIR_CELLS", 4)
+    """Made-up texts in which some phrases repeat, over tables so small that runs share their bits."""
+    monkeypatch.setattr(phrases, "TABLE_CELLS", 4)
     rng = random.Random(6)
     common = ["New York City", "new york", "in  spite of\tall that", "of all", "a a a a a", "ÉTÉ à"]
     words = ["of", "a", "b", "new", "city", "é", "Zebra"]
