@@ -34,7 +34,7 @@ def action_json_ingest(spark: SparkSession, root: str, folder: str | None = None
     use_utc(spark)
     split = ingest_actions(read_table(spark, root, "action_log"))
     return write_outputs(folder or fresh_path(spark, "action-ingest"),
-                         rows=split.valid, quarantine=split.quarantine)["rows"]
+                         shared=split.parsed, rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def last_n_per_window(actions: DataFrame, *, key: str, ts: str, size: str, n: int,

@@ -47,7 +47,7 @@ def login_ingest(spark: SparkSession, root: str, folder: str | None = None) -> D
     use_utc(spark)
     split = ingest_logins(read_table(spark, root, "logins"))
     return write_outputs(folder or fresh_path(spark, "login-ingest"),
-                         rows=split.valid, quarantine=split.quarantine)["rows"]
+                         shared=split.parsed, rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def login_min_gap(spark: SparkSession, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ def order_ingest(spark: SparkSession, root: str, folder: str | None = None) -> D
     use_utc(spark)
     split = ingest_order_events(read_table(spark, root, "order_events"))
     return write_outputs(folder or fresh_path(spark, "order-ingest"),
-                         rows=split.valid, quarantine=split.quarantine)["rows"]
+                         shared=split.parsed, rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def running_order_total(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def sensor_ingest(spark: SparkSession, root: str, folder: str | None = None) ->
     use_utc(spark)
     split = ingest_sensor_readings(read_table(spark, root, "sensor_readings"))
     return write_outputs(folder or fresh_path(spark, "sensor-ingest"),
-                         rows=split.valid, quarantine=split.quarantine)["rows"]
+                         shared=split.parsed, rows=split.valid, quarantine=split.quarantine)["rows"]
 
 
 def _usable_temperatures(spark: SparkSession, root: str) -> DataFrame:

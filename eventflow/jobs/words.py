@@ -27,7 +27,7 @@ from eventflow.operators.lateness import (
 from eventflow.operators.running import running_count
 from eventflow.plans.prefix import time_bucket
 from eventflow.session import fresh_path, use_utc
-from eventflow.sinks.files import write_outputs, write_tagged
+from eventflow.sinks.files import write_outputs
 from eventflow.sources.tables import read_table
 
 WINDOW_MS = 5_000
@@ -98,7 +98,7 @@ def word_late_side_output(spark: SparkSession, root: str, folder: str | None = N
     main output, ``counts``, has the other rows per word and window.
     """
     classified = _classified(spark, root, delay_ms=3_000)
-    return write_outputs(folder or fresh_path(spark, "word-late"), late=_late_words(classified),
+    return write_outputs(folder or fresh_path(spark, "word-late"), shared=classified, late=_late_words(classified),
                          counts=counted_windows(classified, ["word"], WINDOW_MS))["late"]
 
 
@@ -110,13 +110,11 @@ def lateness_firings(spark: SparkSession, root: str) -> DataFrame:
 def word_allowed_lateness(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """:func:`lateness_firings`, written with tag ``ok`` beside the late rows, tagged ``late``.
 
-    Both go to ``folder`` (default: a new one).
+    Both go to ``folder`` (default: a new one) and replace its earlier output.
     """
-    folder = folder or fresh_path(spark, "word-allowed-lateness")
-    firings = lateness_firings(spark, root)
-    write_tagged(firings, folder, "ok")
-    write_tagged(_late_words(_classified(spark, root, delay_ms=5_000, allowed_ms=2_000)), folder, "late")
-    return spark.read.schema(firings.schema).parquet(f"{folder}/tag=ok")
+    classified = _classified(spark, root, delay_ms=5_000, allowed_ms=2_000)
+    return write_outputs(folder or fresh_path(spark, "word-allowed-lateness"), shared=classified, **{
+        "tag=ok": window_firings(classified, ["word"], WINDOW_MS), "tag=late": _late_words(classified)})["tag=ok"]
 
 
 def word_lateness_audit(spark: SparkSession, root: str) -> DataFrame:

@@ -23,17 +23,25 @@ from eventflow.functions.parse import (
 )
 
 
+#: Column of ``Split.parsed`` that says whether a row is valid; typed columns are named ``_ef_`` and their name there.
+ACCEPTED = "_ef_ok"
+
+
 class Split(NamedTuple):
-    """The two outputs of an ingestion step."""
+    """The two outputs of an ingestion step, and the parsed rows that both are taken from."""
 
     valid: DataFrame
     quarantine: DataFrame
+    parsed: DataFrame
 
 
-def _split(df: DataFrame, ok: Column, typed: list[Column]) -> Split:
-    raw = df.columns
-    return Split(df.where(ok).select(*typed),
-                 df.where(~ok | ok.isNull()).select(*raw))
+def _split(df: DataFrame, ok: Column, typed: dict[str, Column], keep: list[str], reason: Column | None = None) -> Split:
+    """Parse every row once; ``typed`` columns go to valid rows in the order of ``keep``."""
+    named = {name: f"_ef_{name}" for name in typed}
+    parsed = df.select("*", F.coalesce(ok, F.lit(False)).alias(ACCEPTED), *[c.alias(named[n]) for n, c in typed.items()],
+                       *([reason.alias("reason")] if reason is not None else []))
+    return Split(parsed.where(F.col(ACCEPTED)).select(*[F.col(named.get(c, c)).alias(c) for c in keep]),
+                 parsed.where(~F.col(ACCEPTED)).select(*df.columns, *(["reason"] if reason is not None else [])), parsed)
 
 
 def ingest_word_events(raw: DataFrame) -> Split:
@@ -42,10 +50,8 @@ def ingest_word_events(raw: DataFrame) -> Split:
     Rows without ``create_time`` are quarantined; ``word`` is kept as is.
     """
     ok = F.col("create_time").isNotNull()
-    return _split(raw, ok, [
-        "seq", "word",
-        epoch_millis_to_timestamp("create_time").alias("event_time"),
-        "recv_time"])
+    return _split(raw, ok, {"event_time": epoch_millis_to_timestamp("create_time")},
+                  ["seq", "word", "event_time", "recv_time"])
 
 
 def ingest_logins(raw: DataFrame) -> Split:
@@ -55,14 +61,9 @@ def ingest_logins(raw: DataFrame) -> Split:
     when only the address is missing.  Text columns are not trimmed.
     """
     t = strict_utc_timestamp("time")
-    with_reason = raw.withColumn(
-        "_reason",
-        F.when(t.isNull(), F.lit("bad_time")).when(F.col("ip").isNull(), F.lit("null_ip")))
-    valid = with_reason.where(F.col("_reason").isNull()).select(
-        "seq", "ip", "username", "operate_url", t.alias("login_time"), "recv_time")
-    quarantine = with_reason.where(F.col("_reason").isNotNull()).select(
-        *raw.columns, F.col("_reason").alias("reason"))
-    return Split(valid, quarantine)
+    reason = F.when(t.isNull(), F.lit("bad_time")).when(F.col("ip").isNull(), F.lit("null_ip"))
+    return _split(raw, reason.isNull(), {"login_time": t},
+                  ["seq", "ip", "username", "operate_url", "login_time", "recv_time"], reason)
 
 
 def ingest_sensor_readings(raw: DataFrame) -> Split:
@@ -72,29 +73,32 @@ def ingest_sensor_readings(raw: DataFrame) -> Split:
     unusable ``date`` sends a row to quarantine.
     """
     t = strict_utc_timestamp("date")
-    return _split(raw, t.isNotNull(), [
-        "seq", "sensor_mac", "device_mac",
-        strict_int("temperature").alias("temperature"),
-        strict_int("dampness").alias("dampness"),
-        strict_int("pressure").alias("pressure"),
-        t.alias("reading_time"), "recv_time"])
+    numbers = {name: strict_int(name) for name in ("temperature", "dampness", "pressure")}
+    return _split(raw, t.isNotNull(), numbers | {"reading_time": t},
+                  ["seq", "sensor_mac", "device_mac", *numbers, "reading_time", "recv_time"])
 
 
 def ingest_order_events(raw: DataFrame) -> Split:
     """Order status events with ``event_time`` from ``order_create_time``."""
     t = strict_utc_timestamp("order_create_time")
-    return _split(raw, t.isNotNull(), [
-        "seq", "order_id", "status", t.alias("event_time"), "price", "recv_time"])
+    return _split(raw, t.isNotNull(), {"event_time": t},
+                  ["seq", "order_id", "status", "event_time", "price", "recv_time"])
 
 
-# The action fields, each kept as a variant so its JSON type can be checked.
 #: A number as JSON writes it.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# The action fields, each kept as a variant so its JSON type can be checked.
 _ACTION_FIELDS = "struct<userID: variant, eventTime: variant, productID: variant, productPrice: variant>"
 
 
-def _variant_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _fenced(df: DataFrame) -> DataFrame:
+    """``df`` behind a generator, so that the optimizer doesn't copy its expressions into later steps."""
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def _text_of(v: Column) -> Column:
+    """The text of a JSON string, null for other types."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def ingest_actions(raw: DataFrame) -> Split:
@@ -104,38 +108,29 @@ def ingest_actions(raw: DataFrame) -> Split:
     ``eventTime`` are JSON strings and ``eventTime`` is a valid time text.
     Names match exactly (``userId`` is another field).  ``productID`` is kept
     when it is a string; ``productPrice`` is a JSON number or a number written
-    as a JSON string, else null.
-
-    Every line is parsed once: all fields are derived in one projection
-    (where common subexpressions are shared) and the split into the two
-    outputs happens after a generator, which keeps the optimizer from
-    copying the parse into the filters.
+    as a JSON string, else null.  Every line is parsed once.
     """
-    # The parser stops after a first value, so the line is parsed as a member that another must follow.
-    parsed = F.try_parse_json(F.concat(F.lit('{"line":'), F.col("value"), F.lit(',"end":1}')))
-    fields = F.when(F.try_variant_get(parsed, "$.end", "int") == 1, F.try_variant_get(parsed, "$.line", _ACTION_FIELDS))
-    user, when, item, cost = (fields[name] for name in ("userID", "eventTime", "productID", "productPrice"))
-    event_time = strict_utc_timestamp(F.try_variant_get(when, "$", "string"))
-    ok = F.coalesce(fields.isNotNull() & (_variant_type(user) == "STRING")
-                    & (_variant_type(when) == "STRING") & event_time.isNotNull(), F.lit(False))
-    cost_type = _variant_type(cost)
-    price = (F.when(cost_type == "STRING", F.when(
-        F.try_variant_get(cost, "$", "string").rlike(JSON_NUMBER),
-        F.try_variant_get(cost, "$", "string").try_cast("double")))
+    # The parser stops after a first value, so the line becomes the first element of an array that must
+    # go on with the line's own hash; whatever else stands in the line moves the hash or breaks the array.
+    mark = F.xxhash64("value")
+    array = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(","), mark.cast("string"), F.lit("]")))
+    lines = _fenced(raw.select("*", array.alias("_ef_array")))
+    whole = F.try_variant_get("_ef_array", "$[1]", "bigint") == mark
+    fields = _fenced(lines.select(*raw.columns, F.when(whole, F.try_variant_get(
+        "_ef_array", "$[0]", _ACTION_FIELDS)).alias("_ef_fields")))
+    user, when, item, cost = (F.col(f"_ef_fields.{name}") for name in ("userID", "eventTime", "productID", "productPrice"))
+    cost_text, cost_type = _text_of(cost), F.schema_of_variant(cost)
+    price = (F.when(cost_text.isNotNull(), F.when(cost_text.rlike(JSON_NUMBER), cost_text.try_cast("double")))
              .when(cost_type.startswith("DECIMAL") | cost_type.isin("BIGINT", "DOUBLE", "FLOAT"),
                    F.try_variant_get(cost, "$", "double")))
-    product = F.when(_variant_type(item) == "STRING", F.try_variant_get(item, "$", "string"))
-    typed = raw.select(
-        *raw.columns,
-        F.try_variant_get(user, "$", "string").alias("user_id"),
-        event_time.alias("event_time"),
-        product.alias("product_id"),
-        price.alias("product_price"),
-        ok.alias("_ef_ok"))
-    fenced = typed.select(F.inline(F.array(F.struct(*typed.columns))))
-    valid = fenced.where(F.col("_ef_ok")).select(
-        "seq", "user_id", "event_time", "product_id", "product_price", "recv_time")
-    return Split(valid, fenced.where(~F.col("_ef_ok")).select(*raw.columns))
+    texts = _fenced(fields.select(*raw.columns, _text_of(user).alias("_ef_user"), _text_of(when).alias("_ef_when"),
+                                  _text_of(item).alias("_ef_item"), price.alias("_ef_price")))
+    event_time = strict_utc_timestamp("_ef_when")
+    split = _split(texts, F.col("_ef_user").isNotNull() & event_time.isNotNull(),
+                   {"user_id": F.col("_ef_user"), "event_time": event_time, "product_id": F.col("_ef_item"),
+                    "product_price": F.col("_ef_price")},
+                   ["seq", "user_id", "event_time", "product_id", "product_price", "recv_time"])
+    return split._replace(quarantine=split.quarantine.select(*raw.columns))
 
 
 def parse_member_lines(raw: DataFrame, *, line_col: str = "line_no",
@@ -151,11 +146,8 @@ def parse_member_lines(raw: DataFrame, *, line_col: str = "line_no",
     member_id = strict_int(F.get(fields, 0))
     age = strict_int(F.get(fields, 2))
     ok = (F.size(fields) >= 3) & member_id.isNotNull() & age.isNotNull()
-    return _split(raw, F.coalesce(ok, F.lit(False)), [
-        F.col(line_col).alias("line_no"),
-        member_id.alias("id"),
-        F.get(fields, 1).alias("name"),
-        age.alias("age")])
+    return _split(raw, ok, {"line_no": F.col(line_col), "id": member_id, "name": F.get(fields, 1), "age": age},
+                  ["line_no", "id", "name", "age"])
 
 
 def parse_member_lines_counted(raw: DataFrame, *, line_col: str = "line_no",

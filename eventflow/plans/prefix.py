@@ -14,7 +14,7 @@ watermark with no key at all) then serialises the whole job.
 1. the aggregate over earlier rows *inside* the row's bucket: a window
    partitioned by ``(key, bucket)``, so each task holds one bucket of one key;
 2. the aggregate over all *earlier buckets* of the key: bucket totals are
-   pre-aggregated (one row per key and bucket), a running window over that
+   taken from the same shuffled rows (one per key and bucket), a running window over that
    small table gives each bucket its carry, and an equi-join on
    ``(key, bucket)`` brings it back.  Adaptive execution broadcasts the carry
    table when it is small and shuffles it otherwise.  The running window
@@ -176,14 +176,16 @@ def _prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Column
         return df.withColumns({p.name: row_aggregate(p).over(w) for p in prefixes})
 
     b = f"{_BUCKET}{depth}"
-    rows = df.withColumn(b, bucket)
+    shuffled = df.withColumn(b, bucket).repartition(*keys, b)
     w_in = (Window.partitionBy(*keys, b).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, frame_end))
-    rows = rows.withColumns({f"_in{depth}_{p.name}": row_aggregate(p).over(w_in) for p in prefixes})
+    rows = shuffled.withColumns({f"_in{depth}_{p.name}": row_aggregate(p).over(w_in) for p in prefixes})
 
-    totals = (df.withColumn(b, bucket)
-              .groupBy(*keys, b)
-              .agg(*[row_aggregate(p).alias(f"_tot{depth}_{p.name}") for p in prefixes]))
+    # Both branches read the same columns, so Spark runs the scan and the shuffle below them once.
+    every_column = F.max(F.xxhash64(*shuffled.columns))
+    totals = (shuffled.groupBy(*keys, b)
+              .agg(*[row_aggregate(p).alias(f"_tot{depth}_{p.name}") for p in prefixes], every_column.alias("_ef_seen"))
+              .where(F.col("_ef_seen").isNotNull()).drop("_ef_seen"))
     carry_prefixes = [Prefix(f"_carry{depth}_{p.name}", CARRY_KIND[p.kind], F.col(f"_tot{depth}_{p.name}"))
                       for p in prefixes]
     coarse = F.floor(F.col(b) / F.lit(CARRY_FANOUT)) if levels > 0 else None

@@ -75,3 +75,21 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder, for one job run."""
     return os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    files, found = _file_system(spark, path)
+    return files.exists(found)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder a new name that nothing has yet."""
+    files, source = _file_system(spark, old)
+    if path_exists(spark, new) or not files.rename(source, _file_system(spark, new)[1]):
+        raise FileExistsError(f"cannot rename {old} to {new}")

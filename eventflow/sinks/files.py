@@ -55,14 +55,23 @@ def insert_positional(df: DataFrame, names: list[str], types: list[str]) -> Data
                        for src, dst, t in zip(df.columns, names, types)])
 
 
-def write_outputs(folder: str, **outputs: DataFrame) -> dict[str, DataFrame]:
-    """Write each output to the subfolder of its name; returns them as written."""
-    for name, rows in outputs.items():
-        rows.write.parquet(f"{folder}/{name}")
+def write_outputs(folder: str, shared: DataFrame | None = None, **outputs: DataFrame) -> dict[str, DataFrame]:
+    """Write each output to the subfolder of its name, replacing earlier output; returns them as written.
+
+    ``shared`` is a frame that the outputs are taken from; it is computed once for all of them.
+    """
+    if shared is not None:
+        shared.persist()
+    try:
+        for name, rows in outputs.items():
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    finally:
+        if shared is not None:
+            shared.unpersist()
     return {name: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
             for name, rows in outputs.items()}
 
 
-def write_tagged(df: DataFrame, path: str, tag: str, *, mode: str = "append") -> None:
-    """Write rows under ``tag=<tag>`` so labelled outputs share one folder."""
-    df.withColumn("tag", F.lit(tag)).write.mode(mode).partitionBy("tag").parquet(path)
+def write_tagged(df: DataFrame, path: str, tag: str) -> None:
+    """Write rows under ``tag=<tag>``, replacing earlier ones, so labelled outputs share one folder."""
+    df.write.mode("overwrite").parquet(f"{path}/tag={tag}")

@@ -49,7 +49,7 @@ def parse_delimited(lines: DataFrame, fields: list[tuple[str, str]], *, value_co
         ok = ok & F.col(name).isNotNull()
     ok = F.coalesce(ok, F.lit(False))
     valid = with_fields.where(ok).select(*(keep or []), *[name for name, _ in fields])
-    return Split(valid, with_fields.where(~ok).select(*lines.columns))
+    return Split(valid, with_fields.where(~ok).select(*lines.columns), with_fields)
 
 
 def _literal(sep: str) -> str:

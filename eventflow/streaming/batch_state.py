@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from eventflow.session import path_exists
+
 Hold = Callable[[DataFrame], DataFrame]
 Step = Callable[[DataFrame, dict[str, DataFrame], int, Hold],
                 tuple[dict[str, DataFrame], dict[str, DataFrame]]]
@@ -107,10 +109,16 @@ class StatefulBatches:
                 self._out_path(name, batch))
 
     def finish(self) -> None:
-        """End of input: let the finish step close everything still open."""
+        """End of input: let the finish step close everything still open.
+
+        A batch that the stream's checkpoint (``checkpoint`` in the job's folder)
+        has committed must have left its state; without it this is an error.
+        """
         if self.final_step is None:
             return
         version = self.latest_version()
+        if path_exists(self.spark, os.path.join(self.root, "checkpoint", "commits", str(version + 1))):
+            raise FileNotFoundError(f"{self.root} has lost the state of batch {version + 1}")
         state = {name: self.load(name, version) for name in self.states}
         self._write(self.final_step(state), "final")
         self.spark.createDataFrame([(version,)], "last_batch long").write.mode("overwrite").parquet(

@@ -8,47 +8,80 @@ batches.  Streaming jobs sort rows *within* a micro-batch themselves.
 
 Slices are cut at arrival-time quantiles, so they have similar sizes, and
 rows with equal arrival time always share a slice.
+
+A slice is written aside and appears under its name at once when it is whole.
+A replay stopped at any point therefore goes on with the first slice missing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from eventflow.session import path_exists, rename
+
+#: Rows of a slice, at most about; small feeds are cut into the wanted number of slices all the same.
+ROWS_PER_SLICE = 5_000_000
+#: Arrival time of the row that ends a feed, later than any real one.
+END_OF_INPUT = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 
 
 class Replay:
-    """``table`` delivered as ``stream``, in ``slices`` steps of arrival order.
+    """``table`` delivered as ``stream``, in ``slices`` or more steps of arrival order.
 
     ``arrival_time`` is a timestamp or integer column giving arrival order;
-    rows without one come first.  Slices are written under ``folder``, with a
-    record of the cuts and of the slices written.  A replay given the folder
-    of one that was stopped goes on with the slices still missing.  If it was
-    stopped while it wrote a slice, writing that slice again fails until its
-    unfinished folder is removed.
+    rows without one come first.  Slices and the cuts between them are kept
+    under ``folder``; a replay given the folder of one that was stopped goes on
+    from there.
+
+    ``end`` gives column values of one more row that arrives long after all
+    others.  It moves the watermark of a streaming query past everything that is
+    still open; a query groups it apart or drops it.
     """
 
-    def __init__(self, table: DataFrame, folder: str, *, arrival_time: str, slices: int = 8):
+    def __init__(self, table: DataFrame, folder: str, *, arrival_time: str, slices: int = 8,
+                 end: dict[str, object] | None = None):
         self.spark = table.sparkSession
         self.table = table
         self.folder = folder
         self.arrival = F.col(arrival_time)
         self.is_time = dict(table.dtypes)[arrival_time].startswith("timestamp")
-        self.written, self.cuts = self._progress() or (0, self._find_cuts(slices))
+        self.cuts = self._known_cuts(slices)
+        self.end = None if end is None else {arrival_time: END_OF_INPUT, **end}
+        self.written = 0
+        while path_exists(self.spark, self._slice(self.written)):
+            self.written += 1
         self.stream = self.spark.readStream.schema(table.schema).parquet(os.path.join(folder, "slice-*"))
 
     def run(self, process: Callable[[], object]) -> None:
         """Call ``process``, which handles what ``stream`` has available, after each slice."""
         if self.written:
             process()
-        while self.written <= len(self.cuts):
+        while self.written <= len(self.cuts) + (self.end is not None):
             self._write_next()
             process()
 
+    def _slice(self, number: int) -> str:
+        return os.path.join(self.folder, f"slice-{number:06d}")
+
+    def _publish(self, rows: DataFrame, path: str) -> None:
+        aside = os.path.join(self.folder, f"unfinished-{uuid.uuid4().hex[:12]}")
+        rows.write.parquet(aside)
+        rename(self.spark, aside, path)
+
+    def _known_cuts(self, slices: int) -> list[int]:
+        path = os.path.join(self.folder, "cuts")
+        if not path_exists(self.spark, path):
+            self._publish(self.spark.createDataFrame([(self._find_cuts(slices),)], "cuts array<bigint>"), path)
+        return list(self.spark.read.schema("cuts array<bigint>").parquet(path).first()["cuts"])
+
     def _find_cuts(self, slices: int) -> list[int]:
+        slices = max(slices, -(-self.table.count() // ROWS_PER_SLICE))
         if slices < 2:
             return []
         position = F.unix_micros(self.arrival) if self.is_time else self.arrival
@@ -60,25 +93,14 @@ class Replay:
         # Bounds compare against the arrival column itself, so the scan of a
         # slice is pruned by Parquet statistics.
         part = self.table
-        if self.written > 0:
+        if self.written > len(self.cuts):
+            part = self.spark.createDataFrame([tuple(self.end.get(name) for name in part.columns)], part.schema)
+        elif self.written > 0:
             part = part.where(self.arrival > self._bound(self.cuts[self.written - 1]))
         if self.written < len(self.cuts):
             part = part.where(self.arrival.isNull() | (self.arrival <= self._bound(self.cuts[self.written])))
-        part.write.parquet(os.path.join(self.folder, f"slice-{self.written:06d}"))
+        self._publish(part, self._slice(self.written))
         self.written += 1
-        cuts = F.array(*[F.lit(c) for c in self.cuts]).cast("array<bigint>")
-        (self.spark.range(0, 1, 1, 1).select(F.lit(self.written).alias("written"), cuts.alias("cuts"))
-         .write.mode("append").parquet(os.path.join(self.folder, "progress")))
 
     def _bound(self, cut: int) -> Column:
         return F.timestamp_micros(F.lit(cut)) if self.is_time else F.lit(cut)
-
-    def _progress(self) -> tuple[int, list[int]] | None:
-        """Slices written so far and the cuts between them; None for a new folder."""
-        try:
-            seen = self.spark.read.schema("written int, cuts array<bigint>").parquet(
-                os.path.join(self.folder, "progress"))
-        except AnalysisException:
-            return None
-        last = seen.agg(F.max(F.struct("written", "cuts"))).first()[0]
-        return None if last is None else (last["written"], list(last["cuts"]))
