@@ -72,10 +72,27 @@ def action_last3_per_user_day(spark: SparkSession, root: str) -> DataFrame:
                          F.col("rank").cast("int").alias("rank"))
 
 
+def top_products_hourly(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the most actions in every UTC hour, and how many users took part.
+
+    An action delivered again counts once; equal products are ranked by id.
+    """
+    actions = _actions(spark, root).where(F.col("product_id").isNotNull())
+    hour = F.date_trunc("hour", "event_time").alias("hour_start")
+    # Actions are counted per user first, so that a popular product is no single group.
+    per_user = (actions.select("seq", hour, "product_id", "user_id").distinct()
+                .groupBy("hour_start", "product_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    products = per_user.groupBy("hour_start", "product_id").agg(
+        F.sum("n").alias("n_actions"), F.count(F.lit(1)).alias("n_users"))
+    most_first = Window.partitionBy("hour_start").orderBy(F.desc("n_actions"), "product_id")
+    ranked = products.withColumn("rank", F.row_number().over(most_first)).where(F.col("rank") <= n)
+    return ranked.select("hour_start", "rank", "product_id", "n_actions", "n_users")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
-_VALID_SQL = """
+VALID_ACTIONS_SQL = """
 WITH j AS (
   SELECT seq, recv_time, value,
          CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS js
@@ -96,11 +113,11 @@ p AS (
 a AS (SELECT * FROM p WHERE user_id IS NOT NULL AND event_time IS NOT NULL)
 """
 
-ACTION_JSON_INGEST_SQL = _VALID_SQL + """
+ACTION_JSON_INGEST_SQL = VALID_ACTIONS_SQL + """
 SELECT seq, user_id, event_time, product_id, product_price, recv_time FROM a
 """
 
-USER_ACTION_WINDOW_LAST3_SQL = _VALID_SQL + """,
+USER_ACTION_WINDOW_LAST3_SQL = VALID_ACTIONS_SQL + """,
 w AS (SELECT *, time_bucket(INTERVAL 3 SECOND, recv_time::TIMESTAMP, TIMESTAMP '1970-01-01') AS ws FROM a),
 r AS (SELECT *, row_number() OVER (PARTITION BY user_id, ws ORDER BY recv_time DESC, seq DESC) AS rn FROM w)
 SELECT user_id, ws AS window_start, ws + INTERVAL 3 SECOND AS window_end,
@@ -109,10 +126,20 @@ SELECT user_id, ws AS window_start, ws + INTERVAL 3 SECOND AS window_end,
 FROM r WHERE rn <= 3 GROUP BY user_id, ws
 """
 
-ACTION_LAST3_PER_USER_DAY_SQL = _VALID_SQL + """,
+ACTION_LAST3_PER_USER_DAY_SQL = VALID_ACTIONS_SQL + """,
 r AS (SELECT *, date_trunc('day', event_time) AS day_start,
              row_number() OVER (PARTITION BY user_id, date_trunc('day', event_time)
                                 ORDER BY event_time DESC, recv_time DESC, seq DESC) AS rk
       FROM a)
 SELECT user_id, day_start, seq, event_time, product_id, rk::INTEGER AS rank FROM r WHERE rk <= 3
 """
+
+TOP_PRODUCTS_HOURLY_SQL = VALID_ACTIONS_SQL + """,
+o AS (SELECT DISTINCT seq, user_id, event_time, product_id FROM a WHERE product_id IS NOT NULL),
+h AS (SELECT date_trunc('hour', event_time) AS hour_start, product_id, count(*) AS n_actions,
+             count(DISTINCT user_id) AS n_users
+      FROM o GROUP BY ALL)
+SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY n_actions DESC, product_id)::INTEGER AS rank,
+       product_id, n_actions, n_users
+FROM h QUALIFY rank <= 10
+"""

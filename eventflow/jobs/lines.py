@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.functions.parse import contains_ignore_case, strict_utc_timestamp
 from eventflow.operators.routing import connect, place_by, route_labels, select_route, union_all
 from eventflow.operators.running import running_count
 from eventflow.operators.text import distinct_tokens as distinct_token_rows
 from eventflow.operators.text import matching_line_counts, pass_through_counting, tokens, word_counts
 from eventflow.plans.prefix import number_bucket
-from eventflow.session import fresh_path
+from eventflow.session import fresh_path, use_utc
 from eventflow.sinks.files import tuple_text, write_outputs, write_text
+from eventflow.sources.lines import read_lines
 from eventflow.sources.tables import read_table
 
 EXCEPTION = "exception"
@@ -140,6 +142,30 @@ def line_connect_flat_map(spark: SparkSession, root: str) -> DataFrame:
         lambda m: m.where(F.col("age").isNotNull()).select((F.col("age") + 2).cast("string").alias("value")))
 
 
+#: ``time LEVEL [thread] component - message``
+LOG_LINE = r"\A[0-9: -]{19} [A-Z]+ \[[^\[\]]+\] ([^ ]+) - "
+
+
+def component_report(lines: DataFrame) -> DataFrame:
+    """Log lines, errors and lines with exceptions per component and UTC hour; ``lines`` has one ``value`` each.
+
+    Lines that are no log lines, or whose time is no real one, don't count.
+    """
+    parsed = lines.where(F.col("value").rlike(LOG_LINE)).select(
+        "value", F.regexp_extract("value", LOG_LINE, 1).alias("component"),
+        F.split_part("value", F.lit(" "), F.lit(3)).alias("level"),
+        F.date_trunc("hour", strict_utc_timestamp(F.substring("value", 1, 19))).alias("hour_start"))
+    return parsed.where(F.col("hour_start").isNotNull()).groupBy("component", "hour_start").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("level") == "ERROR").alias("n_errors"),
+        F.count_if(contains_ignore_case("value", "exception")).alias("n_exceptions"))
+
+
+def log_file_report(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`component_report` of the text files at ``path``; lines may end in any of the three usual ways."""
+    use_utc(spark)
+    return component_report(read_lines(spark, path))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).  Tokens: a trailing run of spaces is cut,
 # then the line is split at every space; an all-space line has no token.

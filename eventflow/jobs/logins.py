@@ -52,7 +52,7 @@ def login_ingest(spark: SparkSession, root: str, folder: str | None = None) -> D
 
 def login_min_gap(spark: SparkSession, root: str) -> DataFrame:
     """Smaller gap among a user's first three logins, at the third login on."""
-    rows = running_count(_valid_logins(spark, root), ["username"],
+    rows = running_count(_valid_logins(spark, root).select("seq", "username", "login_time", "recv_time"), ["username"],
                          [F.col("recv_time"), F.col("seq")], _arrival_bucket(), name="_rn")
     ms = F.unix_millis("login_time")
     firsts = (rows.where(F.col("_rn") <= 3)
@@ -98,7 +98,7 @@ def login_ip_changes_per_day(spark: SparkSession, root: str) -> DataFrame:
 
 def login_order_within_user(spark: SparkSession, root: str) -> DataFrame:
     """Position of every login within its user's logins in time order."""
-    rows = running_count(_valid_logins(spark, root), ["username"],
+    rows = running_count(_valid_logins(spark, root).select("seq", "username", "login_time", "recv_time"), ["username"],
                          [F.col("login_time"), F.col("recv_time"), F.col("seq")],
                          time_bucket("login_time", LOGIN_TIME_BUCKET_SECONDS), name="rn")
     return rows.select("seq", "username", "login_time", F.col("rn").cast("int").alias("rn"))

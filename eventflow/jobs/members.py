@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.ingest import parse_member_lines_counted
 from eventflow.operators.lookup import lookup_required
-from eventflow.session import fresh_path
+from eventflow.session import fresh_path, use_utc
 from eventflow.sinks.files import insert_positional, write_outputs, write_tsv
 from eventflow.sources.tables import read_table
 
@@ -89,6 +89,31 @@ def score_name_lookup(spark: SparkSession, root: str) -> DataFrame:
                            values=["name"], what="member id").select("name", "subject", "score")
 
 
+def member_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per person: the latest registration, logins and mean score.
+
+    Usernames that differ in letter case or outer spaces are one person.  Each
+    table is summed up per person before it is joined, so nothing multiplies.
+    """
+    use_utc(spark)
+    person = F.lower(F.trim("username")).alias("person")
+    members = read_table(spark, root, "members", ["id", "username", "name", "age", "updated_at"]).withColumn("person", person)
+    latest = members.groupBy("person").agg(
+        F.max_by(F.struct("id", "name", "age"), F.struct("updated_at", "id")).alias("latest"))
+    logins = read_table(spark, root, "logins", ["seq", "ip", "username", "recv_time"]).groupBy(person).agg(
+        F.count_distinct("seq").alias("n_logins"), F.count_distinct(F.trim("ip")).alias("n_addresses"),
+        F.max("recv_time").alias("last_seen"))
+    scores = (read_table(spark, root, "scores", ["member_id", "score"]).where("score BETWEEN 0 AND 100")
+              .groupBy("member_id").agg(F.sum("score").alias("total"), F.count(F.lit(1)).alias("n")))
+    means = (scores.join(members.select(F.col("id").alias("member_id"), "person"), "member_id").groupBy("person")
+             .agg((F.sum("total") / F.sum("n")).alias("mean_score")))
+    none = F.lit(0).cast("bigint")
+    return latest.join(logins, "person", "left").join(means, "person", "left").select(
+        "person", F.col("latest.id").alias("member_id"), "latest.name", "latest.age",
+        F.coalesce("n_logins", none).alias("n_logins"), F.coalesce("n_addresses", none).alias("n_addresses"),
+        "last_seen", "mean_score")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -117,3 +142,15 @@ MEMBER_JDBC_SCAN_SQL = "SELECT username, age FROM members"
 SCORE_NAME_LOOKUP_SQL = """
 SELECT m.name, s.subject, s.score FROM scores s JOIN members m ON s.member_id = m.id
 """
+
+MEMBER_ACTIVITY_PROFILE_SQL = """
+WITH m AS (SELECT *, lower(trim(username, ' ')) AS person FROM members),
+latest AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY person ORDER BY updated_at DESC, id DESC) = 1)
+SELECT person, id AS member_id, name, age,
+       (SELECT count(DISTINCT seq) FROM logins l WHERE lower(trim(l.username, ' ')) = person) AS n_logins,
+       (SELECT count(DISTINCT trim(ip, ' ')) FROM logins l WHERE lower(trim(l.username, ' ')) = person) AS n_addresses,
+       (SELECT max(recv_time) FROM logins l WHERE lower(trim(l.username, ' ')) = person) AS last_seen,
+       (SELECT avg(score) FROM scores s JOIN m ON m.id = s.member_id
+        WHERE m.person = latest.person AND score BETWEEN 0 AND 100) AS mean_score
+FROM latest
+"""

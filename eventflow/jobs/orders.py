@@ -19,7 +19,7 @@ from eventflow.operators.patterns import first_following
 from eventflow.operators.running import running_sum
 from eventflow.plans.prefix import time_bucket
 from eventflow.plans.watermark import with_watermark_before
-from eventflow.session import fresh_path, use_utc
+from eventflow.session import fresh_path, path_exists, use_utc
 from eventflow.sinks.files import write_outputs
 from eventflow.sources.tables import read_table
 
@@ -111,6 +111,59 @@ def order_timeouts_per_hour(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+#: Partitions of the order table; a run rewrites those that hold orders of new events.
+ORDER_PARTS = 32
+
+
+def update_orders(events: DataFrame, folder: str) -> None:
+    """Bring the order table under ``folder`` up to date with raw status ``events``.
+
+    The table ``orders`` has one row per order, ``events`` the typed events that
+    it comes from.  Events may come in any order and any number of times; those
+    already known change nothing.  A run that was stopped is made good by feeding
+    its events again.
+    """
+    spark = events.sparkSession
+    typed = ingest_order_events(events).valid.where(F.col("status").isin("1", "2", "3"))
+    new = typed.select("seq", "order_id", "status", "event_time", "price",
+                       F.pmod(F.xxhash64("order_id"), F.lit(ORDER_PARTS)).cast("int").alias("part"))
+    history, orders = f"{folder}/events", f"{folder}/orders"
+    if path_exists(spark, history):
+        known = spark.read.schema(new.schema).parquet(history)
+        fresh = new.join(known.select("seq", "part"), ["part", "seq"], "left_anti").select(new.columns)
+    else:
+        fresh = new
+    parts = [row["part"] for row in new.select("part").distinct().collect()]
+    fresh.dropDuplicates(["seq"]).write.mode("append").partitionBy("part").parquet(history)
+    # A run cut off while it wrote may have left some events twice.
+    by_time = F.struct("event_time", "seq")
+    touched = spark.read.schema(new.schema).parquet(history).where(F.col("part").isin(parts)).dropDuplicates(["part", "seq"])
+    current = touched.groupBy("part", "order_id").agg(
+        F.max_by(F.struct("status", "event_time"), by_time).alias("last"),
+        F.min(F.when(F.col("status") == CREATED, F.col("event_time"))).alias("created_time"),
+        F.min(F.when(F.col("status") == PAID, F.col("event_time"))).alias("paid_time"),
+        F.max_by("price", F.when(F.col("price").isNotNull(), by_time)).alias("price"),
+        F.count(F.lit(1)).alias("n_events"))
+    (current.select("order_id", "last.status", F.col("last.event_time").alias("status_time"), "created_time", "paid_time",
+                    "price", "n_events", "part")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(orders))
+
+
+def order_current_state(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The current state of every order, kept in a table that grows with its events.
+
+    The stored feed is taken in two runs, as it would arrive: its first half
+    makes the table, the other updates it.
+    """
+    use_utc(spark)
+    folder = folder or fresh_path(spark, "orders")
+    events = read_table(spark, root, "order_events")
+    half = events.agg(F.percentile_approx(F.unix_micros("recv_time"), 0.5)).first()[0]
+    for part in (events.where(F.unix_micros("recv_time") <= half), events.where(F.unix_micros("recv_time") > half)):
+        update_orders(part, folder)
+    return spark.read.parquet(f"{folder}/orders").drop("part")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -158,3 +211,12 @@ FROM s WHERE NOT matched
 ORDER_TIMEOUTS_PER_HOUR_SQL = _PAIRED_SQL + """
 SELECT date_trunc('hour', t) AS hour_start, count(*)::BIGINT AS n FROM s WHERE NOT matched GROUP BY 1
 """
+
+ORDER_CURRENT_STATE_SQL = f"""
+WITH e AS (SELECT DISTINCT seq, order_id, status, {_TIME} AS t, price FROM order_events
+           WHERE {_TIME} IS NOT NULL AND status IN ('1', '2', '3'))
+SELECT order_id, arg_max(status, (t, seq)) AS status, max(t) AS status_time,
+       min(t) FILTER (WHERE status = '1') AS created_time, min(t) FILTER (WHERE status = '2') AS paid_time,
+       arg_max(price, (t, seq)) FILTER (WHERE price IS NOT NULL) AS price, count(DISTINCT seq) AS n_events
+FROM e GROUP BY order_id
+"""

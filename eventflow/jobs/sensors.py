@@ -136,6 +136,36 @@ def sensor_latest_key_value(spark: SparkSession, root: str,
     return pairs
 
 
+NO_READING = -999
+
+
+def regular_series(readings: DataFrame, *, slot_seconds: int = 300, carry_seconds: int = 3600) -> DataFrame:
+    """An even series per sensor: ``sensor_mac, slot_start, temperature, n_readings``.
+
+    A slot holds the mean of its readings.  Empty slots between two others repeat
+    the earlier one, with ``n_readings`` 0, up to ``carry_seconds`` after it; the
+    rest of a longer gap stays open.
+    """
+    slot = F.floor(F.unix_seconds("reading_time") / slot_seconds) * slot_seconds
+    # One row per reading, whatever the number of deliveries; then few rows per sensor are left to order.
+    once = readings.groupBy("sensor_mac", slot.alias("slot"), "seq").agg(F.first("temperature").alias("temperature"))
+    slots = once.groupBy("sensor_mac", "slot").agg(
+        F.avg("temperature").alias("temperature"), F.count(F.lit(1)).alias("n_readings"))
+    following = F.lead("slot").over(Window.partitionBy("sensor_mac").orderBy("slot"))
+    last = F.least(F.coalesce(following, F.col("slot") + slot_seconds) - slot_seconds, F.col("slot") + carry_seconds)
+    filled = slots.withColumn("last", last).withColumn(
+        "at", F.explode(F.sequence("slot", "last", F.lit(slot_seconds).cast("bigint"))))
+    return filled.select("sensor_mac", F.timestamp_seconds("at").alias("slot_start"), "temperature",
+                         F.when(F.col("at") == F.col("slot"), F.col("n_readings")).otherwise(0).alias("n_readings"))
+
+
+def sensor_regular_series(spark: SparkSession, root: str) -> DataFrame:
+    """Temperatures in 5-minute slots per sensor, with gaps of up to an hour filled."""
+    use_utc(spark)
+    readings = ingest_sensor_readings(read_table(spark, root, "sensor_readings")).valid
+    return regular_series(readings.where(F.col("temperature") != NO_READING))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -206,3 +236,19 @@ SENSOR_LATEST_KEY_VALUE_SQL = """
 SELECT sensor_mac AS key, max({'r': recv_time, 's': seq, 'v': temperature}).v AS value
 FROM sensor_readings WHERE temperature IS NOT NULL GROUP BY sensor_mac
 """
+
+SENSOR_REGULAR_SERIES_SQL = """
+WITH r AS (
+  SELECT DISTINCT seq, sensor_mac,
+         CASE WHEN regexp_full_match(temperature, '-?[0-9]+') THEN TRY_CAST(temperature AS INTEGER) END AS t,
+         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END AS reading_time
+  FROM sensor_readings),
+s AS (SELECT sensor_mac, time_bucket(INTERVAL 5 MINUTE, reading_time, TIMESTAMP '1970-01-01') AS slot, avg(t) AS t, count(*) AS n
+      FROM r WHERE reading_time IS NOT NULL AND t IS NOT NULL AND t <> -999 GROUP BY ALL),
+gaps AS (SELECT *, lead(slot) OVER (PARTITION BY sensor_mac ORDER BY slot) AS following FROM s)
+SELECT sensor_mac, slot AS slot_start, t AS temperature, n AS n_readings FROM s
+UNION ALL
+SELECT sensor_mac, slot + k * INTERVAL 5 MINUTE, t, 0
+FROM gaps, range(1, 13) AS steps(k) WHERE slot + k * INTERVAL 5 MINUTE < following
+"""

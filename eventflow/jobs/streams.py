@@ -20,24 +20,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import strict_int, strict_utc_timestamp
+from eventflow.jobs.actions import VALID_ACTIONS_SQL
 from eventflow.jobs.logins import flag_ip_changes, quick_ip_changes
 from eventflow.operators.ingest import ingest_actions, ingest_word_events, parse_member_lines_counted
 from eventflow.operators.text import tokens
 from eventflow.plans.prefix import Prefix, number_bucket, time_bucket
 from eventflow.session import fresh_path, use_utc
 from eventflow.sinks.files import tuple_text, write_text
-from eventflow.sinks.key_value import key_value_table, read_store
+from eventflow.sinks.key_value import key_value_stream, read_store
 from eventflow.sources.tables import read_table
 from eventflow.streaming.batch_state import StatefulBatches, run_batches
 from eventflow.streaming.keyed import carried_prefix
 from eventflow.streaming.patterns import overheat_alarms, payment_timeouts
 from eventflow.streaming.replay import Replay
-from eventflow.streaming.runner import observed_per_batch, read_output, run_to_files
+from eventflow.streaming.runner import read_output, run_to_files, run_writer
 from eventflow.streaming.windows import (
-    arrival_windows,
     event_time_windows,
     last_n_arrival_windows,
     lateness_windows,
+    native_window_counts,
 )
 
 REPLAY_SLICES = 4
@@ -46,11 +47,18 @@ ARRIVAL = ["recv_time", "seq"]
 
 
 def replay_feed(spark: SparkSession, root: str, table: str, columns: list[str], folder: str, *,
-                arrival_time: str = "recv_time") -> Replay:
+                arrival_time: str = "recv_time", **options) -> Replay:
     """``table`` as a stream in arrival order, kept in the job's ``folder``."""
     use_utc(spark)
     return Replay(read_table(spark, root, table, columns), os.path.join(folder, "feed"),
-                  arrival_time=arrival_time, slices=REPLAY_SLICES)
+                  arrival_time=arrival_time, slices=REPLAY_SLICES, **options)
+
+
+def run_streams(feed: Replay, folder: str, **outputs: DataFrame) -> list[DataFrame]:
+    """Run several plans over ``feed``, each to files of its own and with its own checkpoint."""
+    feed.run(lambda: [run_to_files(rows, os.path.join(folder, name), os.path.join(folder, f"{name}-checkpoint"))
+                      for name, rows in outputs.items()])
+    return [read_output(feed.spark, os.path.join(folder, name), rows) for name, rows in outputs.items()]
 
 
 def run_stream(feed: Replay, stream: DataFrame, folder: str) -> DataFrame:
@@ -126,14 +134,7 @@ def word_event_ingest_stream(spark: SparkSession, root: str, folder: str | None
     folder = folder or fresh_path(spark, "word-events")
     feed = replay_feed(spark, root, "word_events", ["seq", "word", "create_time", "recv_time"], folder)
     split = ingest_word_events(feed.stream)
-    outputs = {"events": split.valid, "quarantine": split.quarantine}
-
-    def write_both():
-        for name, rows in outputs.items():
-            run_to_files(rows, os.path.join(folder, name), os.path.join(folder, f"{name}-checkpoint"))
-
-    feed.run(write_both)
-    events, quarantine = [read_output(spark, os.path.join(folder, name), rows) for name, rows in outputs.items()]
+    events, quarantine = run_streams(feed, folder, events=split.valid, quarantine=split.quarantine)
     return events, quarantine
 
 
@@ -171,23 +172,24 @@ def login_ip_match_stream(spark: SparkSession, root: str, folder: str | None = N
 
 
 def member_csv_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Parsed member lines; each micro-batch reports its skipped lines.
-
-    The counts are a named observation: they appear per batch in the query
-    progress as ``observedMetrics["member_csv_skipped"]``.
-    """
+    """Parsed member lines; how many lines each micro-batch had and skipped is a second output."""
     return member_csv_stream_report(spark, root, folder)[0]
 
 
-def member_csv_stream_report(spark: SparkSession, root: str, folder: str | None = None) -> tuple[DataFrame, list[dict]]:
-    """Parsed member lines and, per micro-batch of this run, ``lines`` and ``skipped``."""
+def member_csv_stream_report(spark: SparkSession, root: str, folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parsed member lines, and ``batch, lines, skipped`` of every micro-batch."""
     folder = folder or fresh_path(spark, "member-csv")
     feed = replay_feed(spark, root, "member_lines", ["line_no", "value"], folder, arrival_time="line_no")
-    parsed, name = parse_member_lines_counted(feed.stream, name="member_csv_skipped", streaming=True)
-    out, report = os.path.join(folder, "out"), []
-    feed.run(lambda: report.extend(
-        observed_per_batch(run_to_files(parsed, out, os.path.join(folder, "checkpoint")), name)))
-    return read_output(spark, out, parsed), report
+    rows, report = os.path.join(folder, "rows"), os.path.join(folder, "report")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed, counts = parse_member_lines_counted(batch)
+        parsed.write.mode("overwrite").parquet(f"{rows}/batch={batch_id}")
+        found = spark.range(1).select(*[F.lit(counts.get[name]).cast("bigint").alias(name) for name in ("lines", "skipped")])
+        found.write.mode("overwrite").parquet(f"{report}/batch={batch_id}")
+
+    feed.run(lambda: run_writer(feed.stream.writeStream.foreachBatch(write), os.path.join(folder, "checkpoint")))
+    return spark.read.parquet(rows).drop("batch"), spark.read.parquet(report).select("batch", "lines", "skipped")
 
 
 def word_window_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -221,10 +223,11 @@ def word_lateness_stream_late(spark: SparkSession, root: str, folder: str | None
 def sliding_window_word_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Word counts in 2 s arrival-time windows sliding by 1 s."""
     folder = folder or fresh_path(spark, "word-sliding")
-    feed = replay_feed(spark, root, "word_events", ["word", "recv_time"], folder)
-    job = arrival_windows(spark, folder, key="word", arrival="recv_time", size="2 seconds", slide="1 second",
-                          count_name="n")
-    return run_stateful(feed, job).read("windows")
+    feed = replay_feed(spark, root, "word_events", ["word", "recv_time"], folder, end=[{"word": ""}])
+    # Arrival times only grow, so no row can be late.
+    counts = native_window_counts(feed.stream.where(F.col("word").isNotNull()), key="word", event_time="recv_time",
+                                  size="2 seconds", slide="1 second", delay="0 seconds")
+    return run_stream(feed, counts.withColumnRenamed("cnt", "n"), folder)
 
 
 def action_window_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -306,8 +309,9 @@ def sensor_latest_kv_stream(spark: SparkSession, root: str, folder: str | None =
     """The key-value store after upserting each batch's latest temperature per sensor."""
     folder = folder or fresh_path(spark, "sensor-kv")
     feed = replay_feed(spark, root, "sensor_readings", ["seq", "sensor_mac", "temperature", "recv_time"], folder)
-    job = key_value_table(spark, folder, key="sensor_mac", value="temperature", order=ARRIVAL)
-    return read_store(run_stateful(feed, job))
+    writer = key_value_stream(feed.stream, folder, key="sensor_mac", value="temperature", order=ARRIVAL)
+    feed.run(lambda: run_writer(writer, os.path.join(folder, "checkpoint")))
+    return read_store(spark, folder)
 
 
 def collection_source(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -318,3 +322,118 @@ def collection_source(spark: SparkSession, root: str, folder: str | None = None)
 
 
 COLLECTION_SOURCE_SQL = "SELECT value FROM member_lines"
+
+
+# --- visits, live lines and purchases: Spark's own stateful operators ------------
+
+#: A visit ends when more time than this passes without an action.
+VISIT_GAP = "5 minutes"
+#: An action that belongs to nobody, to end the feed with.
+_LAST_ACTION = '{"userID": "", "eventTime": "9000-01-01 00:00:00"}'
+
+
+def user_sessions(actions: DataFrame) -> DataFrame:
+    """Visits of each user: a stream of ``user_id, session_start, session_end, n_actions, n_products``.
+
+    An action that arrives within 5 minutes of the user's previous one belongs to
+    the same visit.  A visit is returned once, when no action can join it any
+    more.  An action delivered again counts once.
+    """
+    once = actions.withWatermark("recv_time", "0 seconds").dropDuplicates(["seq", "recv_time"])
+    visits = once.groupBy("user_id", F.session_window("recv_time", VISIT_GAP).alias("visit")).agg(
+        F.min("recv_time").alias("session_start"), F.max("recv_time").alias("session_end"),
+        F.count(F.lit(1)).alias("n_actions"), F.collect_set("product_id").alias("products"))
+    return visits.select("user_id", "session_start", "session_end", "n_actions",
+                         F.size("products").cast("bigint").alias("n_products"))
+
+
+def user_session_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Product actions grouped into visits that end after 5 minutes without one; unusable lines go to ``quarantine``."""
+    folder = folder or fresh_path(spark, "user-sessions")
+    feed = replay_feed(spark, root, "action_log", ["seq", "value", "recv_time"], folder, end=[{"value": _LAST_ACTION}])
+    split = ingest_actions(feed.stream)
+    return run_streams(feed, folder, sessions=user_sessions(split.valid), quarantine=split.quarantine)[0]
+
+
+LINE_RECORD = "seq bigint, source string, value string, recv_time timestamp"
+_LINE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def lines_per_minute(records: DataFrame) -> DataFrame:
+    """Lines and characters per source and minute, of a live feed with one JSON record per line.
+
+    A record holds the line as its ``value``, so that line breaks and blanks in
+    it survive the way.  A minute is returned once it is over.
+    """
+    lines = records.select(F.from_json("value", LINE_RECORD, _LINE_OPTIONS).alias("line")).select("line.*")
+    minute = F.window("recv_time", "1 minute").alias("minute")
+    return (lines.withWatermark("recv_time", "0 seconds").groupBy("source", minute)
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum(F.char_length("value")).alias("n_chars"))
+            .select("source", F.col("minute.start").alias("minute_start"), "n_lines", "n_chars"))
+
+
+def socket_line_ingest_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Lines per source and minute of ``line_feed``, taken in through the live-feed reader."""
+    folder = folder or fresh_path(spark, "line-counts")
+    feed = replay_feed(spark, root, "line_feed", ["seq", "source", "value", "recv_time"], folder, end=[{"value": ""}],
+                       line=F.to_json(F.struct("seq", "source", "value", "recv_time"), _LINE_OPTIONS))
+    return run_stream(feed, lines_per_minute(feed.stream), folder)
+
+
+def socket_line_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The text lines of a live feed, as they come."""
+    folder = folder or fresh_path(spark, "line-feed")
+    feed = replay_feed(spark, root, "text_lines", ["line_id", "value"], folder, arrival_time="line_id", line=F.col("value"))
+    return run_stream(feed, feed.stream, folder)
+
+
+def purchases_after_clicks(events: DataFrame, within: str = "24 hours") -> DataFrame:
+    """Each click with each purchase that its user makes ``within`` that time; clicks without one have nulls.
+
+    Events must come in ``ts`` order.  Clicks and purchases are kept only as long
+    as they can still join.
+    """
+    timed = events.where("ts IS NOT NULL AND user_id IS NOT NULL")
+
+    def side(kind: str, *columns) -> DataFrame:
+        return (timed.where(F.col("event_type") == kind).withWatermark("ts", "0 seconds")
+                .dropDuplicates(events.columns).select(*columns))
+
+    clicks = side("click", "user_id", F.col("event_id").alias("click_id"), F.col("ts").alias("click_time"))
+    purchases = side("purchase", F.col("user_id").alias("buyer"), F.col("event_id").alias("purchase_id"),
+                     F.col("ts").alias("purchase_time"), "value")
+    joins = F.expr(f"user_id = buyer AND purchase_time > click_time AND purchase_time <= click_time + INTERVAL {within}")
+    return clicks.join(purchases, joins, "left").select("user_id", "click_id", "click_time", "purchase_id", "purchase_time", "value")
+
+
+def click_purchase_attribution_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Clicks joined with the purchases of the next 24 hours, from the events as a stream."""
+    folder = folder or fresh_path(spark, "click-purchases")
+    use_utc(spark)
+    events = read_table(spark, root, "events").withColumn("ts", F.col("ts").cast("timestamp"))
+    feed = Replay(events, os.path.join(folder, "feed"), arrival_time="ts", slices=REPLAY_SLICES,
+                  end=[{"user_id": -1, "event_type": kind} for kind in ("click", "purchase")])
+    return run_stream(feed, purchases_after_clicks(feed.stream), folder)
+
+
+USER_SESSION_STREAM_SQL = VALID_ACTIONS_SQL + """,
+o AS (SELECT DISTINCT seq, user_id, product_id, recv_time FROM a),
+g AS (SELECT *, CASE WHEN recv_time - lag(recv_time) OVER w <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS starts
+      FROM o WINDOW w AS (PARTITION BY user_id ORDER BY recv_time, seq)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY recv_time, seq) AS visit FROM g)
+SELECT user_id, min(recv_time) AS session_start, max(recv_time) AS session_end, count(*) AS n_actions,
+       count(DISTINCT product_id) AS n_products
+FROM s GROUP BY user_id, visit
+"""
+
+SOCKET_LINE_INGEST_COUNTS_SQL = """
+SELECT source, date_trunc('minute', recv_time) AS minute_start, count(*) AS n_lines, sum(length(value))::BIGINT AS n_chars
+FROM line_feed GROUP BY ALL
+"""
+
+CLICK_PURCHASE_ATTRIBUTION_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE ts IS NOT NULL AND user_id IS NOT NULL)
+SELECT c.user_id, c.event_id AS click_id, c.ts AS click_time, p.event_id AS purchase_id, p.ts AS purchase_time, p.value
+FROM (SELECT * FROM e WHERE event_type = 'click') c LEFT JOIN (SELECT * FROM e WHERE event_type = 'purchase') p
+  ON p.user_id = c.user_id AND p.ts > c.ts AND p.ts <= c.ts + INTERVAL 24 HOUR
+"""

@@ -151,15 +151,12 @@ def parse_member_lines(raw: DataFrame, *, line_col: str = "line_no",
 
 
 def parse_member_lines_counted(raw: DataFrame, *, line_col: str = "line_no",
-                               value_col: str = "value", name: str = "member_lines",
-                               streaming: bool = False) -> tuple[DataFrame, object]:
+                               value_col: str = "value") -> tuple[DataFrame, object]:
     """:func:`parse_member_lines` plus a count of skipped lines.
 
-    In batch, returns the parsed rows and an ``Observation`` whose ``get``
-    holds ``lines`` and ``skipped`` once the rows have been consumed by an
-    action; the count rides along with that action, with no extra pass.  On
-    a stream (``streaming=True``) the metrics are reported per micro-batch
-    under ``name`` in the query progress, and ``name`` is returned.
+    Returns the parsed rows and an ``Observation`` whose ``get`` holds ``lines``
+    and ``skipped`` once the rows have been consumed by an action; the count
+    rides along with that action, with no extra pass.
     """
     from pyspark.sql import Observation
 
@@ -167,7 +164,7 @@ def parse_member_lines_counted(raw: DataFrame, *, line_col: str = "line_no",
     member_id = strict_int(F.get(fields, 0))
     age = strict_int(F.get(fields, 2))
     ok = F.coalesce((F.size(fields) >= 3) & member_id.isNotNull() & age.isNotNull(), F.lit(False))
-    observation = name if streaming else Observation(name)
+    observation = Observation()
     flagged = raw.withColumn("_ef_ok", ok).observe(
         observation, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("_ef_ok")).alias("skipped"))
     parsed = flagged.where(F.col("_ef_ok")).select(

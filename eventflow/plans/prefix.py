@@ -28,6 +28,8 @@ also work on structs, which gives "latest row" and "previous row").
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -94,7 +96,7 @@ def ordered_prefix(df: DataFrame, *, keys: list[str], order: list[Column],
     ``bucket`` must never decrease along ``order`` within a key (for example
     :func:`time_bucket` of the first order column).  With ``bucket=None`` the
     plan is a single window per key, which is right only for keys known to
-    be small.  Key columns must not be null.
+    be small.  Rows with a null key are left out.
 
     The carry over earlier buckets is itself an ordered prefix over the
     bucket totals, bucketed again by ``CARRY_FANOUT`` for ``levels`` more
@@ -171,12 +173,14 @@ CARRY_FANOUT = 1024
 def _prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Column | None,
             prefixes: list[Prefix], include_current: bool, levels: int, depth: int) -> DataFrame:
     frame_end = Window.currentRow if include_current else -1
+    known = reduce(and_, [F.col(key).isNotNull() for key in keys], F.lit(True))
     if bucket is None:
+        df = df.where(known)
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
         return df.withColumns({p.name: row_aggregate(p).over(w) for p in prefixes})
 
     b = f"{_BUCKET}{depth}"
-    shuffled = df.withColumn(b, bucket).repartition(*keys, b)
+    shuffled = df.where(known).withColumn(b, bucket).repartition(*keys, b)
     w_in = (Window.partitionBy(*keys, b).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, frame_end))
     rows = shuffled.withColumns({f"_in{depth}_{p.name}": row_aggregate(p).over(w_in) for p in prefixes})

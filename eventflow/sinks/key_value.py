@@ -5,8 +5,9 @@ Two ways to keep a store current:
 * :func:`upsert_with_client` writes pairs from the executors through a
   client the caller supplies (for example one connection per task to a
   Redis-like store); it never collects pairs on the driver.
-* :func:`key_value_table` maintains the store as a table, one version per
-  micro-batch, for readers that query it with Spark.
+* :func:`key_value_stream` keeps the store as a table for readers that query it
+  with Spark.  Each micro-batch adds the keys it changed; the newest change of a
+  key counts.
 
 Either way only the newest value per key within a batch is written, so a
 hot key costs one write per batch, and re-running a batch rewrites the same
@@ -20,9 +21,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-from eventflow.streaming.batch_state import StatefulBatches
+from pyspark.sql.streaming import DataStreamWriter
 
 
 class KeyValueClient(Protocol):
@@ -61,24 +60,20 @@ def upsert_with_client(pairs: DataFrame, client_factory: Callable[[], KeyValueCl
     pairs.select("key", "value").foreachPartition(write_partition)
 
 
-STORE_SCHEMA = StructType([StructField("key", StringType()), StructField("value", StringType()),
-                           StructField("version", LongType())])
-
+def key_value_stream(stream: DataFrame, folder: str, *, key: str, value: str, order: list[str]) -> DataStreamWriter:
+    """A streaming query that keeps the store under ``folder`` current.
 
-def key_value_table(spark: SparkSession, root: str, *, key: str, value: str,
-                    order: list[str]) -> StatefulBatches:
-    """A micro-batch job keeping table ``store`` (key, value) current."""
+    Spark's state holds the value of the greatest row in ``order`` per key.  A
+    batch that is run again after a stop replaces what it wrote.
+    """
 
-    def step(batch, previous, batch_id, hold):
-        new = latest_pairs(batch, key=key, value=value, order=order).withColumn(
-            "version", F.lit(batch_id).cast("bigint"))
-        merged = (previous["store"].unionByName(new).groupBy("key")
-                  .agg(F.max_by("value", "version").alias("value"), F.max("version").alias("version")))
-        return {"store": merged}, {}
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{folder}/store/batch={batch_id}")
 
-    return StatefulBatches(spark, root, states={"store": STORE_SCHEMA}, outputs={}, step=step)
+    return latest_pairs(stream, key=key, value=value, order=order).writeStream.outputMode("update").foreachBatch(upsert)
 
 
-def read_store(job: StatefulBatches) -> DataFrame:
-    """Current contents of a :func:`key_value_table` store."""
-    return job.load("store", job.latest_version()).select("key", "value")
+def read_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The current ``key, value`` pairs of a :func:`key_value_stream` store."""
+    changes = spark.read.schema("key string, value string, batch bigint").parquet(f"{folder}/store")
+    return changes.groupBy("key").agg(F.max_by("value", "batch").alias("value"))

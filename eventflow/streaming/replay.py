@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.session import path_exists, rename
+from eventflow.sinks.files import write_text
+from eventflow.sources.lines import read_line_stream
 
 #: Rows of a slice, at most about; small feeds are cut into the wanted number of slices all the same.
 ROWS_PER_SLICE = 5_000_000
@@ -39,39 +41,48 @@ class Replay:
     under ``folder``; a replay given the folder of one that was stopped goes on
     from there.
 
-    ``end`` gives column values of one more row that arrives long after all
-    others.  It moves the watermark of a streaming query past everything that is
-    still open; a query groups it apart or drops it.
+    ``end`` gives column values of rows that arrive long after all others.  They
+    move the watermark of a streaming query past everything that is still open,
+    and stay open themselves, so that no query returns them.
+
+    With ``line`` the feed is text: each row is one line, made by that
+    expression, and ``stream`` is what the live-feed reader makes of the lines.
     """
 
     def __init__(self, table: DataFrame, folder: str, *, arrival_time: str, slices: int = 8,
-                 end: dict[str, object] | None = None):
+                 end: list[dict[str, object]] | None = None, line: Column | None = None):
         self.spark = table.sparkSession
         self.table = table
         self.folder = folder
         self.arrival = F.col(arrival_time)
         self.is_time = dict(table.dtypes)[arrival_time].startswith("timestamp")
         self.cuts = self._known_cuts(slices)
-        self.end = None if end is None else {arrival_time: END_OF_INPUT, **end}
+        self.end = [{arrival_time: END_OF_INPUT, **row} for row in end or []]
+        self.line = line
         self.written = 0
         while path_exists(self.spark, self._slice(self.written)):
             self.written += 1
-        self.stream = self.spark.readStream.schema(table.schema).parquet(os.path.join(folder, "slice-*"))
+        slices_read = os.path.join(folder, "slice-*")
+        self.stream = (self.spark.readStream.schema(table.schema).parquet(slices_read) if line is None
+                       else read_line_stream(self.spark, folder=slices_read))
 
     def run(self, process: Callable[[], object]) -> None:
         """Call ``process``, which handles what ``stream`` has available, after each slice."""
         if self.written:
             process()
-        while self.written <= len(self.cuts) + (self.end is not None):
+        while self.written <= len(self.cuts) + bool(self.end):
             self._write_next()
             process()
 
     def _slice(self, number: int) -> str:
         return os.path.join(self.folder, f"slice-{number:06d}")
 
-    def _publish(self, rows: DataFrame, path: str) -> None:
+    def _publish(self, rows: DataFrame, path: str, line: Column | None = None) -> None:
         aside = os.path.join(self.folder, f"unfinished-{uuid.uuid4().hex[:12]}")
-        rows.write.parquet(aside)
+        if line is None:
+            rows.write.parquet(aside)
+        else:
+            write_text(rows, aside, line)
         rename(self.spark, aside, path)
 
     def _known_cuts(self, slices: int) -> list[int]:
@@ -94,12 +105,12 @@ class Replay:
         # slice is pruned by Parquet statistics.
         part = self.table
         if self.written > len(self.cuts):
-            part = self.spark.createDataFrame([tuple(self.end.get(name) for name in part.columns)], part.schema)
+            part = self.spark.createDataFrame([tuple(row.get(name) for name in part.columns) for row in self.end], part.schema)
         elif self.written > 0:
             part = part.where(self.arrival > self._bound(self.cuts[self.written - 1]))
         if self.written < len(self.cuts):
             part = part.where(self.arrival.isNull() | (self.arrival <= self._bound(self.cuts[self.written])))
-        self._publish(part, self._slice(self.written))
+        self._publish(part, self._slice(self.written), self.line)
         self.written += 1
 
     def _bound(self, cut: int) -> Column:

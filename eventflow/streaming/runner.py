@@ -8,7 +8,7 @@ the same checkpoint neither loses nor repeats output rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def start_to_files(stream: DataFrame, out_path: str, checkpoint: str, *, fmt: str = "parquet",
@@ -36,18 +36,13 @@ def run_to_files(stream: DataFrame, out_path: str, checkpoint: str, *,
     return query
 
 
-def observed_per_batch(query: StreamingQuery, name: str) -> list[dict]:
-    """Metrics a named ``observe`` reported, one dict per micro-batch.
-
-    Read from the query's recent progress reports (the last
-    ``spark.sql.streaming.numRecentProgressUpdates`` batches).
-    """
-    found = []
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get(name)
-        if metrics is not None:
-            found.append({"batch_id": progress.batchId, **metrics.asDict()})
-    return found
+def run_writer(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """The same for a writer that is set up otherwise, such as one with ``foreachBatch``."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return query
 
 
 def read_output(spark: SparkSession, out_path: str, like: DataFrame) -> DataFrame:

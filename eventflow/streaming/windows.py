@@ -6,8 +6,6 @@
 * :func:`lateness_windows` — the same with allowed lateness: re-firings for
   allowed-late rows, late rows to their own output, window state released
   once its grace period is over.
-* :func:`arrival_windows` — sliding or tumbling windows of arrival
-  (processing) time, each emitted once input has passed its end.
 * :func:`last_n_arrival_windows` — the last n rows per key and arrival-time
   window, holding at most n rows of state per open window.
 
@@ -170,40 +168,6 @@ def lateness_windows(spark: SparkSession, root: str, *, key: str, event_ms: str,
                            step=step, finish=finish)
 
 
-def arrival_windows(spark: SparkSession, root: str, *, key: str, arrival: str, size: str,
-                    slide: str | None = None, count_name: str = "n") -> StatefulBatches:
-    """Counts per key and arrival-time window; output ``windows``.
-
-    A window is emitted once a row has arrived at or after its end (arrival
-    time only grows, so no later row can fall into it) or at end of input.
-    """
-    open_schema = StructType([StructField(key, StringType()), StructField("window_start", TimestampType()),
-                              StructField("window_end", TimestampType()),
-                              StructField(count_name, LongType())])
-    def step(batch, previous, _batch_id, hold):
-        rows = batch.where(F.col(key).isNotNull())
-        w = F.window(arrival, size, slide) if slide else F.window(arrival, size)
-        counts = (rows.groupBy(key, w.alias("w")).agg(F.count(F.lit(1)).alias(count_name))
-                  .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          count_name))
-        merged = hold(previous["open"].unionByName(counts)
-                      .groupBy(key, "window_start", "window_end")
-                      .agg(F.sum(count_name).cast("bigint").alias(count_name)))
-        seen = _combine(_scalar_max(previous["meta"], "max_seen"),
-                        _scalar_max(rows, F.unix_micros(arrival)))
-        if seen is None:
-            return {"meta": _meta(spark, None), "open": merged}, {}
-        closed = F.unix_micros("window_end") <= F.lit(seen)
-        return ({"meta": _meta(spark, seen), "open": merged.where(~closed)},
-                {"windows": merged.where(closed)})
-
-    def finish(state):
-        return {"windows": state["open"]}
-
-    return StatefulBatches(spark, root, states={"meta": _META, "open": open_schema},
-                           outputs={"windows": open_schema}, step=step, finish=finish)
-
-
 ACTION_ITEM = StructType([StructField("seq", LongType()), StructField("event_time", TimestampType()),
                           StructField("product_id", StringType()), StructField("product_price", DoubleType())])
 

@@ -13,7 +13,8 @@ import pytest
 
 from oracle import diff
 
-MODULES = ["words", "logins", "members", "sensors", "orders", "actions", "lines", "sequences", "events"]
+MODULES = ["words", "logins", "members", "sensors", "orders", "actions", "lines", "sequences", "events",
+           "feeds", "sales"]
 
 
 def _cases():

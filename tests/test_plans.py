@@ -55,3 +55,12 @@ def test_watermark_never_orders_the_whole_feed_in_one_task(spark, root):
     # maxima, an aggregate table with one row per arrival bucket.
     single = [line for line in plan.splitlines() if "SinglePartition" in line]
     assert len(single) <= 1
+
+
+@pytest.mark.parametrize("job", [words.word_running_count, words.word_lateness_audit, logins.login_order_within_user],
+                         ids=lambda j: j.__name__)
+def test_ordered_plans_scan_and_shuffle_their_rows_once(spark, root, job):
+    rows = job(spark, root)
+    rows.collect()
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final

@@ -30,6 +30,9 @@ PAIRS = [
     (streams.member_csv_stream, members.MEMBER_CSV_INGEST_SQL),
     (streams.file_word_count_stream, lines.FILE_WORD_COUNT_STREAM_SQL),
     (streams.collection_source, streams.COLLECTION_SOURCE_SQL),
+    (streams.user_session_stream, streams.USER_SESSION_STREAM_SQL),
+    (streams.socket_line_ingest_counts, streams.SOCKET_LINE_INGEST_COUNTS_SQL),
+    (streams.click_purchase_attribution_stream, streams.CLICK_PURCHASE_ATTRIBUTION_STREAM_SQL),
 ]
 
 
@@ -67,6 +70,9 @@ class Stopped(Exception):
 RESUMABLE = [(streams.login_ip_change_stream, logins.LOGIN_IP_CHANGE_ALERT_SQL),
              (streams.word_event_ingest, words.WORD_EVENT_INGEST_SQL),
              (streams.word_lateness_stream, words.WORD_ALLOWED_LATENESS_SQL),
+             (streams.user_session_stream, streams.USER_SESSION_STREAM_SQL),
+             (streams.socket_line_ingest_counts, streams.SOCKET_LINE_INGEST_COUNTS_SQL),
+             (streams.click_purchase_attribution_stream, streams.CLICK_PURCHASE_ATTRIBUTION_STREAM_SQL),
              (streams.order_timeout_stream, orders.ORDER_PAYMENT_TIMEOUT_SQL)]
 
 
@@ -144,6 +150,7 @@ def test_member_stream_reports_skips_per_batch(spark, data_root, monkeypatch):
     monkeypatch.setattr(streams, "REPLAY_SLICES", 3)
     root = os.path.join(data_root, "sf0.001")
     rows, report = streams.member_csv_stream_report(spark, root)
+    report = report.collect()
     lines = read_table(spark, root, "member_lines").count()
     assert len(report) >= 2
     assert sum(r["lines"] for r in report) == lines
@@ -163,3 +170,43 @@ def test_finished_job_accepts_no_more_input(spark, data_root):
     run(table.limit(50))
     with pytest.raises(Exception, match="already ended"):
         run(table)
+
+
+def test_replay_goes_on_after_a_stop_while_it_wrote_a_slice(spark, tmp_path, monkeypatch):
+    rows, folder = spark.range(100).withColumnRenamed("id", "at"), str(tmp_path / "feed")
+    monkeypatch.setattr("eventflow.streaming.replay.rename", lambda *args: (_ for _ in ()).throw(Stopped))
+    with pytest.raises(Stopped):
+        Replay(rows, folder, arrival_time="at", slices=4)
+    monkeypatch.undo()
+    first = Replay(rows, folder, arrival_time="at", slices=4)
+    first._write_next()
+    monkeypatch.setattr("eventflow.streaming.replay.rename", lambda *args: (_ for _ in ()).throw(Stopped))
+    with pytest.raises(Stopped):
+        first._write_next()
+    monkeypatch.undo()
+    again, calls = Replay(rows, folder, arrival_time="at", slices=9), []
+    again.run(lambda: calls.append(again.written))
+    assert calls == [1, 2, 3, 4] and spark.read.parquet(f"{folder}/slice-*").count() == 100
+
+
+def test_visits_end_after_more_than_five_minutes(spark, tmp_path):
+    # Actions made up for the test: one after exactly 5 minutes, one repeated, one a microsecond too late, one unusable.
+    line = '{"userID": "ada", "eventTime": "2026-03-02 00:00:00", "productID": "%s"}'
+    rows = [(1, line % "a", 0), (2, line % "b", 300_000_000), (2, line % "b", 300_000_000), (3, "{", 400_000_000),
+            (4, line % "a", 600_000_001)]
+    table = spark.createDataFrame(rows, "seq long, value string, at long")
+    table.select("seq", "value", F.timestamp_micros(F.col("at") + 10 ** 15).alias("recv_time")).write.parquet(
+        str(tmp_path / "action_log.parquet"))
+    folder = str(tmp_path / "job")
+    found = streams.user_session_stream(spark, str(tmp_path), folder).orderBy("session_start").collect()
+    assert [(r.n_actions, r.n_products) for r in found] == [(2, 2), (1, 1)]
+    assert [r.seq for r in spark.read.parquet(f"{folder}/quarantine").collect()] == [3]
+
+
+def test_lines_keep_their_breaks(spark, tmp_path):
+    rows = [(1, "a", "one\r\ntwo\n", 60), (2, "a", "", 119), (3, "A", " \u4e2d\U0001f600", 120)]
+    table = spark.createDataFrame(rows, "seq long, source string, value string, at long")
+    table.select("seq", "source", "value", F.timestamp_seconds("at").alias("recv_time")).write.parquet(
+        str(tmp_path / "line_feed.parquet"))
+    found = streams.socket_line_ingest_counts(spark, str(tmp_path))
+    assert sorted((r.source, r.n_lines, r.n_chars) for r in found.collect()) == [("A", 1, 3), ("a", 2, 9)]
