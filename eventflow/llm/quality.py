@@ -2,20 +2,24 @@
 
 One classifier reads the content of a text, the other only what a crawl notes
 about a page: where it is from, its language, its size and its layout.  Few
-documents are labelled.  In each round either classifier names the unlabelled
-documents it is surest of, and the other one learns them too.  In the end both
-are calibrated on labelled documents that neither has seen, and their odds are
-combined.
+documents are labelled.  In each round both classifiers score all others where
+they lie, either one names the documents it is surest of, and the other one
+learns them too.  In the end both are calibrated on labelled documents that
+neither has seen, and their odds are combined.
+
+The driver holds the views of learned documents, a fixed number of bytes each;
+texts never reach it.
 """
 
 from __future__ import annotations
 
+import heapq
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.llm.common import broadcast_value, slices, whole_text
@@ -25,15 +29,15 @@ from eventflow.sources.tables import read_table
 BUCKETS = 1 << 12
 #: Bytes of text that count as little evidence.
 LITTLE = 300
-ROUNDS = 5
-#: Share of the unlabelled documents that a view hands to the other in a round, and how sure it has to be.
-SHARE, SURE = 0.05, 0.9
+#: Passes over all documents in which the views teach each other.
+ROUNDS = 3
+#: Documents that a view hands to the other in a round, divided as good ones are among the labelled, and how sure it has to be.
+TAUGHT, SURE = 200, 0.9
 #: One labelled document in so many is kept for calibration.
 CALIBRATE = 4
 
-#: Labelled documents of each class, and unlabelled ones, to learn from, and the longest of them.
-LEARN_DOCUMENTS, POOL_DOCUMENTS = 1000, 2000
-LEARN_CHARS = 20_000
+#: Labelled documents of each class to learn from.
+LEARN_DOCUMENTS = 1000
 
 COLUMNS = ("text", "source", "lang")
 
@@ -89,41 +93,18 @@ class QualityModel:
     scales: list[np.ndarray]
     prior: float
 
-    def score(self, rows: list[tuple]) -> list[float]:
-        """Probability that each (text, source, lang) is good."""
-        odds = np.full(len(rows), self.prior)
-        for view, weights, (slope, shift) in zip(VIEWS, self.weights, self.scales, strict=True):
-            odds += [slope * (view(row) @ weights) + shift for row in rows]
-        return _chance(odds).tolist()
-
+    def _odds(self, rows: list[tuple]) -> np.ndarray:
+        """What each view adds to the log-odds of each (text, source, lang)."""
+        return np.array([[slope * (view(row) @ weights) + shift for row in rows]
+                         for view, weights, (slope, shift) in zip(VIEWS, self.weights, self.scales, strict=True)])
 
-def train(rows: list[tuple], good: list[int], pool: list[tuple], share: float) -> QualityModel:
-    """Learn from labelled rows and let the views teach each other on the pool.
+    def chances(self, rows: list[tuple]) -> np.ndarray:
+        """Probability that each row is good, by each view alone."""
+        return _chance(self._odds(rows) + self.prior)
 
-    ``share`` is that of good documents at large.  With labels of one class
-    only, or too few to calibrate, it is the score of every document.
-    """
-    y = np.array(good, np.float32)
-    aside = np.arange(len(y)) % CALIBRATE == 0
-    prior = float(np.log(share / (1 - share)))
-    if any(len(np.unique(y[part])) < 2 for part in (aside, ~aside)):
-        return QualityModel([np.zeros(BUCKETS + 1)] * 2, [np.zeros(2)] * 2, prior)
-    known = [np.stack([view(row) for row in rows]) for view in VIEWS]
-    others = [np.stack([view(row) for row in pool]) if pool else np.empty((0, BUCKETS + 1), np.float32) for view in VIEWS]
-    taught = [np.full(len(pool), -1.0), np.full(len(pool), -1.0)]
-    for last in [*[False] * ROUNDS, True]:
-        weights = [_fit(np.concatenate([x[~aside], more[labels >= 0]]), np.concatenate([y[~aside], labels[labels >= 0]]), 1e-4)
-                   for x, more, labels in zip(known, others, taught, strict=True)]
-        scales = [_calibrate(x[aside] @ w, y[aside]) for x, w in zip(known, weights, strict=True)]
-        if last:
-            return QualityModel(weights, scales, prior)
-        for one, other in ((0, 1), (1, 0)):
-            slope, shift = scales[one]
-            chance = _chance(slope * (others[one] @ weights[one]) + shift + prior)
-            for label, sure in ((1, chance), (0, 1 - chance)):
-                most = int(np.ceil(SHARE * (share if label else 1 - share) * len(pool)))
-                free = np.flatnonzero((taught[other] < 0) & (sure >= SURE))
-                taught[other][free[np.argsort(-sure[free], kind="stable")][:most]] = label
+    def score(self, rows: list[tuple]) -> list[float]:
+        """Probability that each row is good."""
+        return _chance(self._odds(rows).sum(axis=0) + self.prior).tolist()
 
 
 def _calibrate(odds: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -133,29 +114,101 @@ def _calibrate(odds: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.array([max(0.0, slope) / spread, shift])
 
 
+def _learned_views(docs: DataFrame, picked: DataFrame) -> list[dict]:
+    """The rows of ``picked`` (``doc_id`` and more, of bounded number) with both views of their documents."""
+
+    names = picked.columns
+
+    def describe(batches):
+        for part in slices(batches):
+            rows = list(zip(*(part.column(c).to_pylist() for c in COLUMNS), strict=True))
+            seen = [pa.array([view(row).tobytes() for row in rows], pa.binary()) for view in VIEWS]
+            yield pa.RecordBatch.from_arrays([*map(part.column, names), *seen], [*names, "content", "metadata"])
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in picked.dtypes)
+    found = _views(docs).join(F.broadcast(picked), "doc_id").mapInArrow(describe, f"{schema}, content binary, metadata binary")
+    rows = [row.asDict() | {"views": [np.frombuffer(row[name], np.float32) for name in ("content", "metadata")]}
+            for row in found.collect()]
+    return sorted(rows, key=lambda row: (zlib.crc32(str(row["doc_id"]).encode()), str(row["doc_id"]), row["content"]))
+
+
+def surest(docs: DataFrame, model: QualityModel, known: set, counts: dict[int, int]) -> DataFrame:
+    """``doc_id, view, label``: the documents that each view is surest of, up to ``counts`` of a label; none of ``known``.
+
+    Every task passes on no more candidates than could be chosen from it.
+    """
+    shared = broadcast_value(docs.sparkSession, (model, known))
+
+    def name(batches):
+        model, known = shared.value
+        best: dict[tuple[int, int], list] = {(view, label): [] for view in (0, 1) for label in counts}
+        for part in slices(batches):
+            rows = list(zip(*(part.column(c).to_pylist() for c in COLUMNS), strict=True))
+            ids = part.column("doc_id").to_pylist()
+            for view, chances in enumerate(model.chances(rows)):
+                for label, most in counts.items():
+                    sure = chances if label else 1 - chances
+                    found = [(-sure[n], ids[n]) for n in np.flatnonzero(sure >= SURE) if ids[n] not in known]
+                    best[view, label] = heapq.nsmallest(most, best[view, label] + found)
+        chosen = [(one, view, label, -sure) for (view, label), rows in best.items() for sure, one in rows]
+        if chosen:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, kind) for column, kind in zip(zip(*chosen), (id_type, pa.int32(), pa.int32(), pa.float64()))],
+                ["doc_id", "view", "label", "sure"])
+
+    rows = _views(docs).where(F.col("doc_id").isNotNull())
+    id_type = pa.string() if rows.schema["doc_id"].dataType.typeName() == "string" else pa.int64()
+    rows = rows.withColumn("doc_id", F.col("doc_id").cast("string" if id_type == pa.string() else "bigint"))
+    candidates = rows.mapInArrow(name, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, view int, label int, sure double")
+    place = F.row_number().over(Window.partitionBy("view", "label").orderBy(F.desc("sure"), "doc_id"))
+    most = F.when(F.col("label") == 1, counts[1]).otherwise(counts[0])
+    return candidates.distinct().withColumn("place", place).where(F.col("place") <= most).select("doc_id", "view", "label")
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None) -> QualityModel:
     """Learn from ``labels`` (``doc_id, quality``) and the rows of ``docs``.
 
-    At most ``LEARN_DOCUMENTS`` labelled documents of each class and
-    ``POOL_DOCUMENTS`` others are used, chosen by a hash of their id among those
-    that ``learn_from`` admits.  A document labelled both ways counts as not
-    good; null labels and labels without a document teach nothing.
+    At most ``LEARN_DOCUMENTS`` labelled documents of each class are used,
+    chosen by a hash of their id among those that ``learn_from`` admits.  All
+    other admitted documents, whatever their number and length, are scored in
+    every round, and the surest ones teach.  A document labelled both ways counts
+    as not good; null labels and labels without a document teach nothing.
+
+    With labels of one class only, or too few to calibrate, every document
+    scores the share of good ones.
     """
     admitted = F.lit(True) if learn_from is None else learn_from
-    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    docs = docs.where(admitted)
     known = (labels.where(F.col("quality").isNotNull() & admitted)
              .groupBy("doc_id").agg(F.min((F.col("quality") == 1).cast("int")).alias("good")))
-    counts = known.agg(F.count(F.lit(1)).alias("all"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
-    some = [known.where(F.col("good") == good).orderBy(*order).limit(LEARN_DOCUMENTS) for good in (0, 1)]
-    pool = (docs.where(admitted).select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-            .orderBy(*order).limit(POOL_DOCUMENTS).select("doc_id", F.lit(-1).alias("good")).distinct())
-    # The three limits bound the ids, so the table is small enough to broadcast and its texts to collect.
-    picked = F.broadcast(some[0].union(some[1]).union(pool))
-    rows = _views(docs).where(F.char_length("text") <= LEARN_CHARS).join(picked, "doc_id").collect()
-    rows.sort(key=lambda row: (zlib.crc32(str(row.doc_id).encode()), row.doc_id, row.text))
-    labelled = [row for row in rows if row.good >= 0]
-    return train([tuple(row[c] for c in COLUMNS) for row in labelled], [row.good for row in labelled],
-                 [tuple(row[c] for c in COLUMNS) for row in rows if row.good < 0], (counts.good + 0.5) / (counts.all + 1))
+    total = known.agg(F.count(F.lit(1)).alias("all"), F.coalesce(F.sum("good"), F.lit(0)).alias("good")).first()
+    share = (total.good + 0.5) / (total.all + 1)
+    some = [known.where(F.col("good") == good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARN_DOCUMENTS) for good in (0, 1)]
+    rows = _learned_views(docs, some[0].union(some[1]))
+    y = np.array([row["good"] for row in rows], np.float32)
+    aside = np.arange(len(y)) % CALIBRATE == 0
+    prior = float(np.log(share / (1 - share)))
+    if any(len(np.unique(y[part])) < 2 for part in (aside, ~aside)):
+        return QualityModel([np.zeros(BUCKETS + 1)] * 2, [np.zeros(2)] * 2, prior)
+
+    views = [np.stack([row["views"][view] for row in rows]) for view in (0, 1)]
+    learned = [[(x[~aside], y[~aside])] for x in views]
+    seen, counts = {row["doc_id"] for row in rows}, {1: int(np.ceil(TAUGHT * share)), 0: int(np.ceil(TAUGHT * (1 - share)))}
+    for left in range(ROUNDS, -1, -1):
+        weights = [_fit(np.concatenate([x for x, _ in parts]), np.concatenate([known for _, known in parts]), 1e-4)
+                   for parts in learned]
+        scales = [_calibrate(x[aside] @ w, y[aside]) for x, w in zip(views, weights, strict=True)]
+        model = QualityModel(weights, scales, prior)
+        taught = _learned_views(docs, surest(docs, model, seen, counts)) if left else []
+        if not taught:
+            return model
+        seen |= {row["doc_id"] for row in taught}
+        for view in (0, 1):
+            # What one view is sure of, the other learns.
+            news = [row for row in taught if row["view"] != view]
+            if news:
+                learned[view].append((np.stack([row["views"][view] for row in news]),
+                                      np.array([row["label"] for row in news], np.float32)))
 
 
 def _views(docs: DataFrame) -> DataFrame:

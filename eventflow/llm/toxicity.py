@@ -38,7 +38,7 @@ BIAS = -3.0
 SETTLED = 0.13
 
 #: Labelled documents of each class to learn from, and the longest of them.
-LEARN_DOCUMENTS = 1000
+LEARN_DOCUMENTS = 1200
 LEARN_CHARS = 50_000
 
 #: Words a worker remembers the weights of; beyond it the memory starts anew.
@@ -145,14 +145,15 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
     of the texts then pick the toxic passages of the other half, which drops
     passages that only chance sets apart, and the final model learns from those.
     """
-    split = [distinct_words(text) for text in texts]
-    keep = [n for n, words in enumerate(split) if words]
-    split, toxic = [split[n] for n in keep], np.array([toxic[n] for n in keep])
+    # Words become numbers at once, so that only one text's words are held as such.
+    names: dict[str, int] = {}
+    numbered = [np.array([names.setdefault(word, len(names)) for word in distinct_words(text)], np.int32) for text in texts]
+    keep = [n for n, words in enumerate(numbered) if len(words)]
+    split, toxic = [numbered[n] for n in keep], np.array([toxic[n] for n in keep])
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(BUCKETS), 30.0 if len(toxic) and toxic.min() else -30.0)
-    names = {word: n for n, word in enumerate(dict.fromkeys(word for words in split for word in words))}
     words, starts = subwords(list(names))
-    text_words = np.fromiter((names[word] for one in split for word in one), np.int32)
+    text_words = np.concatenate(split)
     begins = np.cumsum([0, *map(len, split)])
     at = np.concatenate([start + passages(len(one)) for start, one in zip(begins[:-1], split, strict=True)])
     text = np.repeat(np.arange(len(split)), [len(passages(len(one))) for one in split])
@@ -160,11 +161,15 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
     pairs = np.unique(np.repeat(np.arange(len(split)), np.diff(begins)) * len(names) + text_words.astype(np.int64))
     found_in = np.bincount(pairs % len(names), minlength=len(names))
     known = np.bincount(words, np.repeat(found_in, np.diff(starts, append=len(words))), BUCKETS) >= LEAST_DOCUMENTS
+
+    def log_odds(weights: np.ndarray, bias: float) -> np.ndarray:
+        """Log-odds of all passages."""
+        values = np.add.reduceat(weights[words], starts) / np.diff(starts, append=len(words))
+        return np.add.reduceat(values[text_words], at) / PASSAGE_WORDS + bias
+
     picked = np.full(len(at), -1.0)
     for half in (0, 1):
-        weights, bias = _train(words, starts, known, text_words, at, np.where(text % 2 == half, labels, -1), seed + half)
-        values = np.add.reduceat(weights[words], starts) / np.diff(starts, append=len(words))
-        odds = np.add.reduceat(values[text_words], at) / PASSAGE_WORDS + bias
+        odds = log_odds(*_train(words, starts, known, text_words, at, np.where(text % 2 == half, labels, -1), seed + half))
         picked[text % 2 != half] = odds[text % 2 != half]
     best = np.full(len(split), -np.inf)
     np.maximum.at(best, text, picked)
@@ -173,8 +178,8 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> ToxicityModel:
     if not (labels == 1).any():
         labels = toxic[text]
     model = ToxicityModel(*_train(words, starts, known, text_words, at, labels, seed))
-    model.score(texts)
-    odds = np.array([model.log_odds(one).max() for one in split])
+    odds = np.full(len(split), -np.inf)
+    np.maximum.at(odds, text, log_odds(model.weights, model.bias))
     # Half-way between the most toxic of the clean texts and the least toxic of the others, exceptions aside.
     clean = np.quantile(odds[toxic == 0], 0.99)
     model.bias -= (clean + max(clean, np.quantile(odds[toxic == 1], 0.02))) / 2
