@@ -31,6 +31,21 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+ROW = "_ef_row"
+
+
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, in column ``ROW``.
+
+    That is ``doc_id`` where all rows have different ones.  If some lack it or
+    share it, the rows are numbered and stored with their numbers.
+    """
+    ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if dict(docs.dtypes)["doc_id"] in ("tinyint", "smallint", "int", "bigint") and ids[0] == ids[1]:
+        return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` (null as empty); other columns are left behind."""
     return docs.select("doc_id", whole_text().alias("text"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import SPACE, stored, whole_text
+from eventflow.llm.common import ROW, SPACE, stored, whole_text, with_row_ids
 from eventflow.sources.tables import read_table
 
 #: A text held by more than one in so many rows is sorted in slices of at most
@@ -63,8 +63,13 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the exact copies that ``find_copies`` would not keep."""
-    return docs.join(find_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """``docs`` without exact copies: one row of each text stays, the longest one as in ``find_copies``.
+
+    Rows that lack a ``doc_id`` or share it are rows like any other.
+    """
+    rows = with_row_ids(docs)
+    kept = find_copies(rows.select(F.col(ROW).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import WORD, stored, whole_text
+from eventflow.llm.common import ROW, WORD, stored, whole_text, with_row_ids
 from eventflow.sources.tables import read_table
 
 #: Rows in a piece of a source's random order; pieces are ordered side by side.
@@ -83,14 +83,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
 def repeat_documents(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with each row as often as the mixture takes it.
 
-    A document taken in part comes whole if at least half of it is taken.
-    ``settings`` are those of ``mix_sources``.
+    A document taken in part comes whole if at least half of it is taken.  Rows
+    that lack a ``doc_id`` or share it are rows like any other.  ``settings`` are
+    those of ``mix_sources``.
     """
-    taken = mix_sources(docs, **settings).where("size > 0 and taken > 0").select(
-        F.col("doc_id").alias("taken_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).distinct()
-    return (docs.join(taken, F.col("doc_id") == F.col("taken_id"))
-            .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("times"))).alias("copy_of_row"))
-            .drop("copy_of_row"))
+    rows = with_row_ids(docs)
+    taken = mix_sources(rows.select(F.col(ROW).alias("doc_id"), "source", "text"), **settings).where(
+        "size > 0 and taken > 0").select(F.col("doc_id").alias(ROW), F.round(F.col("taken") / F.col("size")).cast("int").alias("_ef_times"))
+    return rows.join(taken, ROW).select(
+        *docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("_ef_times"))).alias("_ef_copy")).drop("_ef_copy")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import slices, stored, texts
+from eventflow.llm.common import ROW, slices, stored, texts, with_row_ids
 from eventflow.llm.components import components
 from eventflow.sources.tables import read_table
 
@@ -224,8 +224,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates."""
-    return docs.join(find_near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """``docs`` with one row of each group of near-duplicates.
+
+    Rows that lack a ``doc_id`` or share it are rows like any other.
+    """
+    rows = with_row_ids(docs)
+    kept = find_near_copies(rows.select(F.col(ROW).alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
