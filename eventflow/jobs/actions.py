@@ -89,6 +89,48 @@ def top_products_hourly(spark: SparkSession, root: str, n: int = 10) -> DataFram
     return ranked.select("hour_start", "rank", "product_id", "n_actions", "n_users")
 
 
+def visit_products(actions: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """The products of each visit: ``user_id, visit, product_id``, once each.
+
+    A visit ends when its user does nothing for more than ``gap_seconds``, which
+    is a minute or more.  Actions of one minute then share a visit, so visits are
+    told apart on one row per user and minute, however busy the user is.
+    """
+    timed = actions.withColumn("minute", F.date_trunc("minute", "recv_time"))
+    minutes = timed.groupBy("user_id", "minute").agg(F.min("recv_time").alias("first"), F.max("recv_time").alias("last"))
+    order = Window.partitionBy("user_id").orderBy("minute")
+    idle = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    visits = minutes.withColumn("starts", (idle > gap_seconds * 1_000_000).cast("int")).select(
+        "user_id", "minute", F.coalesce(F.sum("starts").over(order), F.lit(0)).alias("visit"))
+    products = timed.where("product_id IS NOT NULL").select("user_id", "minute", "product_id").distinct()
+    return products.join(visits, ["user_id", "minute"]).select("user_id", "visit", "product_id").distinct()
+
+
+def products_seen_together(seen: DataFrame, n: int = 5) -> DataFrame:
+    """For each product, the ``n`` others that share the largest part of its visits.
+
+    ``seen`` is what :func:`visit_products` returns.  ``share`` is the number of
+    visits with both products over those with either; equal shares go by id.
+    """
+    other = seen.withColumnRenamed("product_id", "related_id")
+    together = (seen.join(other, ["user_id", "visit"]).where("product_id < related_id")
+                .groupBy("product_id", "related_id").agg(F.count(F.lit(1)).alias("n_sessions")))
+    visits = seen.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_visits"))
+    either = (together.join(visits, "product_id")
+              .join(visits.select(F.col("product_id").alias("related_id"), F.col("n_visits").alias("n_others")), "related_id")
+              .withColumn("share", F.col("n_sessions") / (F.col("n_visits") + F.col("n_others") - F.col("n_sessions"))))
+    columns = ["product_id", "related_id", "n_sessions", "share"]
+    both_ways = either.select(columns).union(either.select("related_id", "product_id", "n_sessions", "share"))
+    closest = Window.partitionBy("product_id").orderBy(F.desc("share"), "related_id")
+    return both_ways.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= n).select(
+        "product_id", "rank", "related_id", "n_sessions", "share")
+
+
+def related_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five products that users most often look at in the same visit, for every product."""
+    return products_seen_together(visit_products(_actions(spark, root)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -143,3 +185,18 @@ SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY n_actions
        product_id, n_actions, n_users
 FROM h QUALIFY rank <= 10
 """
+
+RELATED_PRODUCTS_SQL = VALID_ACTIONS_SQL + """,
+g AS (SELECT *, CASE WHEN recv_time - lag(recv_time) OVER w <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS starts
+      FROM a WINDOW w AS (PARTITION BY user_id ORDER BY recv_time, seq)),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY recv_time, seq ROWS UNBOUNDED PRECEDING) AS visit FROM g),
+seen AS (SELECT DISTINCT user_id, visit, product_id FROM s WHERE product_id IS NOT NULL),
+n AS (SELECT product_id, count(*) AS n FROM seen GROUP BY 1),
+t AS (SELECT x.product_id, y.product_id AS related_id, count(*) AS n_sessions
+      FROM seen x JOIN seen y USING (user_id, visit) WHERE x.product_id <> y.product_id GROUP BY ALL),
+r AS (SELECT t.*, n_sessions / (n.n + o.n - n_sessions) AS share
+      FROM t JOIN n USING (product_id) JOIN n o ON o.product_id = related_id)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY share DESC, related_id)::INTEGER AS rank,
+       related_id, n_sessions, share
+FROM r QUALIFY rank <= 5
+"""

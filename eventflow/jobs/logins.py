@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.parse import strict_utc_timestamp
+from eventflow.operators.components import components
 from eventflow.operators.ingest import ingest_logins
 from eventflow.operators.lookup import latest_per_key, lookup_with_default
 from eventflow.operators.running import previous_row, retained_before, running_count
@@ -138,6 +139,32 @@ def login_member_join(spark: SparkSession, root: str) -> DataFrame:
         "seq", "username", F.col("id").alias("member_id"), "age")
 
 
+def address_groups(uses: DataFrame) -> DataFrame:
+    """Accounts that shared addresses connect: ``account, group_id, n_accounts, n_addresses``.
+
+    ``uses`` has columns ``account`` and ``address``, never null, in any number of
+    copies.  Accounts are linked to addresses, not to each other, so an address
+    with many accounts costs one link for each.  A group is named after its
+    first account.
+    """
+    # The names sort accounts before addresses, so that the least node of a group is an account.
+    links = uses.select(F.concat(F.lit("account "), "account").alias("a"), F.concat(F.lit("address "), "address").alias("b"))
+    name = F.substring("node", 9, 1 << 30)
+    nodes = components(links).select(name.alias("account"), F.substring("component", 9, 1 << 30).alias("group_id"),
+                                     F.col("node").startswith("account ").alias("is_account"))
+    sizes = nodes.groupBy("group_id").agg(F.count_if("is_account").alias("n_accounts"),
+                                          F.count_if(~F.col("is_account")).alias("n_addresses"))
+    return nodes.where("is_account").drop("is_account").join(sizes, "group_id").select(
+        "account", "group_id", "n_accounts", "n_addresses")
+
+
+def account_address_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of accounts that logged in from the same addresses, directly or through other accounts."""
+    uses = read_table(spark, root, "logins", ["username", "ip"]).select(
+        F.lower(F.trim("username")).alias("account"), F.trim("ip").alias("address"))
+    return address_groups(uses.where("account IS NOT NULL AND address <> ''"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -212,3 +239,12 @@ LOGIN_MEMBER_JOIN_SQL = """
 SELECT l.seq, l.username, m.id AS member_id, m.age
 FROM logins l JOIN members m ON l.username = m.username
 """
+
+ACCOUNT_ADDRESS_GROUPS_SQL = """
+WITH RECURSIVE u AS (
+  SELECT DISTINCT lower(trim(username)) AS account, trim(ip) AS address FROM logins WHERE trim(ip) <> ''),
+l AS (SELECT DISTINCT x.account AS a, y.account AS b FROM u x JOIN u y USING (address)),
+r AS (SELECT a AS account, a AS other FROM l UNION SELECT r.account, l.b FROM r JOIN l ON l.a = r.other)
+SELECT r.account, min(r.other) AS group_id, count(DISTINCT r.other) AS n_accounts, count(DISTINCT u.address) AS n_addresses
+FROM r JOIN u ON u.account = r.other GROUP BY r.account
+"""

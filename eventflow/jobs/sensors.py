@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from eventflow.functions.parse import strict_int, strict_utc_timestamp
 from eventflow.operators.ingest import ingest_sensor_readings
 from eventflow.operators.patterns import count_earlier_within, earlier_within, ordered_triples
-from eventflow.operators.running import running_mean
+from eventflow.operators.running import running_count, running_mean
 from eventflow.plans.prefix import time_bucket
 from eventflow.plans.watermark import with_watermark_before
-from eventflow.session import fresh_path, use_utc
+from eventflow.session import fresh_path, stored, use_utc
 from eventflow.sinks.files import write_outputs
 from eventflow.sinks.key_value import KeyValueClient, latest_pairs, upsert_with_client
 from eventflow.sources.tables import read_table
@@ -166,6 +166,56 @@ def sensor_regular_series(spark: SparkSession, root: str) -> DataFrame:
     return regular_series(readings.where(F.col("temperature") != NO_READING))
 
 
+HORIZON_SECONDS = 5 * 60
+#: Temperatures below and above are taken as these, so that each level has examples.
+FORECAST_LEVELS = (30, 44)
+#: So many readings with the overall share of overheating are added to those of each level.
+PRIOR_READINGS = 5
+
+
+def with_overheating_ahead(readings: DataFrame, within: int = HORIZON_SECONDS, span: int = 3600) -> DataFrame:
+    """Add ``overheated``: whether the sensor has a later reading of 40 degrees or more ``within`` so many seconds.
+
+    A sensor's readings are looked at in spans of time, each with the readings
+    that follow it, so a busy sensor is spread over tasks.
+    """
+    at = F.unix_seconds("reading_time")
+    spans = F.array_distinct(F.array(F.floor((at - within) / span), F.floor(at / span)))
+    ahead = Window.partitionBy("sensor_mac", "span").orderBy(at).rangeBetween(1, within)
+    return (readings.withColumn("span", F.explode(spans))
+            .withColumn("overheated", F.coalesce(F.max("temperature").over(ahead) >= HOT_DEGREES, F.lit(False)))
+            .where(F.col("span") == F.floor(at / span)).drop("span"))
+
+
+def forecast_overheating(readings: DataFrame) -> DataFrame:
+    """Learn from the first 80% of the readings how likely overheating is, and tell it for the others.
+
+    The probability is the share of earlier readings at the same temperature that
+    were followed by overheating.  Readings whose next minutes reach beyond the
+    first 80% teach nothing.  ``readings`` holds each reading once.  Returns
+    ``seq, sensor_mac, reading_time, overheated, probability``.
+    """
+    ordered = running_count(with_overheating_ahead(readings), [], [F.col("reading_time"), F.col("seq")],
+                            time_bucket("reading_time", ARRIVAL_BUCKET_SECONDS), name="position")
+    low, high = FORECAST_LEVELS
+    rows = stored(ordered.withColumn("level", F.least(F.greatest("temperature", F.lit(low)), F.lit(high))), "forecast-readings")
+    learning = F.col("position") <= rows.count() * 4 // 5
+    end = rows.where(learning).agg(F.max(F.unix_seconds("reading_time"))).first()[0] or 0
+    known = rows.where(learning & (F.unix_seconds("reading_time") + HORIZON_SECONDS < end))
+    overall = known.agg(F.avg(F.col("overheated").cast("int"))).first()[0] or 0.0
+    shares = known.groupBy("level").agg(((F.count_if("overheated") + PRIOR_READINGS * overall)
+                                         / (F.count(F.lit(1)) + PRIOR_READINGS)).alias("share"))
+    return rows.where(~learning).join(shares, "level", "left").select(
+        "seq", "sensor_mac", "reading_time", "overheated", F.coalesce("share", F.lit(overall)).alias("probability"))
+
+
+def sensor_overheat_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Probability, at each newer reading, that its sensor reaches 40 degrees within 5 minutes."""
+    use_utc(spark)
+    readings = ingest_sensor_readings(read_table(spark, root, "sensor_readings")).valid.where(F.col("temperature") != NO_READING)
+    return forecast_overheating(readings.select("seq", "sensor_mac", "reading_time", "temperature").distinct())
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
@@ -252,3 +302,18 @@ UNION ALL
 SELECT sensor_mac, slot + k * INTERVAL 5 MINUTE, t, 0
 FROM gaps, range(1, 13) AS steps(k) WHERE slot + k * INTERVAL 5 MINUTE < following
 """
+
+SENSOR_OVERHEAT_FORECAST_SQL = f"""
+WITH i AS ({SENSOR_INGEST_SQL}),
+d AS (SELECT DISTINCT seq, sensor_mac, reading_time, temperature FROM i WHERE temperature <> -999),
+r AS (SELECT *, row_number() OVER (ORDER BY reading_time, seq) <= count(*) OVER () * 4 // 5 AS learning,
+             coalesce(max(temperature) OVER (PARTITION BY sensor_mac ORDER BY reading_time
+                 RANGE BETWEEN INTERVAL 1 SECOND FOLLOWING AND INTERVAL 5 MINUTE FOLLOWING) >= 40, false) AS overheated,
+             least(greatest(temperature, 30), 44) AS level FROM d),
+k AS (SELECT * FROM r WHERE learning
+      AND reading_time + INTERVAL 5 MINUTE < (SELECT max(reading_time) FROM r WHERE learning)),
+o AS (SELECT coalesce(avg(overheated::INT), 0) AS overall FROM k),
+s AS (SELECT level, (count_if(overheated) + 5 * any_value(overall)) / (count(*) + 5) AS share FROM k, o GROUP BY level)
+SELECT seq, sensor_mac, reading_time, overheated, coalesce(share, overall) AS probability
+FROM r CROSS JOIN o LEFT JOIN s USING (level) WHERE NOT learning
+"""

@@ -47,3 +47,14 @@ def test_jobs_return_expected_rows(spark, data_root):
     n = spark.read.parquet(os.path.join(root, "word_events.parquet")).count()
     assert spread.count() == n - 10
     assert spread.selectExpr("part = spark_partition_id() AS ok").where("NOT ok").count() == 0
+
+
+def test_forecast_beats_the_overall_share(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from eventflow.jobs import sensors
+
+    rows = sensors.sensor_overheat_forecast(spark, os.path.join(data_root, "sf0.01"))
+    hot = F.col("overheated").cast("int")
+    n, error, share = rows.agg(F.count("*"), F.avg((F.col("probability") - hot) ** 2), F.avg(hot)).first()
+    assert n >= 1000 and error < 0.8 * share * (1 - share)

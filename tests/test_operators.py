@@ -306,3 +306,14 @@ def test_action_lines_hold_one_object_and_json_numbers(spark):
     split = ingest.ingest_actions(raw)
     assert [r.product_price for r in split.valid.orderBy("seq").collect()] == list(prices.values())
     assert split.quarantine.count() == 4
+
+
+def test_address_groups_reach_through_other_accounts(spark):
+    from eventflow.jobs.logins import address_groups
+
+    # Names and addresses made up for the test: a chain of 40 accounts, an address with 300 accounts, and one on its own.
+    uses = [(f"c{n:02}", f"10.0.0.{n + k}") for n in range(40) for k in (0, 1)]
+    uses += [(f"h{n:03}", "hub") for n in range(300)] + [("alone", "x"), ("alone", "y"), ("alone", "y")]
+    found = {r.account: tuple(r)[1:] for r in address_groups(spark.createDataFrame(uses, "account string, address string")).collect()}
+    assert found == ({f"c{n:02}": ("c00", 40, 41) for n in range(40)} | {f"h{n:03}": ("h000", 300, 1) for n in range(300)}
+                     | {"alone": ("alone", 1, 2)})
