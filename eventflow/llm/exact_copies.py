@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import ROW, SPACE, stored, whole_text, with_row_ids
+from eventflow.llm.common import ROW, SPACE, whole_text, with_row_ids
+from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 #: A text held by more than one in so many rows is sorted in slices of at most

@@ -16,7 +16,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import SPACE, stored, whole_text
+from eventflow.llm.common import SPACE, whole_text
+from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 #: Samples in a fingerprint, and the hexadecimal digits of each.

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import ROW, WORD, stored, whole_text, with_row_ids
+from eventflow.llm.common import ROW, WORD, whole_text, with_row_ids
+from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 #: Rows in a piece of a source's random order; pieces are ordered side by side.

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import ROW, slices, stored, texts, with_row_ids
-from eventflow.llm.components import components
+from eventflow.llm.common import ROW, slices, texts, with_row_ids
+from eventflow.operators.components import components
+from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 SHINGLE_WORDS = 5

@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.clusters import as_matrix, is_whole, vector_values
-from eventflow.llm.common import broadcast_value, stored
-from eventflow.llm.components import components
+from eventflow.llm.common import broadcast_value
 from eventflow.llm.near_copies import joined
+from eventflow.operators.components import components
+from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 DIMENSIONS = 64

@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import stored, whole_text
+from eventflow.llm.common import whole_text
+from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 LONGEST = 4

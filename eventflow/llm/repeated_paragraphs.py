@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import slices, stored, whole_text
-from eventflow.llm.components import components
+from eventflow.llm.common import slices, whole_text
 from eventflow.llm.near_copies import SHINGLE_WORDS, confirmed_links, word_hashes, word_runs
+from eventflow.operators.components import components
+from eventflow.session import stored
 from eventflow.sources.tables import read_table
 
 #: Shorter paragraphs, such as headings, may repeat.
@@ -123,19 +124,35 @@ def _candidate_texts(batches):
             [pa.array(ids, pa.int64()), pa.array(families, pa.int64()), pa.array(texts, pa.string())], ["id", "family", "text"])
 
 
-def _passages(text: bytes, removed: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start and line of each word, its shingles, and hash and first word of each passage outside ``removed`` lines."""
+def _remaining_words(text: bytes, removed: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, line and shingle of each word outside ``removed`` lines; shingles run on over those lines."""
     letters = np.frombuffer(text.lower(), np.uint8)
     words, starts = word_hashes(letters)
     line = np.searchsorted(np.flatnonzero(letters == 10), starts)
-    runs = word_runs(words, SHINGLE_WORDS)
-    found = word_runs(_anchor_runs(runs), PASSAGE_WORDS // ANCHOR_WORDS, ANCHOR_WORDS)
-    taken = np.cumsum(np.append(0, np.isin(line, removed)))
-    at = np.flatnonzero(taken[PASSAGE_WORDS:] == taken[:len(found)]) if len(found) else starts[:0]
-    return starts, line, runs, found[at].view(np.int64), at
+    if removed:
+        left = ~np.isin(line, removed)
+        words, starts, line = words[left], starts[left], line[left]
+    return starts, line, word_runs(words, SHINGLE_WORDS)
+
+
+def _passages(runs: np.ndarray) -> np.ndarray:
+    """Hash of the passage that starts at each word."""
+    return word_runs(_anchor_runs(runs), PASSAGE_WORDS // ANCHOR_WORDS, ANCHOR_WORDS).view(np.int64)
+
+
+def _remaining_anchors(batches):
+    """The anchors of texts without their removed lines."""
+    for part in slices(batches):
+        found = [np.empty(0, np.uint64)]
+        for text, removed in zip(part.column("text"), part.column("removed"), strict=True):
+            _, line, runs = _remaining_words(text.as_py().encode("utf-8", "surrogatepass"), removed.as_py())
+            found.append(_anchors(runs, np.zeros(len(line), np.int64), line)[1])
+        owner = np.repeat(np.arange(len(found) - 1), [len(anchors) for anchors in found[1:]])
+        yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(owner)), pa.array(np.concatenate(found).view(np.int64))],
+                                         ["row", "key"])
 
 
-def _said_before(found: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _said_before(found: np.ndarray) -> np.ndarray:
     """Which passages of a text stand in it before.
 
     Passages that overlap their own repetition, as in a word said many times, are not counted.
@@ -143,7 +160,7 @@ def _said_before(found: np.ndarray, at: np.ndarray) -> np.ndarray:
     order = np.argsort(found, kind="stable")
     same = np.diff(found[order], prepend=0) == 0
     same[:1] = False
-    apart = np.cumsum(same & (np.diff(at[order], prepend=0) >= PASSAGE_WORDS))
+    apart = np.cumsum(same & (np.diff(order, prepend=0) >= PASSAGE_WORDS))
     before = np.empty(len(found), bool)
     before[order] = apart > np.maximum.accumulate(np.where(same, 0, apart))
     return before
@@ -154,10 +171,11 @@ def _shared_passages(batches):
     for part in slices(batches):
         owner, every, repeated = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
         for n, (text, removed, anchors) in enumerate(zip(*(part.column(c) for c in ("text", "removed", "anchors")), strict=True)):
-            _, _, runs, found, at = _passages(text.as_py().encode("utf-8", "surrogatepass"), removed.as_py() or [])
+            _, _, runs = _remaining_words(text.as_py().encode("utf-8", "surrogatepass"), removed.as_py() or [])
+            found = _passages(runs)
             shared = np.cumsum(np.append(0, np.isin(_anchor_runs(runs).view(np.int64), anchors.values.to_numpy())))
-            again = found[_said_before(found, at)]
-            every.append(np.unique(found[shared[at + PASSAGE_WORDS - ANCHOR_WORDS + 1] > shared[at]]))
+            again = found[_said_before(found)]
+            every.append(np.unique(found[shared[PASSAGE_WORDS - ANCHOR_WORDS + 1:] > shared[:len(found)]]))
             repeated.append(np.isin(every[-1], again))
             owner.append(np.full(len(every[-1]), n))
         chosen = part.select(["row", "doc_id"]).take(pa.array(np.concatenate(owner)))
@@ -170,8 +188,9 @@ def _without(text: str, removed: list[int], cut: np.ndarray | None) -> tuple[str
     gone, n_cut = set(removed), 0
     if cut is not None:
         encoded = text.encode("utf-8", "surrogatepass")
-        starts, line, _, found, at = _passages(encoded, removed)
-        at = at[np.isin(found, cut) | _said_before(found, at)]
+        starts, line, runs = _remaining_words(encoded, removed)
+        found = _passages(runs)
+        at = np.flatnonzero(np.isin(found, cut) | _said_before(found))
         edges = np.zeros(len(starts) + 1, np.int64)
         edges[at] += 1
         edges[at + PASSAGE_WORDS] -= 1
@@ -230,7 +249,7 @@ def drop_repeated_paragraphs(docs: DataFrame) -> DataFrame:
     gone = stored(known.join(firsts, "group").where("place <> first").select("place.row", "place.line").distinct(),
                   "repeated-lines")
     removed = gone.groupBy("row").agg(F.collect_list("line").alias("removed"))
-    cut = _repeated_passages(rows, removed, anchors, gone)
+    cut = _repeated_passages(rows, removed, anchors.select("row", "key"))
     return rows.join(removed.join(cut, "row", "full"), "row", "left").select("doc_id", "text", "removed", "cut").mapInArrow(
         _without_repeats, f"doc_id {id_type}, text string, n_removed bigint")
 
@@ -240,10 +259,16 @@ def _shared(anchors: DataFrame) -> DataFrame:
     return anchors.join(anchors.groupBy("key").count().where("count > 1").select("key"), "key")
 
 
-def _repeated_passages(rows: DataFrame, removed: DataFrame, anchors: DataFrame, gone: DataFrame) -> DataFrame:
-    """``row, cut``: the passages that earlier texts have, for each text that repeats those or its own."""
-    # Few anchors are shared, so only those are held against the lines that are gone.
-    anchors = _shared(stored(_shared(anchors).join(gone, ["row", "line"], "left_anti"), "shared-anchors"))
+def _repeated_passages(rows: DataFrame, removed: DataFrame, anchors: DataFrame) -> DataFrame:
+    """``row, cut``: the passages that earlier texts have, for each text that repeats those or its own.
+
+    ``anchors`` are those of whole texts; texts that lose lines get new ones.
+    """
+    left = rows.join(removed, "row").select("row", "text", "removed").mapInArrow(_remaining_anchors, "row bigint, key bigint")
+    both = anchors.withColumn("whole", F.lit(True)).union(left.withColumn("whole", F.lit(False)))
+    # Few anchors are shared, so only those are held against the texts that lost lines.
+    old = stored(_shared(both), "shared-anchors")
+    anchors = _shared(old.where("whole").join(removed.select("row"), "row", "left_anti").unionByName(old.where("not whole")))
     near = anchors.groupBy("row").agg(F.collect_set("key").alias("anchors"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     passages = stored(rows.join(near.join(removed, "row", "left"), "row").select("row", "doc_id", "text", "removed", "anchors")

@@ -35,6 +35,15 @@ def test_passages_go_wherever_they_stand(make_docs):
         6: ("again " * 300, 0)}
 
 
+def test_passages_run_on_over_removed_lines(make_docs):
+    """Numbered words made up for the test: 30 equal words before and after a line that goes."""
+    one, two, line = (" ".join(f"{name}{n}" for n in range(30)) for name in ("one", "two", "line"))
+    docs = make_docs([(1, f"{line}\nmore"), (2, f"a {one}\n{line}\n{two} b"), (3, f"c d e f g h i j k l {one}\n{line}\n{two} m n o p q r s t u")])
+    found = {r.doc_id: r.text for r in drop_repeated_paragraphs(docs).collect()}
+    assert found[1] == f"{line}\nmore" and found[2] == f"a {one}\n{two} b"
+    assert found[3] == "c d e f g h i j k l \nm n o p q r s t u"
+
+
 def test_equals_a_brute_force_search(make_docs):
     """Random words made up for the test; some paragraphs are copied with a few words changed."""
     rng = random.Random(4)
