@@ -3,7 +3,10 @@
 A page is cut into leaf blocks, the runs of text between block-level tags.  A
 linear-chain conditional random field labels them as article or surroundings,
 from the tags around a block, their class and id words, and the shape of its
-text.  It is trained on labelled pages and decoded by Viterbi.
+text.  It is trained on labelled pages and decoded by Viterbi.  Some of those are
+pages at hand that mark their article with a tag of that name.  The tag tells the
+labels and is then hidden in two pages of three, so that the model also knows articles
+in pages without it.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import html as references
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,22 +43,32 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 def leaf_blocks(html: str) -> list[tuple[str, set[str]]]:
     """Text and features of each block of a page, in page order."""
-    blocks, open_tags, parts, linked, at = [], [], [], 0, 0
+    blocks, parts, linked, at = [], [], 0, 0
+    # The open tags, each with its features, and how many of them there are of each kind and with each feature.
+    open_tags, opened, around = [], Counter(), Counter()
 
     def close():
         nonlocal linked
         text = BLANK.sub(" ", references.unescape("".join(parts))).strip()
         if text:
-            blocks.append((text, _features(text, open_tags, linked / len(text))))
+            blocks.append((text, _features(text, around, linked / len(text))))
         parts.clear()
         linked = 0
 
     def read(text):
         nonlocal linked
         parts.append(text)
-        if any(tag == "a" for tag, _ in open_tags):
+        if opened["a"]:
             linked += len(text)
 
+    def leave():
+        tag, features = open_tags.pop()
+        opened[tag] -= 1
+        around.subtract(features)
+        for feature in features:
+            if not around[feature]:
+                del around[feature]
+
     for found in TOKEN.finditer(html):
         if found.start() > at:
             read(html[at:found.start()])
@@ -68,25 +82,27 @@ def leaf_blocks(html: str) -> list[tuple[str, set[str]]]:
         else:
             close()
         if found["end"]:
-            last = next((n for n in range(len(open_tags) - 1, -1, -1) if open_tags[n][0] == tag), None)
-            if last is not None:
-                del open_tags[last:]
+            before = opened[tag]
+            while before and opened[tag] == before:
+                leave()
         elif tag not in VOID:
             if tag not in INLINE:
                 while open_tags and (open_tags[-1][0] in INLINE or open_tags[-1][0] == tag and tag in SELF_CLOSING):
-                    open_tags.pop()
+                    leave()
             names = " ".join(a or b or c for a, b, c in NAMED.findall(found["rest"])).lower() if found["rest"] else ""
-            open_tags.append((tag, tuple(NAME_WORD.findall(names))))
+            features = {f"named {name}" for name in NAME_WORD.findall(names)} | ({f"in {tag}"} if tag not in INLINE else set())
+            open_tags.append((tag, features))
+            opened[tag] += 1
+            around.update(features)
     read(html[at:])
     close()
     return blocks
 
 
-def _features(text: str, open_tags: list, linked: float) -> set[str]:
-    """What the model sees of a block."""
+def _features(text: str, around: Counter, linked: float) -> set[str]:
+    """What the model sees of a block: the features of the tags around it, and the shape of its text."""
     found = {"any", f"links {min(3, int(4 * linked))}", f"length {min(6, len(text).bit_length() // 2)}"}
-    found.update(f"in {tag}" for tag, _ in open_tags if tag not in INLINE)
-    found.update(f"named {name}" for _, names in open_tags for name in names)
+    found.update(around)
     if text[-1] in ".!?…。":
         found.add("sentence")
     if "©" in text:
@@ -178,7 +194,7 @@ ARTICLES = ("article", "article", "article", "main", "main.content", "div.conten
             "section.story", "div.article-body", "div.main")
 
 
-def labelled_pages(count: int = 400, seed: int = 11) -> list[tuple[str, list[int]]]:
+def made_up_pages(count: int = 400, seed: int = 11) -> list[tuple[str, list[int]]]:
     """Pages of many layouts, made up from random words, with the label of each block."""
     rng = random.Random(seed)
 
@@ -226,13 +242,35 @@ def labelled_pages(count: int = 400, seed: int = 11) -> list[tuple[str, list[int
     return pages
 
 
+ARTICLE_TAG = re.compile(r"(</?)article\b", re.I)
+#: Parts of an article element that are no text of it.
+APART = {"in nav", "in aside", "in form", "in footer"}
+#: At most so many pages are learned from, none longer than so many characters or blocks.
+MOST_PAGES, MOST_CHARS, MOST_BLOCKS = 250, 100_000, 60
+
+
+def without_article_tag(html: str, tag: str = "div") -> tuple[str, list[int]]:
+    """The page with ``tag`` in place of its article tag, and the labels of its blocks."""
+    labels = [int("in article" in found and not found & APART) for _, found in leaf_blocks(html)]
+    return ARTICLE_TAG.sub(rf"\1{tag}", html), labels
+
+
+def pages_at_hand(pages: DataFrame) -> list[tuple[str, list[int]]]:
+    """Labelled pages from ``pages``: some of those with one article tag, chosen by a hash of their text."""
+    one = (F.char_length("html") <= MOST_CHARS) & (F.size(F.split("html", "<article[ >]")) == 2)
+    chosen = pages.where(one).select("html").orderBy(F.xxhash64("html")).limit(MOST_PAGES).collect()
+    found = [without_article_tag(row.html, ("article", "div", "section")[n % 3]) for n, row in enumerate(chosen)]
+    return [(html, labels) for html, labels in found if len(labels) <= MOST_BLOCKS]
+
+
 def extract_text(pages: DataFrame, model: BlockModel | None = None) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page.
 
+    Without a ``model``, one is trained on made-up pages and on pages at hand.
     A null or empty page, or one without an article, has an empty text.
     Repeated rows are each read; other columns are left out.
     """
-    shared = broadcast_value(pages.sparkSession, model or train(labelled_pages()))
+    shared = broadcast_value(pages.sparkSession, model or train(made_up_pages() + pages_at_hand(pages)))
 
     def extract(batches):
         for part in slices(batches):

@@ -1,23 +1,52 @@
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from eventflow.llm import pages
+from eventflow.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
-def model():
-    return pages.train(pages.labelled_pages())
+def stored_pages(spark, data_root):
+    return read_table(spark, os.path.join(data_root, "sf0.01"), "pages")
+
+
+@pytest.fixture(scope="module")
+def model(stored_pages):
+    return pages.train(pages.made_up_pages() + pages.pages_at_hand(stored_pages.where("page_id % 2 = 0")))
 
 
 def test_labels_of_held_out_pages(model):
     right = total = 0
-    for html, labels in pages.labelled_pages(150, seed=99):
+    for html, labels in pages.made_up_pages(150, seed=99):
         found = model.label(pages.leaf_blocks(html))
         right += sum(a == b for a, b in zip(found, labels, strict=True))
         total += len(labels)
     assert right / total > 0.97
 
 
+@pytest.mark.parametrize("tag", ["article", "div", "section", "main"])
+def test_finds_articles_whatever_their_tag(model, stored_pages, tag):
+    right = total = 0
+    for row in stored_pages.where("page_id % 2 = 1").collect():
+        html, labels = pages.without_article_tag(row.html or "", tag)
+        right += model.label(pages.leaf_blocks(html)) == labels
+        total += 1
+    assert total > 50 and right / total > 0.97
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert len(pages.leaf_blocks("<div class=x>word " * n)) == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(40_000) < 20 * max(seconds(4000), 0.01)
+
+
 # The pages below are made up for the test.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>no</p>";</script></head><body>
 <div class="cookie-notice"><p>We use cookies.</p></div><header><h2>Site</h2></header><nav><ul><li><a href="/a">One</a></li>
