@@ -231,7 +231,7 @@ def made_up_pages(count: int = 400, seed: int = 11) -> list[tuple[str, list[int]
             tag = rng.choice(["h1", "h2"]) if n == 0 else rng.choice(["p"] * 9 + ["h2", "li", "blockquote", "pre", "td"])
             own.append(f"<{tag}>{words(1, 12) if tag[0] == 'h' else words(1, 90) + rng.choice(['.', '.', '!!', ''])}</{tag}>")
             owned.append(1)
-            if rng.random() < 0.08:
+            if rng.random() < 0.15:
                 part, n_blocks = around(rng.choice(["advert", "share", "side", "form"]))
                 own.append(part)
                 owned += [0] * n_blocks
