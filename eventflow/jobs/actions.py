@@ -19,6 +19,8 @@ from eventflow.sources.tables import read_table
 
 WINDOW = "3 seconds"
 KEEP_LAST = 3
+# Products of one visit that a task pairs with the later ones of that visit.
+PRODUCTS_PER_BLOCK = 100
 
 
 def _actions(spark: SparkSession, root: str) -> DataFrame:
@@ -112,15 +114,23 @@ def products_seen_together(seen: DataFrame, n: int = 5) -> DataFrame:
     ``seen`` is what :func:`visit_products` returns.  ``share`` is the number of
     visits with both products over those with either; equal shares go by id.
     """
-    other = seen.withColumnRenamed("product_id", "related_id")
-    together = (seen.join(other, ["user_id", "visit"]).where("product_id < related_id")
+    position = F.row_number().over(Window.partitionBy("user_id", "visit").orderBy("product_id")) - 1
+    placed = seen.withColumn("block", F.floor(position / PRODUCTS_PER_BLOCK))
+    # A product meets the later ones of its visit in its own block, so that several tasks share a long visit.
+    later = placed.select("user_id", "visit", F.col("product_id").alias("related_id"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), "block")).alias("block"))
+    pairs = (placed.join(later, ["user_id", "visit", "block"]).where("product_id < related_id")
+             .select("product_id", "related_id"))
+    # Pairs are dealt out before they are counted: most are rare, and a task would hold all that its visits have.
+    together = (pairs.repartition("product_id", "related_id")
                 .groupBy("product_id", "related_id").agg(F.count(F.lit(1)).alias("n_sessions")))
     visits = seen.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_visits"))
     either = (together.join(visits, "product_id")
               .join(visits.select(F.col("product_id").alias("related_id"), F.col("n_visits").alias("n_others")), "related_id")
               .withColumn("share", F.col("n_sessions") / (F.col("n_visits") + F.col("n_others") - F.col("n_sessions"))))
-    columns = ["product_id", "related_id", "n_sessions", "share"]
-    both_ways = either.select(columns).union(either.select("related_id", "product_id", "n_sessions", "share"))
+    both_ways = either.select(F.inline(F.array(
+        F.struct("product_id", "related_id", "n_sessions", "share"),
+        F.struct(F.col("related_id").alias("product_id"), F.col("product_id").alias("related_id"), "n_sessions", "share"))))
     closest = Window.partitionBy("product_id").orderBy(F.desc("share"), "related_id")
     return both_ways.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= n).select(
         "product_id", "rank", "related_id", "n_sessions", "share")

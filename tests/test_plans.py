@@ -64,3 +64,13 @@ def test_ordered_plans_scan_and_shuffle_their_rows_once(spark, root, job):
     rows.collect()
     final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
+def test_products_of_a_long_visit_are_paired_in_blocks_and_counted_after_the_shuffle(spark):
+    seen = spark.range(250).selectExpr("'u' AS user_id", "0L AS visit", "format_string('p%03d', id) AS product_id")
+    related = actions.products_seen_together(seen, n=249)
+    assert related.where("n_sessions = 1 AND share = 1 AND product_id <> related_id").distinct().count() == 250 * 249
+    plan = _plan(related).splitlines()
+    assert any("Join" in line and "block" in line for line in plan)
+    dealt = [i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line]
+    assert dealt and not any("HashAggregate" in line for i in dealt for line in plan[i + 1:i + 3])
