@@ -129,10 +129,12 @@ def sliding_window_word_count(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     words = (read_table(spark, root, "word_events", ["word", "recv_time"])
              .where(F.col("word").isNotNull()))
-    return (words.groupBy("word", F.window("recv_time", "2 seconds", "1 second").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select("word", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "n"))
+    windows = words.select("word", F.window("recv_time", "2 seconds", "1 second").alias("w"))
+    # Few rows share a word and window, so they are dealt out before they are counted:
+    # a task that counted the rows of its file first would hold nearly all of them.
+    return (windows.select("word", F.col("w.start").alias("window_start")).repartition("word", "window_start")
+            .groupBy("word", "window_start").agg(F.count(F.lit(1)).alias("n"))
+            .select("word", "window_start", (F.col("window_start") + F.expr("INTERVAL 2 SECONDS")).alias("window_end"), "n"))
 
 
 def word_running_count(spark: SparkSession, root: str) -> DataFrame:

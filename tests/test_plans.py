@@ -66,6 +66,11 @@ def test_ordered_plans_scan_and_shuffle_their_rows_once(spark, root, job):
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
 
 
+def test_sliding_counts_hold_no_rows_before_the_shuffle(spark, root):
+    plan = _plan(words.sliding_window_word_count(spark, root))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan.split("Exchange")[-1]
+
+
 def test_products_of_a_long_visit_are_paired_in_blocks_and_counted_after_the_shuffle(spark):
     seen = spark.range(250).selectExpr("'u' AS user_id", "0L AS visit", "format_string('p%03d', id) AS product_id")
     related = actions.products_seen_together(seen, n=249)
