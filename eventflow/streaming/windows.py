@@ -128,18 +128,16 @@ def lateness_windows(spark: SparkSession, root: str, *, key: str, event_ms: str,
             "seq", key, F.timestamp_millis("ws").alias("window_start"),
             F.col("watermark").cast("bigint").alias("watermark"), "class")
 
-        on_b = (classified.where(F.col("class") == ON_TIME).groupBy(*group)
-                .agg(F.count(F.lit(1)).alias("b_on")))
         ok = classified.where(F.col("class") == ALLOWED_LATE)
         ok = ok.withColumn("_k", F.row_number().over(
             Window.partitionBy(*group).orderBy("recv_time", "seq")))
-        ok_b = ok.groupBy(*group).agg(F.count(F.lit(1)).alias("b_ok"))
-        state = hold(previous["open"].join(on_b, group, "full").join(ok_b, group, "full")
-                 .select(*group,
-                         (F.coalesce("n_on", F.lit(0)) + F.coalesce("b_on", F.lit(0))).alias("n_on"),
-                         F.coalesce("n_late_ok", F.lit(0)).alias("_ok_before"),
-                         F.coalesce("b_ok", F.lit(0)).alias("b_ok"),
-                         F.coalesce("fired", F.lit(False)).alias("fired")))
+        none = F.lit(0).cast("bigint")
+        counts = (classified.where(F.col("class") != LATE).groupBy(*group)
+                  .agg(F.count_if(F.col("class") == ON_TIME).alias("n_on"), none.alias("_ok_before"),
+                       F.count_if(F.col("class") == ALLOWED_LATE).alias("b_ok"), F.lit(False).alias("fired")))
+        before = previous["open"].select(*group, "n_on", F.col("n_late_ok").alias("_ok_before"), none.alias("b_ok"), "fired")
+        state = hold(before.unionByName(counts).groupBy(*group).agg(
+            *[F.sum(name).alias(name) for name in ("n_on", "_ok_before", "b_ok")], F.max("fired").alias("fired")))
         refires = ok.join(state, group).select(
             key, *_bounds(size_ms), (F.col("n_on") + F.col("_ok_before") + F.col("_k")).cast("bigint").alias("cnt"),
             F.lit(ALLOWED_LATE).alias("kind"))

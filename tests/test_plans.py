@@ -6,6 +6,7 @@ import os
 import pytest
 
 from eventflow.jobs import actions, lines, logins, orders, sensors, words
+from eventflow.streaming.windows import lateness_windows
 
 
 def _plan(df):
@@ -79,3 +80,11 @@ def test_products_of_a_long_visit_are_paired_in_blocks_and_counted_after_the_shu
     assert any("Join" in line and "block" in line for line in plan)
     dealt = [i for i, line in enumerate(plan) if "REPARTITION_BY_COL" in line]
     assert dealt and not any("HashAggregate" in line for i in dealt for line in plan[i + 1:i + 3])
+
+
+def test_lateness_stream_adds_a_batch_to_its_open_windows_without_joining_them(spark, root, tmp_path):
+    job = lateness_windows(spark, str(tmp_path), key="word", event_ms="create_time", size_ms=5_000, delay_ms=5_000,
+                           allowed_ms=2_000)
+    previous = {name: job.load(name, -1) for name in job.states}
+    states, _ = job.step(spark.read.parquet(os.path.join(root, "word_events.parquet")), previous, 0, lambda rows: rows)
+    assert "FullOuter" not in states["open"]._jdf.queryExecution().analyzed().toString()
